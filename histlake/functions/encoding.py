@@ -8,6 +8,7 @@ identity does not depend on row order, partitioning or file layout.
 
 from __future__ import annotations
 
+import hashlib
 import math
 from collections.abc import Sequence
 
@@ -111,3 +112,18 @@ def multiset_digest(lines: DataFrame, group_cols: Sequence[str], line_col: str =
         roots = roots.unionByName(part)
     roots = roots.select(*keys, F.sha2(F.concat(F.col("_w").cast("string"), F.lit("/"), "_d"), 256).alias("digest"))
     return sizes.join(roots, keys).select(*keys, F.col("rows").cast("bigint").alias("rows"), "digest")
+
+
+# Digest of a group with no lines: the root formula over an empty bucket.
+EMPTY_DIGEST = hashlib.sha256(("0/" + hashlib.sha256(b"").hexdigest()).encode()).hexdigest()
+
+
+def grid_digests(lines: DataFrame, grid: DataFrame, group_cols: Sequence[str] = ("batch_id", "entity")) -> DataFrame:
+    """rows and digest for every group of `grid`, groups without lines included."""
+    keys = list(group_cols)
+    digests = multiset_digest(lines, keys)
+    return grid.join(digests, keys, "left").select(
+        *keys,
+        F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
+        F.coalesce("digest", F.lit(EMPTY_DIGEST)).alias("digest"),
+    )

@@ -6,13 +6,11 @@ a lazy DataFrame.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from histlake.contracts import CONTRACTS
-from histlake.functions.encoding import canonical_line, multiset_digest
+from histlake.functions.encoding import canonical_line, grid_digests
 from histlake.operators import conform as C
 from histlake.plans import common
 
@@ -126,25 +124,10 @@ def duplicate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Digest of a group with no lines: the root formula applied to an empty bucket.
-EMPTY_DIGEST = hashlib.sha256(("0/" + hashlib.sha256(b"").hexdigest()).encode()).hexdigest()
-
-
-def manifest_rows(lines: DataFrame, grid: DataFrame) -> DataFrame:
-    """rows and digest per (batch_id, entity) of `grid`, empty groups included."""
-    digests = multiset_digest(lines, ["batch_id", "entity"])
-    return grid.join(digests, ["batch_id", "entity"], "left").select(
-        "batch_id",
-        "entity",
-        F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
-        F.coalesce("digest", F.lit(EMPTY_DIGEST)).alias("digest"),
-    )
-
-
 def batch_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row count and order-independent digest per batch and entity."""
     lines = canonical_lines(common.feeds(spark, tables_dir))
-    return manifest_rows(lines, common.batch_entity_grid(common.batches(spark, tables_dir)))
+    return grid_digests(lines, common.batch_entity_grid(common.batches(spark, tables_dir)))
 
 
 # Rows drawn per batch and entity for review, and the default seed.

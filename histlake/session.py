@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,9 +24,37 @@ def prepare(spark: SparkSession) -> SparkSession:
     conf.set("spark.sql.session.timeZone", "UTC")
     conf.set("spark.sql.adaptive.enabled", "true")
     conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    ship_package(spark)
     return spark
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of the session.
+
+    The parsing helpers run in Python workers, which import them by module.
+    The package is zipped once per application and added like `--py-files`;
+    a deployment that installs the package on every executor needs nothing.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="histlake-pyfiles-")
+    archive = os.path.join(folder, "histlake.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _, names in os.walk(package):
+            for n in names:
+                if n.endswith(".py") or n.endswith(".sql"):
+                    full = os.path.join(base, n)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for written tables under the cluster's checkpoint folder.
 

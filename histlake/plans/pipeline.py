@@ -161,7 +161,9 @@ class Lake:
             ).select("batch_id", *[F.col(f"_r.{f}").alias(f) for f in c.fields])
         return out
 
-    def apply(self, batch_id: str, seq: int, first_load: bool = False) -> list[dict]:
+    def apply(
+        self, batch_id: str, seq: int, first_load: bool = False, feeds: dict[str, DataFrame] | None = None
+    ) -> list[dict]:
         """Bronze to Silver for one batch; returns one metrics row per entity.
 
         Verifies first, writes quarantine and clean rows, runs the conflict
@@ -176,7 +178,7 @@ class Lake:
             return self._fail(batch_id, seq, [], reason=f"verify: {bad[0].reason}")
         if first_load and (self.applied() or any(self._other_state(e, batch_id) for e in ENTITIES)):
             raise StateExists("state tables already hold rows; a first load would overwrite them")
-        feeds = self.read_batch(batch_id)
+        feeds = feeds or self.read_batch(batch_id)
         metrics, clean = {}, {}
         for e in ENTITIES:
             c = CONTRACTS[e]

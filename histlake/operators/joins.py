@@ -1,11 +1,13 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows.
 
 A hot key sends all its rows to one task in a hash or sort-merge join. The
-join here finds hot keys with an aggregate whose result is provably small (at
-most `max_hot_keys` keys can each hold 1/max_hot_keys of the rows), spreads
-their left rows over several salts and replicates the matching right rows
-once per salt. Adaptive execution still coalesces, broadcasts small sides and
-splits any remaining skew at run time.
+join here finds hot keys with a map-side-combined count per key, keeping keys
+with more than `rows_per_salt` rows: at most rows / rows_per_salt keys can
+qualify, so the list is provably small (half a million entries for 10^12
+rows at the default) and is broadcast. Their left rows are spread over
+several salts and the matching right rows are replicated once per salt.
+Adaptive execution still coalesces, broadcasts small sides and splits any
+remaining skew at run time.
 """
 
 from __future__ import annotations
@@ -15,22 +17,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Keys holding at least 1/MAX_HOT_KEYS of the left rows are hot candidates.
-MAX_HOT_KEYS = 1000
-# A hot key is split so that each salt gets about this many left rows.
+# A key with more left rows than this is hot, and is split so that each salt
+# gets about this many rows.
 ROWS_PER_SALT = 2_000_000
 
 
-def hot_keys(left: DataFrame, key: str, max_hot_keys: int = MAX_HOT_KEYS, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
-    """Keys of `left` large enough to split, with the number of salts for each.
+def hot_keys(left: DataFrame, key: str, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
+    """Keys of `left` with more than `rows_per_salt` rows, with the number of salts for each.
 
-    The result has at most `max_hot_keys` rows whatever the input size.
+    At most (rows of left) / rows_per_salt keys qualify.
     """
     counts = left.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n")).scalar()
-    return counts.filter(
-        (F.col("_n") * F.lit(max_hot_keys) >= total) & (F.col("_n") > F.lit(rows_per_salt))
-    ).select(key, F.ceil(F.col("_n") / F.lit(rows_per_salt)).cast("int").alias("_salts"))
+    return counts.filter(F.col("_n") > F.lit(rows_per_salt)).select(
+        key, F.ceil(F.col("_n") / F.lit(rows_per_salt)).cast("int").alias("_salts")
+    )
 
 
 def skew_join(
@@ -40,7 +40,6 @@ def skew_join(
     how: str = "left",
     condition: Column | None = None,
     spread_by: Sequence[str] = (),
-    max_hot_keys: int = MAX_HOT_KEYS,
     rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
     """`left` joined to `right` on `key` (plus `condition`), salting hot keys.
@@ -52,7 +51,7 @@ def skew_join(
     """
     if how not in ("left", "inner"):
         raise ValueError("skew_join salts the left side; use 'left' or 'inner'")
-    hot = F.broadcast(hot_keys(left, key, max_hot_keys, rows_per_salt))
+    hot = F.broadcast(hot_keys(left, key, rows_per_salt))
     spread = F.xxhash64(*[F.col(c) for c in (spread_by or left.columns)])
     lsalted = left.join(hot, key, "left").select(
         *[F.col(c) for c in left.columns],

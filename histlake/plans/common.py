@@ -29,7 +29,6 @@ def batches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def replay(spark: SparkSession, tables_dir: str) -> R.Replay:
     """All batches conformed and folded in order; see `histlake.plans.replay`."""
-    session.checkpoint_root(spark)
     return R.build(spark, feeds(spark, tables_dir), batches(spark, tables_dir))
 
 

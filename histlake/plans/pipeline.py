@@ -23,6 +23,7 @@ version's start, derived when reading, so closing a version rewrites nothing.
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -44,6 +45,17 @@ LOG_SCHEMA = StructType(
 MODELS = ("dim_customer_scd2", "fact_orders", "revenue_by_city")
 
 
+def each(items, fn) -> dict:
+    """fn(item) for every item as concurrent Spark jobs; results by item.
+
+    The entities of a batch are independent, so their jobs are submitted
+    together and share the executors instead of running one after another.
+    """
+    items = list(items)
+    with ThreadPoolExecutor(max_workers=len(items)) as pool:
+        return dict(zip(items, pool.map(fn, items)))
+
+
 class StopRequested(RuntimeError):
     """Raised by a run told to stop after a given step (for restart drills)."""
 
@@ -179,44 +191,52 @@ class Lake:
         if first_load and (self.applied() or any(self._other_state(e, batch_id) for e in ENTITIES)):
             raise StateExists("state tables already hold rows; a first load would overwrite them")
         feeds = feeds or self.read_batch(batch_id)
-        metrics, clean = {}, {}
-        for e in ENTITIES:
+
+        def prepare(e: str):
             c = CONTRACTS[e]
             flagged = C.flag_rows(feeds[e], c)
             _write_partition(C.quarantine(flagged, c), self.path("quarantine", e))
             _write_partition(C.conform(flagged, c).select(*C.clean_columns(c), "_hash"), self.path("clean", e))
-            clean[e] = self.spark.read.parquet(self.path("clean", e)).filter(F.col("batch_id") == batch_id)
-            metrics[e] = C.batch_metrics(flagged, c).collect()
-        rows = []
-        failed = False
-        for e in ENTITIES:
-            m = metrics[e][0] if metrics[e] else None
-            conflicts = m.conflicts if m else 0
-            current = self.state(e)
-            stale = 0
-            if current is not None and not conflicts:
-                stale = len(M.stale_updates(clean[e], current, CONTRACTS[e]).limit(1).collect())
-            failed = failed or bool(conflicts) or bool(stale)
-            rows.append(
-                {
-                    "batch_id": batch_id,
-                    "entity": e,
-                    "input": m.input if m else 0,
-                    "accepted_unique": m.accepted_unique if m else 0,
-                    "rejected": m.rejected if m else 0,
-                }
-            )
-        if failed:
+            clean = self.spark.read.parquet(self.path("clean", e)).filter(F.col("batch_id") == batch_id)
+            m = C.batch_metrics(flagged, c).collect()
+            return clean, (m[0] if m else None)
+
+        prepared = each(ENTITIES, prepare)
+        current = {e: self.state(e) for e in ENTITIES}
+
+        def stale(e: str) -> bool:
+            clean, m = prepared[e]
+            if m is not None and m.conflicts:
+                return True
+            if current[e] is None:
+                return False
+            return not M.stale_updates(clean, current[e], CONTRACTS[e]).limit(1).isEmpty()
+
+        refused = each(ENTITIES, stale)
+        rows = [
+            {
+                "batch_id": batch_id,
+                "entity": e,
+                "input": m.input if m else 0,
+                "accepted_unique": m.accepted_unique if m else 0,
+                "rejected": m.rejected if m else 0,
+            }
+            for e, (_, m) in prepared.items()
+        ]
+        if any(refused.values()):
             return self._fail(batch_id, seq, rows, reason="conflict or stale update")
-        for r in rows:
-            e = r["entity"]
+
+        def upsert(e: str) -> int:
             c = CONTRACTS[e]
-            current = self.state(e)
-            incoming = clean[e].select(*M.state_columns(c))
-            new_state = incoming if current is None else M.upsert_newer(current, incoming, c)
+            incoming = prepared[e][0].select(*M.state_columns(c))
+            new_state = incoming if current[e] is None else M.upsert_newer(current[e], incoming, c)
             target = self.path("silver", e, f"batch={batch_id}")
             new_state.write.mode("overwrite").parquet(target)
-            r["state_rows"] = self.spark.read.parquet(target).count()
+            return self.spark.read.parquet(target).count()
+
+        sizes = each(ENTITIES, upsert)
+        for r in rows:
+            r["state_rows"] = sizes[r["entity"]]
             r["status"] = "applied"
         self.record(batch_id, "applied", seq=seq, status="applied", rows=rows)
         return rows
@@ -269,13 +289,12 @@ class Lake:
         if key not in self.done():
             models = G.build_models(self.state("orders"), self.state("products"), self.history())
             built = {"dim_customer_scd2": models.dim, "fact_orders": models.fact, "revenue_by_city": models.revenue_by_city}
-            for name, df in built.items():
-                df.write.mode("overwrite").parquet(self.path("gold", f"batch={batch_id}", name))
+            each(MODELS, lambda n: built[n].write.mode("overwrite").parquet(self.path("gold", f"batch={batch_id}", n)))
             staged = {n: self.spark.read.parquet(self.path("gold", f"batch={batch_id}", n)) for n in MODELS}
             staged_models = G.Models(dim=staged["dim_customer_scd2"], fact=staged["fact_orders"])
             failed = G.gate(G.MODEL_CHECKS, "model", self.tables(staged_models)).filter(~F.col("passed")).collect()
             totals = staged["fact_orders"].agg(F.count(F.lit(1)).alias("n"), F.sum("order_amount").cast(G.REVENUE).alias("r")).first()
-            sizes = {n: (totals.n if n == "fact_orders" else staged[n].count()) for n in MODELS}
+            sizes = each(MODELS, lambda n: totals.n if n == "fact_orders" else staged[n].count())
             self.record(
                 batch_id,
                 "gold",

@@ -4,16 +4,19 @@ Applying batches in order, each guarded against the state the earlier ones
 left, is a left fold. Because an upsert only ever keeps the strictly newest
 row per key, the state before batch b is the maximum over earlier batches,
 which a running window over (key, seq) gives for every batch at once. The
-first batch with a conflict or a stale row stops the fold; it is found from
-those windows with one small aggregate. State, history and the guard's report
-then follow from the same key-partitioned rows, with no per-batch jobs.
+first batch with a conflict or a stale row stops the fold; one small
+aggregate finds it and only that number reaches the driver. The valid rows,
+shuffled once by key, are persisted (memory and disk, recomputable from
+lineage if an executor is lost) for the query that follows, so it reads them
+without another scan or shuffle. There are no per-batch jobs.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from histlake.contracts import CONTRACTS, CUSTOMERS, ENTITIES, Contract
@@ -51,39 +54,36 @@ class EntityReplay:
     newest: DataFrame
 
 
+NO_STOP = 1 << 30
+
+
 @dataclass
 class Replay:
     spark: SparkSession
     batches: DataFrame
     entities: dict[str, EntityReplay]
-    statuses: list[tuple[str, int, bool]] = field(default_factory=list)
-
-    @property
-    def stop_seq(self) -> int | None:
-        """Seq of the first batch that does not apply, or None."""
-        failed = [s for _, s, ok in self.statuses if not ok]
-        return min(failed) if failed else None
-
-    def applied_ids(self, upto_seq: int | None = None) -> list[str]:
-        stop = self.stop_seq
-        return [
-            b
-            for b, s, _ in self.statuses
-            if (stop is None or s < stop) and (upto_seq is None or s <= upto_seq)
-        ]
-
-    def seq_of(self, batch_id: str) -> int:
-        for b, s, _ in self.statuses:
-            if b == batch_id:
-                return s
-        raise KeyError(batch_id)
-
-    def limit(self, upto_seq: int | None = None) -> int:
-        """Exclusive seq bound of the applied prefix, optionally cut at `upto_seq`."""
-        bounds = [s for s in (self.stop_seq, None if upto_seq is None else upto_seq + 1) if s is not None]
-        return min(bounds) if bounds else 1 << 30
-
-    def state(self, entity: str, upto_seq: int | None = None) -> DataFrame:
+    stop: Column = None
+
+    def seq_of(self, batch_id: str) -> Column:
+        """Seq of a batch, as a scalar subquery over feed_batches."""
+        return self.batches.filter(F.col("batch_id") == batch_id).agg(F.max("seq")).scalar()
+
+    def last_batch(self) -> tuple[Column, Column]:
+        """(batch_id, seq) of the last batch, as scalar subqueries."""
+        last = self.batches.agg(F.max_by("batch_id", "seq").alias("b"), F.max("seq").alias("s"))
+        return last.select("b").scalar(), last.select("s").scalar()
+
+    def limit(self, upto_seq: Column | int | None = None) -> Column:
+        """Exclusive seq bound of the applied prefix, optionally cut after `upto_seq`."""
+        if upto_seq is None:
+            return self.stop
+        return F.least(self.stop, F.lit(upto_seq) + 1 if isinstance(upto_seq, int) else upto_seq + 1)
+
+    def applied(self) -> DataFrame:
+        """batch_id, seq of the batches that apply."""
+        return self.batches.filter(F.col("seq") < self.stop).select("batch_id", "seq")
+
+    def state(self, entity: str, upto_seq: Column | int | None = None) -> DataFrame:
         """Current state after the applied batches (and at most `upto_seq`).
 
         Per key, the newest row; among equal times the earliest batch, since a
@@ -95,7 +95,7 @@ class Replay:
         w = Window.partitionBy(c.key).orderBy(F.col(c.version).desc(), F.col("seq").asc())
         return rows.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).select(*state_columns(c))
 
-    def incoming(self, entity: str, batch_id: str) -> DataFrame:
+    def incoming(self, entity: str, batch_id: Column | str) -> DataFrame:
         """A batch's newest valid row per key, leaving out keys whose newest time is ambiguous."""
         er = self.entities[entity]
         c = er.contract
@@ -110,7 +110,7 @@ class Replay:
         enter. Output: customer fields, valid_from, batch_id, seq.
         """
         er = self.entities["customers"]
-        rows = er.newest.filter(F.col("seq") < self.limit())
+        rows = er.newest.filter(F.col("seq") < self.stop)
         kept = rows.filter(F.col("_prev").isNull() | (F.col("updated_at") > F.col("_prev.ts")))
         return kept.select(*CUSTOMERS.fields, F.col("updated_at").alias("valid_from"), "batch_id", "seq")
 
@@ -130,17 +130,13 @@ class Replay:
         """
         er = self.entities[entity]
         c = er.contract
-        stop = self.stop_seq
         clean = er.newest.join(
             er.conflicts.select(*BATCH_COLS, c.key, c.version), [*BATCH_COLS, c.key, c.version], "left_anti"
         )
         kind = F.when(F.col(c.version) < F.col("_prev.ts"), F.lit(OLDER)).when(
             (F.col(c.version) == F.col("_prev.ts")) & (F.col("_hash") != F.col("_prev.hash")), F.lit(SAME_TIME_CHANGED)
         )
-        early = clean
-        if stop is not None:
-            early = early.filter(F.col("seq") <= stop)
-        early = early.select(
+        early = clean.filter(F.col("seq") <= self.stop).select(
             F.lit(entity).alias("entity"),
             "batch_id",
             F.col(c.key).alias("key"),
@@ -148,9 +144,7 @@ class Replay:
             F.col("_prev.ts").alias("current_updated_at"),
             kind.alias("kind"),
         ).filter(F.col("kind").isNotNull())
-        if stop is None:
-            return early
-        incoming = clean.filter(F.col("seq") > stop).select("batch_id", c.key, c.version, "_hash")
+        incoming = clean.filter(F.col("seq") > self.stop).select("batch_id", c.key, c.version, "_hash")
         late = stale_updates(incoming, self.state(entity), c, carry=("batch_id",)).select(
             F.lit(entity).alias("entity"),
             "batch_id",
@@ -162,22 +156,26 @@ class Replay:
         return early.unionByName(late)
 
 
-def build(spark: SparkSession, feeds: dict[str, DataFrame], batches: DataFrame, durable: bool = True) -> Replay:
-    """Conform every batch of every entity and find which batches apply.
+_PERSISTED: list[DataFrame] = []
+
 
-    Valid rows are shuffled once by key and, with `durable`, checkpointed to
-    the session's checkpoint folder: the status query and every result read
-    them without recomputing the feed scan, and a lost executor does not lose
-    them. The status is one row per batch collected to the driver.
+def build(spark: SparkSession, feeds: dict[str, DataFrame], batches: DataFrame) -> Replay:
+    """Conform every batch of every entity and find where the fold stops.
+
+    Valid rows are shuffled once by key; the conflict aggregate, the
+    newest-per-batch window and the running-state window reuse that
+    partitioning. Only the latest replay's rows stay persisted; building a
+    new one releases the previous (its DataFrames stay valid and recompute).
     """
+    while _PERSISTED:
+        _PERSISTED.pop().unpersist()
     bt = batch_table(batches)
     entities: dict[str, EntityReplay] = {}
     for name in ENTITIES:
         c = CONTRACTS[name]
         flagged = C.flag_rows(with_seq(feeds[name], bt), c, carry=BATCH_COLS)
-        valid = C.valid_rows(flagged, c)
-        if durable:
-            valid = valid.checkpoint(eager=True)
+        valid = C.valid_rows(flagged, c).persist(StorageLevel.MEMORY_AND_DISK)
+        _PERSISTED.append(valid)
         conflicts = C.version_conflicts(valid, c, BATCH_COLS)
         newest = C.newest_per_key(valid, c, BATCH_COLS)
         prior = Window.partitionBy(c.key).orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
@@ -193,16 +191,15 @@ def build(spark: SparkSession, feeds: dict[str, DataFrame], batches: DataFrame,
             ).over(prior),
         )
         entities[name] = EntityReplay(c, flagged, valid, conflicts, newest)
-    replay = Replay(spark, bt, entities)
-    replay.statuses = _statuses(bt, entities)
-    return replay
+    stop = spark.range(1).select(_stop_seq(entities).alias("stop")).first().stop
+    return Replay(spark, bt, entities, stop=F.lit(stop))
 
 
-def _statuses(batches: DataFrame, entities: dict[str, EntityReplay]) -> list[tuple[str, int, bool]]:
-    """(batch_id, seq, passes) per batch, assuming every earlier batch applied.
+def _stop_seq(entities: dict[str, EntityReplay]) -> Column:
+    """Seq of the first batch with a conflict or a stale row in any entity (a scalar).
 
-    That assumption holds up to the first failing batch, which is all the
-    fold needs.
+    Each batch is judged against the state of all earlier batches, which is
+    right up to the first failing one: all the fold needs.
     """
     failing = None
     for er in entities.values():
@@ -213,11 +210,4 @@ def _statuses(batches: DataFrame, entities: dict[str, EntityReplay]) -> list[tup
         ).select("seq")
         part = er.conflicts.select("seq").unionByName(stale)
         failing = part if failing is None else failing.unionByName(part)
-    bad = failing.distinct().withColumn("_fails", F.lit(True))
-    rows = (
-        batches.join(F.broadcast(bad), "seq", "left")
-        .select("batch_id", "seq", F.col("_fails").isNull().alias("ok"))
-        .orderBy("seq")
-        .collect()
-    )
-    return [(r.batch_id, r.seq, r.ok) for r in rows]
+    return failing.agg(F.coalesce(F.min("seq"), F.lit(NO_STOP)).alias("stop")).scalar()

@@ -60,7 +60,7 @@ def stale_update_guard(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _last_batch_merge(spark: SparkSession, tables_dir: str) -> tuple[Replay, DataFrame, DataFrame]:
     """State before the last batch, and that batch's clean customers."""
     r = common.replay(spark, tables_dir)
-    last_id, last_seq, _ = r.statuses[-1]
+    last_id, last_seq = r.last_batch()
     current = r.state("customers", upto_seq=last_seq - 1)
     incoming = r.incoming("customers", last_id).select(*M.state_columns(CUSTOMERS))
     return r, current, incoming

@@ -65,8 +65,8 @@ def test_salted_join_equals_plain_join(spark):
     )
     right = spark.createDataFrame([("hot", 0, 25, "a"), ("hot", 25, 99, "b"), ("k1", 0, 99, "c"), ("k3", 10, 20, "d")], "k string, lo long, hi long, v string")
     cond = (F.col("t") >= F.col("lo")) & (F.col("t") < F.col("hi"))
-    assert hot_keys(left, "k", max_hot_keys=10, rows_per_salt=100).collect()[0].k == "hot"
-    salted = skew_join(left, right, "k", "left", cond, spread_by=["order_id"], max_hot_keys=10, rows_per_salt=100)
+    assert hot_keys(left, "k", rows_per_salt=100).collect()[0].k == "hot"
+    salted = skew_join(left, right, "k", "left", cond, spread_by=["order_id"], rows_per_salt=100)
     plain = left.join(right.withColumnRenamed("k", "_k"), (F.col("k") == F.col("_k")) & cond, "left").drop("_k")
     assert sorted(map(tuple, salted.collect())) == sorted(map(tuple, plain.select(*salted.columns).collect()))
     assert salted.count() == 3000

@@ -57,19 +57,18 @@ def no_overlap(dim: DataFrame) -> DataFrame:
 def reconcile(orders: DataFrame, fact: DataFrame) -> DataFrame:
     """One row when row counts or amount totals differ between state and fact.
 
-    Each side is one global aggregate; the two single rows are zipped on a
-    constant key.
+    Each side is one global aggregate; the fact's totals enter the state's
+    single row as scalar subqueries.
     """
-    def totals(df: DataFrame, prefix: str) -> DataFrame:
-        return df.agg(
-            F.count(F.lit(1)).alias(f"{prefix}_rows"),
-            F.coalesce(F.sum("order_amount"), F.lit(0)).cast("decimal(30,2)").alias(f"{prefix}_amount"),
-        ).withColumn("_one", F.lit(1))
-
-    both = totals(orders, "silver").join(totals(fact, "fact"), "_one")
+    amount = F.coalesce(F.sum("order_amount"), F.lit(0)).cast("decimal(30,2)")
+    fact_rows = fact.agg(F.count(F.lit(1))).scalar()
+    fact_amount = fact.agg(amount).scalar()
+    both = orders.agg(F.count(F.lit(1)).alias("silver_rows"), amount.alias("silver_amount")).select(
+        "silver_rows", fact_rows.alias("fact_rows"), "silver_amount", fact_amount.alias("fact_amount")
+    )
     return both.filter(
         (F.col("silver_rows") != F.col("fact_rows")) | (F.col("silver_amount") != F.col("fact_amount"))
-    ).select("silver_rows", "fact_rows", "silver_amount", "fact_amount")
+    )
 
 
 def orphans(fact: DataFrame) -> DataFrame:

@@ -190,25 +190,17 @@ def history_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if("is_current").alias("_current"),
         F.count_if(F.col("is_current") & F.col("is_deleted")).alias("_tomb"),
     )
-    hist = per_customer.agg(
-        F.sum("_versions").cast("bigint").alias("history_rows"),
+    facts = lh.models.fact
+    return per_customer.agg(
+        F.coalesce(F.sum("_versions"), F.lit(0)).cast("bigint").alias("history_rows"),
         F.count(F.lit(1)).alias("customers"),
-        F.sum("_current").cast("bigint").alias("current_customers"),
-        F.sum("_tomb").cast("bigint").alias("tombstones"),
-        F.max("_versions").cast("bigint").alias("max_versions"),
-    ).withColumn("_one", F.lit(1))
-    facts = lh.models.fact.agg(
-        F.count(F.lit(1)).alias("fact_rows"),
-        F.coalesce(F.sum("order_amount"), F.lit(0)).cast(G.REVENUE).alias("total_revenue"),
-    ).withColumn("_one", F.lit(1))
-    return hist.join(facts, "_one").select(
-        F.coalesce("history_rows", F.lit(0)).alias("history_rows"),
-        "customers",
-        F.coalesce("current_customers", F.lit(0)).alias("current_customers"),
-        F.coalesce("tombstones", F.lit(0)).alias("tombstones"),
-        F.coalesce("max_versions", F.lit(0)).alias("max_versions"),
-        "fact_rows",
-        "total_revenue",
+        F.coalesce(F.sum("_current"), F.lit(0)).cast("bigint").alias("current_customers"),
+        F.coalesce(F.sum("_tomb"), F.lit(0)).cast("bigint").alias("tombstones"),
+        F.coalesce(F.max("_versions"), F.lit(0)).cast("bigint").alias("max_versions"),
+    ).select(
+        "*",
+        facts.agg(F.count(F.lit(1))).scalar().alias("fact_rows"),
+        facts.agg(F.coalesce(F.sum("order_amount"), F.lit(0)).cast(G.REVENUE)).scalar().alias("total_revenue"),
     )
 
 

@@ -217,7 +217,7 @@ def chain_records(answered: DataFrame, walked: DataFrame) -> DataFrame:
         "chain_id", F.posexplode("walked").alias("_page", "url")
     )
     starts = answered.select("chain_id", "start").distinct()
-    batch = pandas_batch_of(F.col("start"))
+    batch = batch_param(F.col("start"))
     return (
         pages.join(answered.select("chain_id", "url", "records"), ["chain_id", "url"])
         .join(starts, "chain_id")
@@ -238,9 +238,10 @@ def chain_records(answered: DataFrame, walked: DataFrame) -> DataFrame:
     )
 
 
-def pandas_batch_of(url: F.Column) -> F.Column:
-    """The `batch` query parameter of a URL, as a Spark expression."""
-    return F.regexp_extract(url, r"[?&]batch=([^&#]*)", 1)
+def batch_param(url: F.Column) -> F.Column:
+    """The `batch` query parameter of a URL (null when absent), as a Spark expression."""
+    value = F.regexp_extract(url, r"[?&]batch=([^&#]*)", 1)
+    return F.when(value != "", value)
 
 
 # ---------------------------------------------------------------- live service

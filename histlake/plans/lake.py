@@ -43,8 +43,7 @@ def land_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land every batch with its manifest, in seq order; returns the manifests."""
     feeds = common.feeds(spark, tables_dir)
     lake = _new_lake(spark, "land")
-    for b, seq in _ordered_batches(spark, tables_dir):
-        lake.land(b, seq, batch_lines(feeds, b))
+    lake.land_all(_ordered_batches(spark, tables_dir), batch_lines(feeds))
     return L.read_manifests(spark, lake.root).select("batch_id", "entity", "object_key", "rows", "digest")
 
 
@@ -52,8 +51,7 @@ def verify_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land every batch, then check each against its manifest."""
     feeds = common.feeds(spark, tables_dir)
     lake = _new_lake(spark, "verify")
-    for b, seq in _ordered_batches(spark, tables_dir):
-        lake.land(b, seq, batch_lines(feeds, b))
+    lake.land_all(_ordered_batches(spark, tables_dir), batch_lines(feeds))
     return verify_lake(spark, lake.root)
 
 
@@ -78,7 +76,15 @@ APPLY_SCHEMA = StructType(
 
 
 def run_apply(lake: Lake, feeds: dict[str, DataFrame], batches: list[tuple[str, int]], snapshot: bool = False) -> list[dict]:
-    """Land and apply batches in order until one fails; later ones are not run."""
+    """Land and apply batches in order until one fails; later ones are not run.
+
+    All batches are landed first in one pass; if that is refused (an unsafe
+    id), they are landed one by one so the refused batch is the one that fails.
+    """
+    try:
+        lake.land_all(batches, batch_lines(feeds))
+    except L.LandingError:
+        pass
     rows: list[dict] = []
     stopped = False
     for b, seq in batches:

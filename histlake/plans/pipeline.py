@@ -24,12 +24,11 @@ from __future__ import annotations
 
 import json
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType, TimestampType
 
 from histlake.contracts import CONTRACTS, CUSTOMERS, ENTITIES
 from histlake.functions.encoding import canonical_line, grid_digests
@@ -64,16 +63,6 @@ class StateExists(RuntimeError):
     """A first load found state that is already there."""
 
 
-@dataclass
-class BatchOutcome:
-    batch_id: str
-    status: str
-    failed_checks: list[str] | None = None
-    history_rows: int | None = None
-    fact_rows: int | None = None
-    revenue: object = None
-
-
 class Lake:
     def __init__(self, spark: SparkSession, root: str, stop_after: tuple[str, str] | None = None):
         self.spark = spark
@@ -97,11 +86,17 @@ class Lake:
         return self._log_cache
 
     def record(self, batch_id: str, step: str, **info) -> None:
-        row = [(batch_id, step, json.dumps(info, default=str, sort_keys=True))]
-        self.spark.createDataFrame(row, LOG_SCHEMA).coalesce(1).write.mode("append").json(self._log_path())
-        self.done()[(batch_id, step)] = json.loads(row[0][2])
-        if self.stop_after == (batch_id, step):
-            raise StopRequested(f"stopped after {step} of {batch_id}")
+        self.record_many([(batch_id, step, info)])
+
+    def record_many(self, entries: list[tuple[str, str, dict]]) -> None:
+        """Append finished steps to the log in one small write."""
+        rows = [(b, step, json.dumps(info, default=str, sort_keys=True)) for b, step, info in entries]
+        self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").json(self._log_path())
+        for b, step, text in rows:
+            self.done()[(b, step)] = json.loads(text)
+        for b, step, _ in rows:
+            if self.stop_after == (b, step):
+                raise StopRequested(f"stopped after {step} of {b}")
 
     def applied(self) -> list[str]:
         """Applied batches in the order they were applied."""
@@ -128,7 +123,7 @@ class Lake:
     def versions(self, exclude: str | None = None) -> DataFrame:
         """Customer versions of committed snapshots (fields, valid_from, batch_id)."""
         batches = [b for b in self.snapshotted() if b != exclude]
-        schema = StructType([*_typed_schema(CUSTOMERS).fields, StructField("valid_from", _ts()), StructField("batch_id", StringType())])
+        schema = StructType([*_typed_schema(CUSTOMERS).fields, StructField("valid_from", TimestampType()), StructField("batch_id", StringType())])
         if not batches:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(self.path("history")).filter(F.col("batch_id").isin(batches))
@@ -157,6 +152,24 @@ class Lake:
         L.land(self.spark, self.root, lines, [batch_id], manifest)
         self.record(batch_id, "landed", seq=seq)
 
+    def land_all(self, batches: list[tuple[str, int]], lines: DataFrame) -> None:
+        """Land many batches at once: one data write for all, then all their manifests.
+
+        Each batch's manifest still follows its data; batches already landed
+        are compared, not rewritten.
+        """
+        todo = [(b, s) for b, s in batches if (b, "landed") not in self.done()]
+        if not todo:
+            return
+        ids = [b for b, _ in todo]
+        L.check_batch_ids(ids)
+        grid = self.spark.createDataFrame([(b, e) for b in ids for e in ENTITIES], "batch_id string, entity string")
+        manifest = grid_digests(lines.filter(F.col("batch_id").isin(ids)), grid).withColumn(
+            "object_key", F.concat(F.lit("bronze/data/batch_id="), "batch_id", F.lit("/entity="), "entity")
+        )
+        L.land(self.spark, self.root, lines, ids, manifest)
+        self.record_many([(b, "landed", {"seq": s}) for b, s in todo])
+
     def verify(self, batch_id: str) -> DataFrame:
         lines = L.read_lines(self.spark, self.root, [batch_id])
         grid = lines.select("batch_id", "entity").distinct()
@@ -312,26 +325,18 @@ def _write_partition(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
 
 
-def _ts():
-    from pyspark.sql.types import TimestampType
-
-    return TimestampType()
-
-
 def _typed_schema(contract) -> StructType:
-    from pyspark.sql.types import BooleanType
-
-    types = {"is_deleted": BooleanType(), "updated_at": _ts()}
+    types = {"is_deleted": BooleanType(), "updated_at": TimestampType()}
     return StructType([StructField(f, types.get(f, StringType())) for f in contract.fields])
 
 
-def batch_lines(feeds: dict[str, DataFrame], batch_id: str) -> DataFrame:
-    """Canonical lines of one batch from the feed tables."""
+def batch_lines(feeds: dict[str, DataFrame], batch_id: str | None = None) -> DataFrame:
+    """Canonical lines of one batch (or of all) from the feed tables."""
     out = None
     for e in ENTITIES:
+        rows = feeds[e] if batch_id is None else feeds[e].filter(F.col("batch_id") == batch_id)
         part = (
-            feeds[e]
-            .filter(F.col("batch_id") == batch_id)
+            rows
             .select("batch_id", F.lit(e).alias("entity"), canonical_line(CONTRACTS[e].fields).alias("line"))
         )
         out = part if out is None else out.unionByName(part)

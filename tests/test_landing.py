@@ -101,3 +101,15 @@ def test_verify_reports_missing_and_extra_entities(spark, scratch):
     got = {(r.batch_id, r.entity): r.reason for r in verify_lake(spark, scratch).collect()}
     assert got[("b1", "returns")] == "entity_missing" or got[("b1", "returns")] == "entity_unexpected"
     assert got[("b1", "products")] is None
+
+
+def test_land_all_then_replay_is_a_noop(spark, scratch):
+    lines = batch(spark, ['{"c":1}']).unionByName(batch(spark, ['{"c":2}', '{"c":2}'], "b2"))
+    Lake(spark, scratch).land_all([("b1", 1), ("b2", 2)], lines)
+    first = sorted(tuple(r) for r in L.read_manifests(spark, scratch).collect())
+    assert {(r.batch_id, r.entity): r.rows for r in L.read_manifests(spark, scratch).collect()}[("b2", "customers")] == 2
+    fresh = Lake(spark, scratch)
+    fresh._log_cache = {}
+    fresh.land_all([("b1", 1), ("b2", 2)], lines)
+    assert sorted(tuple(r) for r in L.read_manifests(spark, scratch).collect()) == first
+    assert {r.status for r in verify_lake(spark, scratch).collect()} == {"ok"}

@@ -72,3 +72,24 @@ def test_replay_equals_fold(spark, tmp_path_factory, rows):
         starts = sorted(d for kk, d, _ in want_versions if kk == k)
         for a, b in zip(starts, starts[1:] + [None]):
             assert (ends[(k, a)].day if ends[(k, a)] else None) == b
+
+
+line_lists = st.lists(st.text(alphabet="ab\"\\\t{}é", max_size=4), min_size=0, max_size=12)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
+@given(line_lists, st.randoms(use_true_random=False), st.integers(1, 5), st.text(alphabet="abc", max_size=3))
+def test_digest_depends_only_on_the_multiset(spark, values, rnd, parts, extra):
+    from histlake.functions.encoding import grid_digests
+
+    grid = spark.createDataFrame([("b", "e")], "batch_id string, entity string")
+
+    def digest(vals, n):
+        df = spark.createDataFrame([("b", "e", v) for v in vals], "batch_id string, entity string, line string")
+        return grid_digests(df.repartition(n), grid).first().digest
+
+    shuffled = list(values)
+    rnd.shuffle(shuffled)
+    base = digest(values, 1)
+    assert digest(shuffled, parts) == base
+    assert digest(values + [extra], parts) != base

@@ -98,8 +98,18 @@ def newest_per_key(valid: DataFrame, contract: Contract, batch_cols: Sequence[st
     return valid.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
-def conflicting_batches(conflicts: DataFrame, batch_cols: Sequence[str] = ("batch_id",)) -> DataFrame:
-    return conflicts.select(*batch_cols).distinct()
+def conflicting_batches(flagged: DataFrame, contract: Contract, batch_cols: Sequence[str] = ("batch_id",)) -> DataFrame:
+    """Batches where some key and time hold two attribute sets among valid rows.
+
+    Two versions show as different smallest and largest hashes, so this is a
+    single aggregation that combines map-side; its result has at most one
+    row per batch.
+    """
+    valid = flagged.filter(F.col("_valid"))
+    per_time = valid.groupBy(*batch_cols, contract.key, contract.version).agg(
+        F.min("_hash").alias("_lo"), F.max("_hash").alias("_hi")
+    )
+    return per_time.filter(F.col("_lo") != F.col("_hi")).select(*batch_cols).distinct()
 
 
 def conform(flagged: DataFrame, contract: Contract, batch_cols: Sequence[str] = ("batch_id",)) -> DataFrame:
@@ -108,9 +118,8 @@ def conform(flagged: DataFrame, contract: Contract, batch_cols: Sequence[str] =
     The set of conflicting batches is bounded by the number of batches, so it
     is broadcast to the anti join.
     """
-    valid = valid_rows(flagged, contract)
-    bad = conflicting_batches(version_conflicts(valid, contract, batch_cols), batch_cols)
-    newest = newest_per_key(valid, contract, batch_cols)
+    bad = conflicting_batches(flagged, contract, batch_cols)
+    newest = newest_per_key(valid_rows(flagged, contract), contract, batch_cols)
     return newest.join(F.broadcast(bad), list(batch_cols), "left_anti")
 
 
@@ -119,30 +128,37 @@ def clean_columns(contract: Contract, carry: Sequence[str] = ("batch_id",)) -> l
 
 
 def batch_metrics(flagged: DataFrame, contract: Contract, batch_cols: Sequence[str] = ("batch_id",)) -> DataFrame:
-    """input, accepted_unique, rejected and conflicts per batch, in one pass each.
+    """input, accepted_unique, rejected and conflicts per batch, from one scan.
 
+    Three stacked aggregations, each over the previous one's groups: per
+    batch, key and time (row counts and the smallest and largest attribute
+    hash among valid rows, so two versions show as min != max), then per
+    batch and key, then per batch. The first combines map-side, so the
+    shuffles carry one row per group, never the feed's rows.
     accepted_unique counts distinct keys among valid rows even when the batch
     fails on a conflict; superseded and repeated valid rows count in neither
     accepted_unique nor rejected.
     """
-    key = contract.key
-    counts = flagged.groupBy(*batch_cols).agg(
-        F.count(F.lit(1)).alias("input"),
-        F.count_if(~F.col("_valid")).alias("rejected"),
+    key, ts = contract.key, contract.version
+    valid = F.col("_valid")
+    per_time = flagged.groupBy(*batch_cols, key, ts).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count_if(~valid).alias("_rejected"),
+        F.count_if(valid).alias("_valid_rows"),
+        F.min(F.when(valid, F.col("_hash"))).alias("_lo"),
+        F.max(F.when(valid, F.col("_hash"))).alias("_hi"),
     )
-    valid = valid_rows(flagged, contract)
-    accepted = valid.groupBy(*batch_cols).agg(F.count_distinct(key).alias("accepted_unique"))
-    conflicts = version_conflicts(valid, contract, batch_cols).groupBy(*batch_cols).agg(
-        F.count(F.lit(1)).alias("conflicts")
+    per_key = per_time.groupBy(*batch_cols, key).agg(
+        F.sum("_rows").alias("_rows"),
+        F.sum("_rejected").alias("_rejected"),
+        F.max((F.col("_valid_rows") > 0).cast("int")).alias("_accepted"),
+        F.count_if(F.col("_lo") != F.col("_hi")).alias("_conflicts"),
     )
-    return (
-        counts.join(accepted, list(batch_cols), "left")
-        .join(conflicts, list(batch_cols), "left")
-        .select(
-            *batch_cols,
-            "input",
-            F.coalesce("accepted_unique", F.lit(0)).alias("accepted_unique"),
-            "rejected",
-            F.coalesce("conflicts", F.lit(0)).alias("conflicts"),
-        )
+    # Rows with a null or empty key are never valid, so they add to input and rejected only.
+    accepted = F.col("_accepted") * (F.col(key).isNotNull() & (F.col(key) != "")).cast("int")
+    return per_key.groupBy(*batch_cols).agg(
+        F.sum("_rows").cast("bigint").alias("input"),
+        F.sum(accepted).cast("bigint").alias("accepted_unique"),
+        F.sum("_rejected").cast("bigint").alias("rejected"),
+        F.sum("_conflicts").cast("bigint").alias("conflicts"),
     )

@@ -231,11 +231,15 @@ def resume(lake_root: str, spark: SparkSession, feeds: dict[str, DataFrame], bat
     return refresh(Lake(spark, lake_root), feeds, batches)
 
 
-def resume_after_stop(spark: SparkSession, tables_dir: str, stop_after: tuple[int, str] = (5, "snapshot")) -> DataFrame:
-    """A refresh stopped after a step of a batch (by position), then restarted.
-
-    The restart skips the steps the log shows as done and redoes the rest;
-    the report equals an uninterrupted run's.
+def resume_after_stop(spark: SparkSession, tables_dir: str, stop_after: tuple[int, str] = (5, "state:customers")) -> DataFrame:
+    """A refresh stopped at a point of a batch (by position), then restarted.
+
+    Points are finished steps ("landed", "applied", "source_checks",
+    "snapshot", "gold") or places inside one ("land:data", "state:<entity>",
+    "gold:<model>"); the default stops between the entity writes of the fifth
+    batch's apply. The restart skips the steps the log shows as done and
+    redoes the rest from the same inputs; the report equals an uninterrupted
+    run's.
     """
     feeds = common.feeds(spark, tables_dir)
     batches = _ordered_batches(spark, tables_dir)

@@ -95,8 +95,16 @@ class Lake:
         for b, step, text in rows:
             self.done()[(b, step)] = json.loads(text)
         for b, step, _ in rows:
-            if self.stop_after == (b, step):
-                raise StopRequested(f"stopped after {step} of {b}")
+            self.reached(b, step)
+
+    def reached(self, batch_id: str, point: str) -> None:
+        """A point of a run: a finished step, or a place inside one (for restart drills).
+
+        Points inside steps are "land:data" (data written, manifest not),
+        "state:<entity>" (one entity's state written) and "gold:<model>".
+        """
+        if self.stop_after == (batch_id, point):
+            raise StopRequested(f"stopped at {point} of {batch_id}")
 
     def applied(self) -> list[str]:
         """Applied batches in the order they were applied."""
@@ -149,7 +157,7 @@ class Lake:
         manifest = grid_digests(lines, grid).withColumn(
             "object_key", F.concat(F.lit("bronze/data/batch_id="), "batch_id", F.lit("/entity="), "entity")
         )
-        L.land(self.spark, self.root, lines, [batch_id], manifest)
+        L.land(self.spark, self.root, lines, [batch_id], manifest, after_data=lambda: self.reached(batch_id, "land:data"))
         self.record(batch_id, "landed", seq=seq)
 
     def land_all(self, batches: list[tuple[str, int]], lines: DataFrame) -> None:
@@ -245,6 +253,7 @@ class Lake:
             new_state = incoming if current[e] is None else M.upsert_newer(current[e], incoming, c)
             target = self.path("silver", e, f"batch={batch_id}")
             new_state.write.mode("overwrite").parquet(target)
+            self.reached(batch_id, f"state:{e}")
             return self.spark.read.parquet(target).count()
 
         sizes = each(ENTITIES, upsert)
@@ -257,10 +266,11 @@ class Lake:
     def _other_state(self, entity: str, batch_id: str) -> bool:
         """Whether state of another batch exists; this batch's own leftovers may be redone."""
         try:
-            states = self.spark.read.parquet(self.path("silver", entity))
+            # Only the folder names are read; the declared type keeps ids such as "007" as written.
+            states = self.spark.read.schema("batch string").parquet(self.path("silver", entity))
         except AnalysisException:
             return False
-        return not states.filter(F.col("batch").cast("string") != batch_id).isEmpty()
+        return not states.filter(F.col("batch") != batch_id).isEmpty()
 
     def _fail(self, batch_id: str, seq: int, rows: list[dict], reason: str) -> list[dict]:
         if not rows:
@@ -302,7 +312,11 @@ class Lake:
         if key not in self.done():
             models = G.build_models(self.state("orders"), self.state("products"), self.history())
             built = {"dim_customer_scd2": models.dim, "fact_orders": models.fact, "revenue_by_city": models.revenue_by_city}
-            each(MODELS, lambda n: built[n].write.mode("overwrite").parquet(self.path("gold", f"batch={batch_id}", n)))
+            def write(n: str) -> None:
+                built[n].write.mode("overwrite").parquet(self.path("gold", f"batch={batch_id}", n))
+                self.reached(batch_id, f"gold:{n}")
+
+            each(MODELS, write)
             staged = {n: self.spark.read.parquet(self.path("gold", f"batch={batch_id}", n)) for n in MODELS}
             staged_models = G.Models(dim=staged["dim_customer_scd2"], fact=staged["fact_orders"])
             failed = G.gate(G.MODEL_CHECKS, "model", self.tables(staged_models)).filter(~F.col("passed")).collect()

@@ -55,6 +55,6 @@ def test_metrics_of_the_first_batch(spark, tables):
 
 def test_resume_after_any_stop_equals_uninterrupted(spark, tables):
     full = [tuple(r) for r in lake.incremental_refresh(spark, tables).collect()]
-    for stop in [(1, "landed"), (1, "applied"), (2, "snapshot"), (2, "source_checks")]:
+    for stop in [(1, "land:data"), (1, "state:customers"), (2, "applied"), (2, "snapshot"), (2, "gold:fact_orders")]:
         resumed = [tuple(r) for r in lake.resume_after_stop(spark, tables, stop_after=stop).collect()]
         assert resumed == full, stop

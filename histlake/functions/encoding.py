@@ -27,9 +27,11 @@ def canonical_line(fields: Sequence[str]) -> Column:
         F.struct(*[F.col(f).cast("string").alias(f) for f in ordered]),
         {"ignoreNullFields": "false"},
     )
+    fixed = line
     for pattern, replacement in _SHORT_ESCAPES:
-        line = F.regexp_replace(line, pattern, replacement)
-    return line
+        fixed = F.regexp_replace(fixed, pattern, replacement)
+    # The rewrite is only needed, and only run, on the rare lines holding such an escape.
+    return F.when(line.contains("\\b") | line.contains("\\f"), fixed).otherwise(line)
 
 
 # Lines per bucket at the first level of the digest tree, hex digits dropped per

@@ -34,7 +34,7 @@ def strict_timestamp(c: Column) -> Column:
     The shape check rejects time-only strings and other layouts before the
     strict parser rejects impossible dates such as February 30.
     """
-    spaced = F.regexp_replace(c, "T", " ")
+    spaced = F.translate(c, "T", " ")
     return F.when(
         c.rlike(TIMESTAMP_SHAPE),
         F.try_to_timestamp(spaced, F.lit("yyyy-MM-dd HH:mm:ss")),

@@ -21,14 +21,16 @@ REJECT_REASON = "contract_validation_failed"
 
 
 def row_hash(columns: Sequence[str]) -> Column:
-    """SHA-256 of the typed attribute values; nulls and microseconds included."""
-    return F.sha2(
-        F.to_json(
-            F.struct(*[F.col(c) for c in columns]),
-            {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"},
-        ),
-        256,
-    )
+    """SHA-256 of the typed attribute values, nulls and microseconds included.
+
+    Each value is written as its length, a colon and its text (a dash for
+    null), so distinct value lists never give the same input.
+    """
+    parts = []
+    for c in columns:
+        text = F.col(c).cast("string")
+        parts.append(F.coalesce(F.concat(F.length(text).cast("string"), F.lit(":"), text), F.lit("-")))
+    return F.sha2(F.concat_ws(",", *parts), 256)
 
 
 def flag_rows(feed: DataFrame, contract: Contract, carry: Sequence[str] = ("batch_id",)) -> DataFrame:
@@ -49,11 +51,16 @@ def flag_rows(feed: DataFrame, contract: Contract, carry: Sequence[str] = ("batc
         projected = projected.select("*", *[e.alias(n) for n, e in derived.items()])
     rules = contract.rules()
     failed = F.array_compact(F.array(*[F.when(rules[n], F.lit(n)) for n in contract.rule_names]))
-    return projected.select(
-        "*",
-        failed.alias("failed_rules"),
-        (F.size(failed) == 0).alias("_valid"),
-        row_hash(contract.attributes).alias("_hash"),
+    checked = projected.select("*", failed.alias("failed_rules"), row_hash(contract.attributes).alias("_hash"))
+    # The checked row leaves through a generator, a boundary filters on its
+    # columns cannot cross: pushed below it, a filter on _valid would be
+    # rewritten in terms of the raw fields and re-run every typing and rule
+    # expression. Batch columns stay outside, so batch filters still reach the
+    # scan, and so does the raw line, so it is dropped where it is not used.
+    outside = [*carry, "raw"]
+    inner = [c for c in checked.columns if c not in outside]
+    return checked.select(*outside, F.inline(F.array(F.struct(*inner)))).select(
+        "*", (F.size("failed_rules") == 0).alias("_valid")
     )
 
 

@@ -25,7 +25,9 @@ def test_strict_timestamps(spark):
     ok = one(spark, P.strict_timestamp, "2025-03-01 10:11:12")
     assert ok is not None and (ok.hour, ok.minute, ok.second) == (10, 11, 12)
     assert one(spark, P.strict_timestamp, "2025-03-01T10:11:12") == ok
-    for bad in ("12:30:00", "2025-02-30 10:00:00", "2025-02-28 24:00:00", "31/01/2025 10:00", "soon", "", "2025-1-01 10:00:00"):
+    assert one(spark, P.strict_timestamp, "2024-02-29 23:59:59").day == 29
+    for bad in ("12:30:00", "2025-02-30 10:00:00", "2025-02-28 24:00:00", "2025-02-28 23:59:60", "2025-02-28 23:60:00",
+                "2025-13-01 00:00:00", "31/01/2025 10:00", "soon", "", "2025-1-01 10:00:00"):
         assert one(spark, P.strict_timestamp, bad) is None, bad
 
 

@@ -16,7 +16,7 @@ from histlake.plans.state import state_output
 
 
 @dataclass
-class Lakehouse:
+class Warehouse:
     """State, history and Gold after the applied batches."""
 
     replay: Replay
@@ -36,27 +36,27 @@ class Lakehouse:
         }
 
 
-def lakehouse(spark: SparkSession, tables_dir: str) -> Lakehouse:
+def warehouse(spark: SparkSession, tables_dir: str) -> Warehouse:
     r = common.replay(spark, tables_dir)
     orders = state_output(r.state("orders"), "orders")
     products = state_output(r.state("products"), "products")
     customers = state_output(r.state("customers"), "customers")
-    return Lakehouse(r, customers, orders, products, G.build_models(orders, products, r.history()))
+    return Warehouse(r, customers, orders, products, G.build_models(orders, products, r.history()))
 
 
 def fact_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each current order with its current product and its customer version at order time."""
-    return lakehouse(spark, tables_dir).models.fact_orders
+    return warehouse(spark, tables_dir).models.fact_orders
 
 
 def revenue_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order count and revenue by the city the customer lived in when ordering."""
-    return lakehouse(spark, tables_dir).models.revenue_by_city
+    return warehouse(spark, tables_dir).models.revenue_by_city
 
 
 def revenue_by_tier_at_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order count, revenue and distinct customers by tier held at order time."""
-    fact = lakehouse(spark, tables_dir).models.fact
+    fact = warehouse(spark, tables_dir).models.fact
     return fact.groupBy("customer_tier_at_order").agg(
         F.count(F.lit(1)).alias("order_count"),
         F.sum("order_amount").cast(G.REVENUE).alias("revenue"),
@@ -66,7 +66,7 @@ def revenue_by_tier_at_order(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def revenue_by_city_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly order count and revenue per city at order time."""
-    fact = lakehouse(spark, tables_dir).models.fact
+    fact = warehouse(spark, tables_dir).models.fact
     return G.revenue_by(fact, G.month_of("ordered_at").alias("month"), "customer_city_at_order").select(
         "month", "customer_city_at_order", "order_count", "revenue"
     )
@@ -74,7 +74,7 @@ def revenue_by_city_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def revenue_by_category_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly order count, units and revenue per current product category."""
-    fact = lakehouse(spark, tables_dir).models.fact
+    fact = warehouse(spark, tables_dir).models.fact
     return fact.groupBy(G.month_of("ordered_at").alias("month"), "category").agg(
         F.count(F.lit(1)).alias("order_count"),
         F.sum("quantity").cast("bigint").alias("units"),
@@ -88,7 +88,7 @@ def customer_lifetime_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     The fact is aggregated to one row per customer before the join to the
     current versions, so the hot account costs one row there.
     """
-    lh = lakehouse(spark, tables_dir)
+    lh = warehouse(spark, tables_dir)
     per_customer = lh.models.fact.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum("order_amount").cast(G.REVENUE).alias("revenue"),
@@ -106,7 +106,7 @@ def customer_lifetime_value(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def orders_per_version(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders and revenue the point-in-time join gives each customer version."""
-    lh = lakehouse(spark, tables_dir)
+    lh = warehouse(spark, tables_dir)
     per_version = (
         lh.models.fact.filter(F.col("customer_version_key").isNotNull())
         .groupBy("customer_version_key")
@@ -124,7 +124,7 @@ def orders_per_version(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tombstone_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders placed while their customer's version was a tombstone."""
-    lh = lakehouse(spark, tables_dir)
+    lh = warehouse(spark, tables_dir)
     tombs = lh.models.dim.filter(F.col("is_deleted")).select(
         "customer_id", F.col("valid_from").alias("tombstone_from"), F.col("valid_to").alias("tombstone_to")
     )
@@ -137,7 +137,7 @@ def tombstone_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def orphan_rate_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per batch that set the order: fact orders lacking a customer version or a product."""
-    fact = lakehouse(spark, tables_dir).models.fact
+    fact = warehouse(spark, tables_dir).models.fact
     missing_c = F.col("customer_version_key").isNull()
     missing_p = F.col("product_name").isNull()
     return fact.groupBy("batch_id").agg(
@@ -158,7 +158,7 @@ def approx_customers_by_city_month(spark: SparkSession, tables_dir: str) -> Data
 
     HLL sketches merge map-side, so no task sees a group's distinct values.
     """
-    fact = lakehouse(spark, tables_dir).models.fact
+    fact = warehouse(spark, tables_dir).models.fact
     return fact.groupBy(G.month_of("ordered_at").alias("month"), "customer_city_at_order").agg(
         F.count(F.lit(1)).alias("order_count"),
         F.round(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", HLL_LG_K))).cast("bigint").alias("customers_approx"),
@@ -171,7 +171,7 @@ QUANTILE_ACCURACY = 10000
 
 def approx_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile order amounts per city at order time."""
-    fact = lakehouse(spark, tables_dir).models.fact.filter(F.col("order_amount").isNotNull())
+    fact = warehouse(spark, tables_dir).models.fact.filter(F.col("order_amount").isNotNull())
     q = F.percentile_approx(F.col("order_amount").cast("double"), [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     return fact.groupBy("customer_city_at_order").agg(F.count(F.lit(1)).alias("orders"), q.alias("_q")).select(
         "customer_city_at_order",
@@ -184,7 +184,7 @@ def approx_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def history_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row: versions, customers, current and tombstoned customers, facts, revenue."""
-    lh = lakehouse(spark, tables_dir)
+    lh = warehouse(spark, tables_dir)
     per_customer = lh.models.dim.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("_versions"),
         F.count_if("is_current").alias("_current"),
@@ -226,7 +226,7 @@ NOT_NULL_TESTS = (
 
 def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Duplicated key values in the state and Gold tables."""
-    tables = lakehouse(spark, tables_dir).tables()
+    tables = warehouse(spark, tables_dir).tables()
     out = None
     for table, column in UNIQUE_TESTS:
         part = Q.duplicates(tables[table], column).select(
@@ -238,7 +238,7 @@ def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Null counts of the nine required columns, zeros included."""
-    tables = lakehouse(spark, tables_dir).tables()
+    tables = warehouse(spark, tables_dir).tables()
     out = None
     for table in dict.fromkeys(t for t, _ in NOT_NULL_TESTS):
         cols = [c for t, c in NOT_NULL_TESTS if t == table]
@@ -249,16 +249,16 @@ def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row when the fact's order count or amount total differs from the state's."""
-    lh = lakehouse(spark, tables_dir)
+    lh = warehouse(spark, tables_dir)
     return Q.reconcile(lh.orders, lh.models.fact_orders)
 
 
 def check_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fact orders without a product or a customer version at order time."""
-    return Q.orphans(lakehouse(spark, tables_dir).models.fact_orders)
+    return Q.orphans(warehouse(spark, tables_dir).models.fact_orders)
 
 
 def quality_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The seven source checks and ten model checks with their violation counts."""
-    tables = lakehouse(spark, tables_dir).tables()
+    tables = warehouse(spark, tables_dir).tables()
     return G.gate(G.SOURCE_CHECKS, "source", tables).unionByName(G.gate(G.MODEL_CHECKS, "model", tables))

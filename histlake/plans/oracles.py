@@ -247,6 +247,66 @@ SELECT path, count(*) AS files,
 FROM landed_files GROUP BY path
 """
 
+REVENUE_BY_CITY_MONTH_SQL = (
+    REPLAY_CTES
+    + """
+SELECT strftime(ordered_at, '%Y-%m') AS month, customer_city_at_order, count(*) AS order_count,
+       CAST(sum(order_amount) AS DECIMAL(30, 2)) AS revenue
+FROM fact GROUP BY ALL
+"""
+)
+
+REVENUE_BY_CATEGORY_MONTH_SQL = (
+    REPLAY_CTES
+    + """
+SELECT strftime(ordered_at, '%Y-%m') AS month, category, count(*) AS order_count,
+       CAST(sum(quantity) AS BIGINT) AS units, CAST(sum(order_amount) AS DECIMAL(30, 2)) AS revenue
+FROM fact GROUP BY ALL
+"""
+)
+
+CHECK_ORPHANS_SQL = (
+    REPLAY_CTES
+    + """
+SELECT order_id, customer_id, product_id, ordered_at, version_from IS NULL AS missing_customer,
+       product_name IS NULL AS missing_product
+FROM fact WHERE version_from IS NULL OR product_name IS NULL
+"""
+)
+
+CUSTOMER_AS_OF_SQL = (
+    REPLAY_CTES
+    + """
+SELECT customer_id, name, email, city, tier, is_deleted, valid_from FROM hist
+WHERE valid_from <= TIMESTAMP '2025-07-01 00:00:00'
+  AND (valid_to IS NULL OR TIMESTAMP '2025-07-01 00:00:00' < valid_to)
+"""
+)
+
+TOMBSTONE_ORDERS_SQL = (
+    REPLAY_CTES
+    + """
+SELECT o.order_id, o.customer_id, o.ordered_at, o.order_amount, h.valid_from AS tombstone_from, h.valid_to AS tombstone_to
+FROM silver_o o JOIN hist h ON o.customer_id = h.customer_id AND h.is_deleted
+ AND o.ordered_at >= h.valid_from AND (h.valid_to IS NULL OR o.ordered_at < h.valid_to)
+"""
+)
+
+CITY_MOVES_SQL = (
+    REPLAY_CTES
+    + """
+, moves AS (
+  SELECT city AS from_city,
+         lead(city) OVER (PARTITION BY customer_id ORDER BY valid_from) AS to_city,
+         lead(valid_from) OVER (PARTITION BY customer_id ORDER BY valid_from) AS next_from
+  FROM hist
+)
+SELECT strftime(next_from, '%Y-%m') AS month, from_city, to_city, count(*) AS moves
+FROM moves WHERE next_from IS NOT NULL AND from_city IS DISTINCT FROM to_city
+GROUP BY ALL
+"""
+)
+
 # Query name -> reference SQL.
 BY_QUERY = {
     "revenue_by_city": REVENUE_BY_CITY_SQL,
@@ -256,6 +316,12 @@ BY_QUERY = {
     "history_backfill": HISTORY_BACKFILL_SQL,
     "history_summary": HISTORY_SUMMARY_SQL,
     "revenue_by_tier_at_order": REVENUE_BY_TIER_AT_ORDER_SQL,
+    "revenue_by_city_month": REVENUE_BY_CITY_MONTH_SQL,
+    "revenue_by_category_month": REVENUE_BY_CATEGORY_MONTH_SQL,
+    "check_orphans": CHECK_ORPHANS_SQL,
+    "customer_as_of": CUSTOMER_AS_OF_SQL,
+    "tombstone_orders": TOMBSTONE_ORDERS_SQL,
+    "city_moves": CITY_MOVES_SQL,
     "orphan_rate_by_batch": ORPHAN_RATE_BY_BATCH_SQL,
     "conform_products": CONFORM_PRODUCTS_SQL,
     "approx_hot_customers": APPROX_HOT_CUSTOMERS_SQL,

@@ -35,12 +35,13 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable by the Python workers of the session.
 
     The parsing helpers run in Python workers, which import them by module.
-    The package is zipped once per application and added like `--py-files`;
-    a deployment that installs the package on every executor needs nothing.
+    In local mode the package is zipped once per application and added like
+    `--py-files`; a cluster deployment installs the package on the executors
+    or passes it with `--py-files`, and nothing is written here.
     """
     sc = spark.sparkContext
     app = sc.applicationId
-    if app in _SHIPPED:
+    if app in _SHIPPED or not sc.master.startswith("local"):
         return
     package = os.path.dirname(os.path.abspath(__file__))
     folder = tempfile.mkdtemp(prefix="histlake-pyfiles-")

@@ -11,7 +11,7 @@ from histlake.operators import gold as G
 from histlake.operators import quality as Q
 from histlake.operators.joins import skew_join
 from histlake.plans import common
-from histlake.plans.replay import Replay
+from histlake.plans.replay import Replay, keep
 from histlake.plans.state import state_output
 
 
@@ -36,12 +36,23 @@ class Warehouse:
         }
 
 
-def warehouse(spark: SparkSession, tables_dir: str) -> Warehouse:
+def warehouse(spark: SparkSession, tables_dir: str, shared: bool = False) -> Warehouse:
+    """State and Gold of the applied batches.
+
+    With `shared`, for jobs that run several checks over the same tables,
+    the state, dimension and fact are persisted once instead of being
+    rebuilt by every check.
+    """
     r = common.replay(spark, tables_dir)
     orders = state_output(r.state("orders"), "orders")
     products = state_output(r.state("products"), "products")
     customers = state_output(r.state("customers"), "customers")
-    return Warehouse(r, customers, orders, products, G.build_models(orders, products, r.history()))
+    if shared:
+        orders, products, customers = keep(orders), keep(products), keep(customers)
+    models = G.build_models(orders, products, r.history())
+    if shared:
+        models = G.Models(dim=keep(models.dim), fact=keep(models.fact))
+    return Warehouse(r, customers, orders, products, models)
 
 
 def fact_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -226,7 +237,7 @@ NOT_NULL_TESTS = (
 
 def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Duplicated key values in the state and Gold tables."""
-    tables = warehouse(spark, tables_dir).tables()
+    tables = warehouse(spark, tables_dir, shared=True).tables()
     out = None
     for table, column in UNIQUE_TESTS:
         part = Q.duplicates(tables[table], column).select(
@@ -238,7 +249,7 @@ def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Null counts of the nine required columns, zeros included."""
-    tables = warehouse(spark, tables_dir).tables()
+    tables = warehouse(spark, tables_dir, shared=True).tables()
     out = None
     for table in dict.fromkeys(t for t, _ in NOT_NULL_TESTS):
         cols = [c for t, c in NOT_NULL_TESTS if t == table]
@@ -260,5 +271,5 @@ def check_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The seven source checks and ten model checks with their violation counts."""
-    tables = warehouse(spark, tables_dir).tables()
+    tables = warehouse(spark, tables_dir, shared=True).tables()
     return G.gate(G.SOURCE_CHECKS, "source", tables).unionByName(G.gate(G.MODEL_CHECKS, "model", tables))

@@ -159,6 +159,13 @@ class Replay:
 _PERSISTED: list[DataFrame] = []
 
 
+def keep(df: DataFrame) -> DataFrame:
+    """Persist a table derived from the current replay; released with the replay's rows."""
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    _PERSISTED.append(df)
+    return df
+
+
 def build(spark: SparkSession, feeds: dict[str, DataFrame], batches: DataFrame) -> Replay:
     """Conform every batch of every entity and find where the fold stops.
 

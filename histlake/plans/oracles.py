@@ -307,6 +307,24 @@ GROUP BY ALL
 """
 )
 
+CONFORM_CUSTOMERS_SQL = (
+    REPLAY_CTES
+    + """
+, bad AS (SELECT DISTINCT batch_id FROM c_valid GROUP BY batch_id, k, updated_at HAVING count(DISTINCT h) > 1)
+SELECT batch_id, customer_id, name, email, city, tier, is_deleted, updated_at FROM c_top
+WHERE batch_id NOT IN (SELECT batch_id FROM bad)
+"""
+)
+
+CONFORM_ORDERS_SQL = (
+    REPLAY_CTES
+    + """
+, bad AS (SELECT DISTINCT batch_id FROM o_valid GROUP BY batch_id, k, updated_at HAVING count(DISTINCT h) > 1)
+SELECT batch_id, order_id, customer_id, product_id, quantity, unit_price, ordered_at, updated_at, order_amount FROM o_top
+WHERE batch_id NOT IN (SELECT batch_id FROM bad)
+"""
+)
+
 # Query name -> reference SQL.
 BY_QUERY = {
     "revenue_by_city": REVENUE_BY_CITY_SQL,
@@ -324,6 +342,8 @@ BY_QUERY = {
     "city_moves": CITY_MOVES_SQL,
     "orphan_rate_by_batch": ORPHAN_RATE_BY_BATCH_SQL,
     "conform_products": CONFORM_PRODUCTS_SQL,
+    "conform_customers": CONFORM_CUSTOMERS_SQL,
+    "conform_orders": CONFORM_ORDERS_SQL,
     "approx_hot_customers": APPROX_HOT_CUSTOMERS_SQL,
     "file_checksums": FILE_CHECKSUMS_SQL,
 }

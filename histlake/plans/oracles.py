@@ -228,6 +228,27 @@ WHERE batch_id NOT IN (SELECT batch_id FROM bad_batches)
 QUALIFY row_number() OVER (PARTITION BY batch_id, product_id ORDER BY updated_at DESC) = 1
 """
 
+QUARANTINE_PRODUCTS_SQL = f"""
+WITH typed AS (
+  SELECT batch_id, trim(product_id, ' ') AS product_id, trim(product_name, ' ') AS product_name,
+         trim(category, ' ') AS category, {_ts("updated_at")} AS updated_at,
+         to_json({{'category': category, 'product_id': product_id, 'product_name': product_name,
+                   'updated_at': updated_at}})::VARCHAR AS raw
+  FROM product_feed
+),
+ruled AS (
+  SELECT *, list_filter([
+      CASE WHEN coalesce(category, '') = '' THEN 'category_empty' END,
+      CASE WHEN coalesce(product_id, '') = '' THEN 'key_empty' END,
+      CASE WHEN coalesce(product_name, '') = '' THEN 'product_name_empty' END,
+      CASE WHEN updated_at IS NULL THEN 'updated_at_invalid' END], lambda x: x IS NOT NULL) AS failed_rules
+  FROM typed
+)
+SELECT batch_id, product_id, product_name, category, updated_at, raw,
+       'contract_validation_failed' AS reject_reason, failed_rules
+FROM ruled WHERE len(failed_rules) > 0
+"""
+
 APPROX_HOT_CUSTOMERS_SQL = """
 WITH o AS (
   SELECT batch_id, trim(customer_id, ' ') AS customer_id FROM order_feed
@@ -342,6 +363,7 @@ BY_QUERY = {
     "city_moves": CITY_MOVES_SQL,
     "orphan_rate_by_batch": ORPHAN_RATE_BY_BATCH_SQL,
     "conform_products": CONFORM_PRODUCTS_SQL,
+    "quarantine_products": QUARANTINE_PRODUCTS_SQL,
     "conform_customers": CONFORM_CUSTOMERS_SQL,
     "conform_orders": CONFORM_ORDERS_SQL,
     "approx_hot_customers": APPROX_HOT_CUSTOMERS_SQL,

@@ -249,6 +249,32 @@ SELECT batch_id, product_id, product_name, category, updated_at, raw,
 FROM ruled WHERE len(failed_rules) > 0
 """
 
+QUARANTINE_CUSTOMERS_SQL = f"""
+WITH typed AS (
+  SELECT batch_id, trim(customer_id, ' ') AS customer_id, trim(name, ' ') AS name,
+         lower(trim(email, ' ')) AS email, {_TITLE.format(c="trim(city, ' ')")} AS city,
+         upper(trim(tier, ' ')) AS tier,
+         CASE WHEN lower(trim(is_deleted, ' ')) IN ('true', '1') THEN true
+              WHEN lower(trim(is_deleted, ' ')) IN ('false', '0') THEN false END AS is_deleted,
+         {_ts("updated_at")} AS updated_at,
+         to_json({{'city': city, 'customer_id': customer_id, 'email': email, 'is_deleted': is_deleted,
+                   'name': name, 'tier': tier, 'updated_at': updated_at}})::VARCHAR AS raw
+  FROM customer_feed
+),
+ruled AS (
+  SELECT *, list_filter([
+      CASE WHEN NOT coalesce(regexp_full_match(email, '[^@\\s]+@[^@\\s]+\\.[^@\\s]+'), false) THEN 'email_invalid' END,
+      CASE WHEN is_deleted IS NULL THEN 'is_deleted_invalid' END,
+      CASE WHEN coalesce(customer_id, '') = '' THEN 'key_empty' END,
+      CASE WHEN NOT coalesce(tier IN ('BASIC', 'GOLD', 'PLATINUM'), false) THEN 'tier_invalid' END,
+      CASE WHEN updated_at IS NULL THEN 'updated_at_invalid' END], lambda x: x IS NOT NULL) AS failed_rules
+  FROM typed
+)
+SELECT batch_id, customer_id, name, email, city, tier, is_deleted, updated_at, raw,
+       'contract_validation_failed' AS reject_reason, failed_rules
+FROM ruled WHERE len(failed_rules) > 0
+"""
+
 APPROX_HOT_CUSTOMERS_SQL = """
 WITH o AS (
   SELECT batch_id, trim(customer_id, ' ') AS customer_id FROM order_feed
@@ -364,6 +390,7 @@ BY_QUERY = {
     "orphan_rate_by_batch": ORPHAN_RATE_BY_BATCH_SQL,
     "conform_products": CONFORM_PRODUCTS_SQL,
     "quarantine_products": QUARANTINE_PRODUCTS_SQL,
+    "quarantine_customers": QUARANTINE_CUSTOMERS_SQL,
     "conform_customers": CONFORM_CUSTOMERS_SQL,
     "conform_orders": CONFORM_ORDERS_SQL,
     "approx_hot_customers": APPROX_HOT_CUSTOMERS_SQL,

@@ -275,6 +275,26 @@ SELECT batch_id, customer_id, name, email, city, tier, is_deleted, updated_at, r
 FROM ruled WHERE len(failed_rules) > 0
 """
 
+DUPLICATE_ROWS_SQL = """
+WITH lines AS (
+  SELECT batch_id, 'customers' AS entity,
+         to_json({'city': city, 'customer_id': customer_id, 'email': email, 'is_deleted': is_deleted,
+                  'name': name, 'tier': tier, 'updated_at': updated_at})::VARCHAR AS line
+  FROM customer_feed
+  UNION ALL
+  SELECT batch_id, 'orders',
+         to_json({'customer_id': customer_id, 'order_id': order_id, 'ordered_at': ordered_at, 'product_id': product_id,
+                  'quantity': quantity, 'unit_price': unit_price, 'updated_at': updated_at})::VARCHAR
+  FROM order_feed
+  UNION ALL
+  SELECT batch_id, 'products',
+         to_json({'category': category, 'product_id': product_id, 'product_name': product_name,
+                  'updated_at': updated_at})::VARCHAR
+  FROM product_feed
+)
+SELECT batch_id, entity, line, count(*) AS copies FROM lines GROUP BY ALL HAVING count(*) >= 2
+"""
+
 APPROX_HOT_CUSTOMERS_SQL = """
 WITH o AS (
   SELECT batch_id, trim(customer_id, ' ') AS customer_id FROM order_feed
@@ -391,6 +411,7 @@ BY_QUERY = {
     "conform_products": CONFORM_PRODUCTS_SQL,
     "quarantine_products": QUARANTINE_PRODUCTS_SQL,
     "quarantine_customers": QUARANTINE_CUSTOMERS_SQL,
+    "duplicate_rows": DUPLICATE_ROWS_SQL,
     "conform_customers": CONFORM_CUSTOMERS_SQL,
     "conform_orders": CONFORM_ORDERS_SQL,
     "approx_hot_customers": APPROX_HOT_CUSTOMERS_SQL,

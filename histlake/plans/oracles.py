@@ -295,6 +295,41 @@ WITH lines AS (
 SELECT batch_id, entity, line, count(*) AS copies FROM lines GROUP BY ALL HAVING count(*) >= 2
 """
 
+REJECT_RATES_SQL = f"""
+WITH o AS (
+  SELECT batch_id, trim(order_id, ' ') AS order_id, trim(customer_id, ' ') AS customer_id, trim(product_id, ' ') AS product_id,
+         CASE WHEN regexp_full_match(trim(quantity, ' '), '[1-9][0-9]*') THEN try_cast(trim(quantity, ' ') AS INTEGER) END AS q,
+         CASE WHEN regexp_full_match(trim(unit_price, ' '), '[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?')
+              THEN try_cast(round(try_cast(trim(unit_price, ' ') AS DECIMAL(38, 10)), 2) AS DECIMAL(18, 2)) END AS p,
+         {_ts("ordered_at")} AS ordered_at, {_ts("updated_at")} AS updated_at
+  FROM order_feed
+),
+o_rules AS (
+  SELECT batch_id, 'orders' AS entity, list_filter([
+      CASE WHEN q IS NOT NULL AND p IS NOT NULL AND p >= 0
+                AND try_cast(CAST(q AS DECIMAL(38, 0)) * p AS DECIMAL(20, 2)) IS NULL THEN 'amount_overflow' END,
+      CASE WHEN coalesce(customer_id, '') = '' THEN 'customer_id_empty' END,
+      CASE WHEN coalesce(order_id, '') = '' THEN 'key_empty' END,
+      CASE WHEN ordered_at IS NULL THEN 'ordered_at_invalid' END,
+      CASE WHEN coalesce(product_id, '') = '' THEN 'product_id_empty' END,
+      CASE WHEN q IS NULL THEN 'quantity_invalid' END,
+      CASE WHEN p IS NULL OR p < 0 THEN 'unit_price_invalid' END,
+      CASE WHEN updated_at IS NULL THEN 'updated_at_invalid' END], lambda x: x IS NOT NULL) AS failed_rules
+  FROM o
+),
+rules AS (
+  SELECT batch_id, 'customers' AS entity, failed_rules FROM ({QUARANTINE_CUSTOMERS_SQL.replace("WHERE len(failed_rules) > 0", "")})
+  UNION ALL SELECT batch_id, 'products', failed_rules FROM ({QUARANTINE_PRODUCTS_SQL.replace("WHERE len(failed_rules) > 0", "")})
+  UNION ALL SELECT batch_id, entity, failed_rules FROM o_rules
+),
+inputs AS (SELECT batch_id, entity, count(*) AS input FROM rules GROUP BY ALL),
+broken AS (SELECT batch_id, entity, unnest(failed_rules) AS rule FROM rules)
+SELECT b.batch_id, b.entity, b.rule, count(*) AS rejected, any_value(i.input) AS input,
+       CAST(count(*) AS DOUBLE) / any_value(i.input) AS share
+FROM broken b JOIN inputs i USING (batch_id, entity)
+GROUP BY b.batch_id, b.entity, b.rule
+"""
+
 APPROX_HOT_CUSTOMERS_SQL = """
 WITH o AS (
   SELECT batch_id, trim(customer_id, ' ') AS customer_id FROM order_feed
@@ -412,6 +447,7 @@ BY_QUERY = {
     "quarantine_products": QUARANTINE_PRODUCTS_SQL,
     "quarantine_customers": QUARANTINE_CUSTOMERS_SQL,
     "duplicate_rows": DUPLICATE_ROWS_SQL,
+    "reject_rates": REJECT_RATES_SQL,
     "conform_customers": CONFORM_CUSTOMERS_SQL,
     "conform_orders": CONFORM_ORDERS_SQL,
     "approx_hot_customers": APPROX_HOT_CUSTOMERS_SQL,

@@ -139,6 +139,32 @@ fact AS (
 )
 """
 
+BATCH_METRICS_SQL = (
+    REPLAY_CTES
+    + """
+, inputs AS (
+  SELECT batch_id, 'customers' AS entity, count(*) AS input FROM customer_feed GROUP BY batch_id
+  UNION ALL SELECT batch_id, 'orders', count(*) FROM order_feed GROUP BY batch_id
+  UNION ALL SELECT batch_id, 'products', count(*) FROM product_feed GROUP BY batch_id
+),
+valid AS (
+  SELECT batch_id, 'customers' AS entity, count(*) AS n, count(DISTINCT k) AS acc FROM c_valid GROUP BY batch_id
+  UNION ALL SELECT batch_id, 'orders', count(*), count(DISTINCT k) FROM o_valid GROUP BY batch_id
+  UNION ALL SELECT batch_id, 'products', count(*), count(DISTINCT k) FROM p_valid GROUP BY batch_id
+),
+conf AS (
+  SELECT batch_id, 'customers' AS entity, count(*) AS c FROM (SELECT batch_id FROM c_valid GROUP BY batch_id, k, updated_at HAVING count(DISTINCT h) > 1) GROUP BY batch_id
+  UNION ALL SELECT batch_id, 'orders', count(*) FROM (SELECT batch_id FROM o_valid GROUP BY batch_id, k, updated_at HAVING count(DISTINCT h) > 1) GROUP BY batch_id
+  UNION ALL SELECT batch_id, 'products', count(*) FROM (SELECT batch_id FROM p_valid GROUP BY batch_id, k, updated_at HAVING count(DISTINCT h) > 1) GROUP BY batch_id
+),
+grid AS (SELECT batch_id, e AS entity FROM feed_batches, (VALUES ('customers'), ('orders'), ('products')) t(e))
+SELECT g.batch_id, g.entity, coalesce(i.input, 0) AS input, coalesce(v.acc, 0) AS accepted_unique,
+       coalesce(i.input, 0) - coalesce(v.n, 0) AS rejected, coalesce(c.c, 0) AS conflicts
+FROM grid g LEFT JOIN inputs i USING (batch_id, entity) LEFT JOIN valid v USING (batch_id, entity)
+LEFT JOIN conf c USING (batch_id, entity)
+"""
+)
+
 REVENUE_BY_CITY_SQL = (
     REPLAY_CTES
     + """
@@ -447,6 +473,7 @@ BY_QUERY = {
     "quarantine_products": QUARANTINE_PRODUCTS_SQL,
     "quarantine_customers": QUARANTINE_CUSTOMERS_SQL,
     "duplicate_rows": DUPLICATE_ROWS_SQL,
+    "batch_metrics": BATCH_METRICS_SQL,
     "reject_rates": REJECT_RATES_SQL,
     "conform_customers": CONFORM_CUSTOMERS_SQL,
     "conform_orders": CONFORM_ORDERS_SQL,

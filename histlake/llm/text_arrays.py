@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text handled at once; a longer text is handled by itself.
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 19
 
 #: Maps A-Z to a-z and every other byte to itself.
 LOWER = np.arange(256, dtype=np.uint8)

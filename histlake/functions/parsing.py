@@ -10,13 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# \z anchors at the very end, where $ would also match before a last line feed.
 # A timestamp is 'YYYY-MM-DD HH:MM:SS' or the same with 'T' for the space.
-TIMESTAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}$"
+TIMESTAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 # A quantity is ASCII digits without a leading zero.
-QUANTITY_SHAPE = r"^[1-9][0-9]*$"
+QUANTITY_SHAPE = r"^[1-9][0-9]*\z"
 # A price is an optional sign, digits, an optional fraction and an optional exponent.
-PRICE_SHAPE = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
-# An email has one '@', a dot after it and no whitespace; \z anchors at the very end.
+PRICE_SHAPE = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+# An email has one '@', a dot after it and no whitespace.
 EMAIL_SHAPE = r"^[^@\s]+@[^@\s]+\.[^@\s]+\z"
 
 TRUE_WORDS = ("true", "1")

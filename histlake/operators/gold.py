@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from histlake.operators import quality as Q
-from histlake.operators.joins import skew_join
+from histlake.operators.joins import keyed_join
 from histlake.operators.temporal import dimension, point_in_time_join
 
 FACT_COLUMNS = (
@@ -37,7 +37,7 @@ def fact_orders(orders: DataFrame, products: DataFrame, dim: DataFrame, carry: t
     """
     o = orders.select("order_id", "customer_id", "product_id", "ordered_at", "quantity", "unit_price", "order_amount", *carry)
     p = products.select("product_id", "product_name", "category")
-    with_product = skew_join(o, p, "product_id", "left", spread_by=["order_id"])
+    with_product = keyed_join(o, p, "product_id", "left")
     return point_in_time_join(with_product, dim).select(*FACT_COLUMNS, *carry)
 
 

@@ -1,69 +1,22 @@
-"""Equi-joins that stay balanced when one key holds a large share of the rows.
+"""Joins of facts with versions on one key and a condition.
 
-A hot key sends all its rows to one task in a hash or sort-merge join. The
-join here finds hot keys with a map-side-combined count per key, keeping keys
-with more than `rows_per_salt` rows: at most rows / rows_per_salt keys can
-qualify, so the list is provably small (half a million entries for 10^12
-rows at the default) and is broadcast. Their left rows are spread over
-several salts and the matching right rows are replicated once per salt.
-Adaptive execution still coalesces, broadcasts small sides and splits any
-remaining skew at run time.
+They are plain equi-joins: adaptive execution measures the shuffled partitions and
+splits the one that holds a hot key, so no extra pass counts keys beforehand.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key with more left rows than this is hot, and is split so that each salt
-# gets about this many rows.
-ROWS_PER_SALT = 2_000_000
-
-
-def hot_keys(left: DataFrame, key: str, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
-    """Keys of `left` with more than `rows_per_salt` rows, with the number of salts for each.
-
-    At most (rows of left) / rows_per_salt keys qualify.
-    """
-    counts = left.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    return counts.filter(F.col("_n") > F.lit(rows_per_salt)).select(
-        key, F.ceil(F.col("_n") / F.lit(rows_per_salt)).cast("int").alias("_salts")
-    )
-
 
-def skew_join(
-    left: DataFrame,
-    right: DataFrame,
-    key: str,
-    how: str = "left",
-    condition: Column | None = None,
-    spread_by: Sequence[str] = (),
-    rows_per_salt: int = ROWS_PER_SALT,
-) -> DataFrame:
-    """`left` joined to `right` on `key` (plus `condition`), salting hot keys.
+def keyed_join(left: DataFrame, right: DataFrame, key: str, how: str = "left", condition: Column | None = None) -> DataFrame:
+    """`left` joined to `right` on `key` and `condition`: left's columns, then right's others.
 
-    `right` columns other than the key must not clash with `left`'s; the
-    condition refers to columns by their plain names. `spread_by` names left
-    columns hashed to pick a salt (all left columns when empty). The output has
-    left's columns, then right's non-key columns.
+    Columns of `right` other than the key must not clash with `left`'s; the
+    condition refers to columns by their plain names.
     """
-    if how not in ("left", "inner"):
-        raise ValueError("skew_join salts the left side; use 'left' or 'inner'")
-    hot = F.broadcast(hot_keys(left, key, rows_per_salt))
-    spread = F.xxhash64(*[F.col(c) for c in (spread_by or left.columns)])
-    lsalted = left.join(hot, key, "left").select(
-        *[F.col(c) for c in left.columns],
-        F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(F.pmod(spread, F.col("_salts"))).alias("_salt"),
-    )
-    rcols = [c for c in right.columns if c != key]
-    rsalted = right.join(hot, key, "left").select(
-        F.col(key).alias("_rkey"),
-        *[F.col(c) for c in rcols],
-        F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1)).alias("_rsalt"),
-    )
-    on = (F.col(key) == F.col("_rkey")) & (F.col("_salt") == F.col("_rsalt"))
-    if condition is not None:
-        on = on & condition
-    return lsalted.join(rsalted, on, how).select(*[F.col(c) for c in left.columns], *[F.col(c) for c in rcols])
+    others = [c for c in right.columns if c != key]
+    named = right.select(F.col(key).alias("_rkey"), *others)
+    on = F.col(key) == F.col("_rkey")
+    return left.join(named, on if condition is None else on & condition, how).drop("_rkey")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from histlake.contracts import CUSTOMERS, Contract
-from histlake.operators.joins import skew_join
+from histlake.operators.joins import keyed_join
 
 VERSION_FIELDS = CUSTOMERS.fields
 
@@ -91,12 +91,12 @@ def point_in_time_join(facts: DataFrame, dim: DataFrame, at: str = "ordered_at",
     if live_only:
         versions = versions.filter(~F.col("_del"))
     cond = (F.col(at) >= F.col("_vf")) & (F.col("_vt").isNull() | (F.col(at) < F.col("_vt")))
-    spread = ["order_id"] if "order_id" in facts.columns else []
-    joined = skew_join(facts, versions, "customer_id", "left", cond, spread_by=spread)
+    joined = keyed_join(facts, versions, "customer_id", "left", cond)
     return joined.drop("_vf", "_vt", "_del")
 
 
 def as_of(dim: DataFrame, instant) -> DataFrame:
     """Versions valid at `instant`: valid_from <= t < valid_to (open end allowed)."""
-    t = F.lit(instant).cast("timestamp")
+    # As text, the instant is read in the session's zone, UTC, wherever the driver runs.
+    t = F.lit(str(instant)).cast("timestamp")
     return dim.filter((F.col("valid_from") <= t) & (F.col("valid_to").isNull() | (t < F.col("valid_to"))))

@@ -138,7 +138,7 @@ SAMPLE_SEED = 7
 def sample_rejects(spark: SparkSession, tables_dir: str, size: int = SAMPLE_SIZE, seed: int = SAMPLE_SEED) -> DataFrame:
     """A seeded uniform sample of up to `size` quarantined rows per batch and entity.
 
-    Each row gets a seeded random key and the `size` smallest keys per stratum
+    Each row gets a key from the seed and its own content and the `size` smallest keys per stratum
     are kept; the top-k is computed per partition before the shuffle, so no
     task ever holds a whole stratum.
     """
@@ -147,7 +147,9 @@ def sample_rejects(spark: SparkSession, tables_dir: str, size: int = SAMPLE_SIZE
         frames,
         lambda e, f: C.quarantine(C.flag_rows(f, CONTRACTS[e]), CONTRACTS[e]).select("batch_id", "raw", "failed_rules"),
     )
-    keyed = rejects.withColumn("_r", F.rand(seed))
+    # Repeated rows are numbered, so that each copy gets a key of its own.
+    copy = F.row_number().over(Window.partitionBy("batch_id", "entity", "raw").orderBy("raw"))
+    keyed = rejects.withColumn("_copy", copy).withColumn("_r", F.xxhash64(F.lit(seed), "batch_id", "entity", "raw", "_copy"))
     w = Window.partitionBy("batch_id", "entity").orderBy("_r")
     return (
         keyed.withColumn("_rn", F.row_number().over(w))

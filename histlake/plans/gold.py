@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from histlake.operators import gold as G
 from histlake.operators import quality as Q
-from histlake.operators.joins import skew_join
+from histlake.operators.joins import keyed_join
 from histlake.plans import common
 from histlake.plans.replay import Replay, keep
 from histlake.plans.state import state_output
@@ -143,7 +143,7 @@ def tombstone_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     cond = (F.col("ordered_at") >= F.col("tombstone_from")) & (
         F.col("tombstone_to").isNull() | (F.col("ordered_at") < F.col("tombstone_to"))
     )
-    return skew_join(orders, tombs, "customer_id", "inner", cond, spread_by=["order_id"])
+    return keyed_join(orders, tombs, "customer_id", "inner", cond)
 
 
 def orphan_rate_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from histlake.contracts import CONTRACTS, CUSTOMERS, ENTITIES
 from histlake.operators import merge as M
-from histlake.operators.joins import skew_join
+from histlake.operators.joins import keyed_join
 from histlake.plans import common
 from histlake.plans.replay import Replay
 
@@ -142,7 +142,7 @@ def product_name_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     orders = r.state("orders").select("order_id", "product_id", "ordered_at")
     current = r.state("products").select("product_id", F.col("product_name").alias("current_name"))
-    named = skew_join(orders, versions, "product_id", "inner", F.col("_v_at") <= F.col("ordered_at"), spread_by=["order_id"])
+    named = keyed_join(orders, versions, "product_id", "inner", F.col("_v_at") <= F.col("ordered_at"))
     at_order = named.groupBy("order_id", "product_id", "ordered_at").agg(F.max_by("_v_name", "_v_at").alias("name_at_order"))
     return (
         at_order.join(current, "product_id")

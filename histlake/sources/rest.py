@@ -53,7 +53,11 @@ PAGE_LIMIT_REACHED = "page_limit"
 
 
 def origin(url: str) -> tuple:
-    p = urlparse(url)
+    """Scheme, host and port; a malformed URL has an origin that equals no other."""
+    try:
+        p = urlparse(url)
+    except ValueError:
+        return ("", url, None)
     default = {"https": 443, "http": 80}.get(p.scheme)
     try:
         port = p.port or default

@@ -1,45 +1,51 @@
-"""A two-batch feed written as tables, shaped like the real feeds.
+"""A small two-month feed written as tables, shaped like the real feeds.
 
-Made-up rows: customers C1 and C2 and orders O1 and O2 across two daily
-batches, plus one invalid row of each kind the first batch rejects.
+The rows are made up for the tests: a customer who moves and is upgraded, one without
+a city who leaves, one resent unchanged, and a rejected row of each entity's feed.
 """
 
 import datetime as dt
 
-D1 = "2026-01-01"
-D2 = "2026-01-02"
+MOVED = "2025-04-10 09:30:00"
+LEFT = "2025-04-15 00:00:00"
 
 CUSTOMERS = [
-    ("b1", "C1", "Asha", "Asha@Example.COM", "delhi", "basic", "false", f"{D1} 00:00:00"),
-    ("b1", "C2", "Ravi", "ravi@example.com", "pune", "gold", "0", f"{D1} 00:00:00"),
-    ("b1", "C3", "Bad", "not-an-email", "goa", "gold", "false", f"{D1} 00:00:00"),
-    ("b2", "C1", "Asha", "asha@example.com", "mumbai", "GOLD", "false", f"{D2} 00:00:00"),
-    ("b2", "C2", "Ravi", "ravi@example.com", "pune", "gold", "0", f"{D1} 00:00:00"),
+    ("b1", "K10", "Noor Haddad", " Noor@shop.test", "lisbon", "basic", "0", "2025-03-04 08:00:00"),
+    ("b1", "K11", "Emeka Obi", "emeka@shop.test", None, "platinum", "false", "2025-03-02 17:45:10"),
+    ("b1", "K12", "Lotte Maes", "lotte@shop.test", "ghent", "silver", "false", "2025-03-09 11:00:00"),
+    ("b1", "K13", "Ines Prado", "ines@shop.test", "porto alegre", "gold", "FALSE", "2025-03-21 06:15:00"),
+    ("b2", "K10", "Noor Haddad", "noor@shop.test", "porto", "gold", "0", MOVED),
+    ("b2", "K11", "Emeka Obi", "emeka@shop.test", None, "platinum", "1", LEFT),
+    ("b2", "K13", "Ines Prado", "ines@shop.test", "porto alegre", "gold", "FALSE", "2025-03-21 06:15:00"),
 ]
 ORDERS = [
-    ("b1", "O1", "C1", "P1", "2", "50.00", f"{D1} 12:00:00", f"{D1} 12:00:00"),
-    ("b1", "O9", "C2", "P1", "-1", "10.00", f"{D1} 12:00:00", f"{D1} 12:00:00"),
-    ("b2", "O2", "C1", "P2", "1", "80.00", f"{D2} 12:00:00", f"{D2} 12:00:00"),
+    ("b1", "R100", "K10", "T7", "3", "12.5", "2025-03-05 10:00:00", "2025-03-05 10:00:00"),
+    ("b1", "R101", "K11", "T8", "1", "20", "2025-03-20 21:10:00", "2025-03-20 21:10:00"),
+    ("b1", "R102", "K13", "T7", "0", "12.5", "2025-03-22 09:00:00", "2025-03-22 09:00:00"),
+    ("b2", "R103", "K10", "T8", "2", "7.25", MOVED, MOVED),
+]
+#: Orders that find no product or no live customer version.
+UNMATCHED = [
+    ("b2", "R104", "K10", "T99", "4", "1.10", "2025-04-20 12:00:00", "2025-04-20 12:00:00"),
+    ("b2", "R105", "K11", "T7", "1", "12.5", LEFT, LEFT),
 ]
 PRODUCTS = [
-    ("b1", "P1", "Mug", "Kitchen", f"{D1} 00:00:00"),
-    ("b1", "P2", "Jar", "Kitchen", f"{D1} 00:00:00"),
-    ("b2", "P1", "Mug", "Kitchen", f"{D1} 00:00:00"),
-    ("b2", "P2", "Jar", "Kitchen", f"{D1} 00:00:00"),
+    (batch, product, name, "Garden", "2025-02-11 00:00:00") for batch in ("b1", "b2") for product, name in (("T7", "Trowel"), ("T8", "Hose"))
 ]
 BATCHES = [
-    ("b1", 1, dt.datetime(2026, 1, 1), dt.datetime(2026, 1, 2), dt.datetime(2026, 1, 2, 1)),
-    ("b2", 2, dt.datetime(2026, 1, 2), dt.datetime(2026, 1, 3), dt.datetime(2026, 1, 3, 1)),
+    ("b1", 1, dt.datetime(2025, 3, 1), dt.datetime(2025, 4, 1), dt.datetime(2025, 4, 1, 3)),
+    ("b2", 2, dt.datetime(2025, 4, 1), dt.datetime(2025, 5, 1), dt.datetime(2025, 5, 1, 3)),
 ]
 
+SCHEMAS = {
+    "customer_feed": "batch_id string, customer_id string, name string, email string, city string, tier string, is_deleted string, updated_at string",
+    "order_feed": "batch_id string, order_id string, customer_id string, product_id string, quantity string, unit_price string, ordered_at string, updated_at string",
+    "product_feed": "batch_id string, product_id string, product_name string, category string, updated_at string",
+    "feed_batches": "batch_id string, seq int, window_start timestamp, window_end timestamp, extracted_at timestamp",
+}
+
 
 def write_tables(spark, folder, customers=CUSTOMERS, orders=ORDERS, products=PRODUCTS, batches=BATCHES):
-    cols = {
-        "customer_feed": "batch_id string, customer_id string, name string, email string, city string, tier string, is_deleted string, updated_at string",
-        "order_feed": "batch_id string, order_id string, customer_id string, product_id string, quantity string, unit_price string, ordered_at string, updated_at string",
-        "product_feed": "batch_id string, product_id string, product_name string, category string, updated_at string",
-        "feed_batches": "batch_id string, seq int, window_start timestamp, window_end timestamp, extracted_at timestamp",
-    }
-    for name, rows in (("customer_feed", customers), ("order_feed", orders), ("product_feed", products), ("feed_batches", batches)):
-        spark.createDataFrame(rows, cols[name]).write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
+    for (name, schema), rows in zip(SCHEMAS.items(), (customers, orders, products, batches)):
+        spark.createDataFrame(rows, schema).write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
     return folder

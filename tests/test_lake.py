@@ -42,8 +42,8 @@ def test_tampered_landing_fails_before_any_state_write(spark, tables, scratch):
 
 
 def test_conflicting_batch_changes_nothing_and_stops_the_run(spark, tmp_path_factory, scratch):
-    # Made-up feed: batch b2 holds two versions of C1 at one time.
-    customers = scenario.CUSTOMERS + [("b2", "C1", "Asha", "asha@example.com", "goa", "GOLD", "false", "2026-01-02 00:00:00")]
+    # Made-up feed: batch b2 holds two versions of K10 at one time.
+    customers = scenario.CUSTOMERS + [("b2", "K10", "Noor Haddad", "noor@shop.test", "faro", "gold", "0", scenario.MOVED)]
     batches = scenario.BATCHES + [("b3", 3, *scenario.BATCHES[1][2:])]
     folder = scenario.write_tables(spark, str(tmp_path_factory.mktemp("conflict")), customers=customers, batches=batches)
     lake = Lake(spark, scratch)
@@ -53,4 +53,4 @@ def test_conflicting_batch_changes_nothing_and_stops_the_run(spark, tmp_path_fac
     assert status[("b2", "orders")] == "failed"
     assert status[("b3", "customers")] == "not_run"
     assert lake.applied() == ["b1"]
-    assert sorted(r.customer_id for r in lake.state("customers").collect()) == ["C1", "C2"]
+    assert sorted(r.customer_id for r in lake.state("customers").collect()) == ["K10", "K11", "K13"]

@@ -101,3 +101,17 @@ def test_captured_answers_in_spark(spark):
     assert walked["c2"].reason == "retries_exhausted"
     recs = REST.chain_records(answered, REST.chains(answered)).collect()
     assert sorted((r.page_no, r.record_no, r.order_id, r.batch_id) for r in recs) == [(1, 1, "O1", "b1"), (2, 1, "O2", "b1"), (2, 2, "O3", "b1")]
+
+
+def test_csv_keeps_long_cells_and_lone_carriage_returns():
+    header = ",".join(R.CUSTOMER_FIELDS)
+    got = R.csv_file(f"{header}\nK1,{'n' * 200_000},a\rb,,,,\n".encode())
+    assert got["reason"] is None
+    assert (len(got["records"][0]["name"]), got["records"][0]["email"]) == (200_000, "a\rb")
+
+
+def test_json_that_cannot_be_a_table_is_refused():
+    # Deliberately malformed JSON, made up for the test.
+    for text in ('[{"order_id": "\\ud800"}]', "[" * 200_000, '[{"order_id": NaN}]'):
+        assert R.json_array_file(text.encode())["reason"] == "not_json"
+        assert not R.envelope('{"data": ' + text + "}")["data_is_array"]

@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from histlake.operators import temporal as T
-from histlake.operators.joins import hot_keys, skew_join
+from histlake.operators.joins import keyed_join
 from histlake.operators.ordering import ordered_row_numbers
 
 D = dt.datetime
@@ -56,20 +56,26 @@ def test_version_keys_are_stable_and_unique(spark):
     assert len(set(keys)) == 3 and keys == [r.customer_version_key for r in dim(spark).collect()]
 
 
-def test_salted_join_equals_plain_join(spark):
-    # One hot key holding most of the rows, and some cold ones.
-    left = spark.range(0, 3000).select(
-        F.col("id").cast("string").alias("order_id"),
-        F.when(F.col("id") % 10 < 8, F.lit("hot")).otherwise(F.concat(F.lit("k"), (F.col("id") % 7).cast("string"))).alias("k"),
-        (F.col("id") % 50).alias("t"),
-    )
-    right = spark.createDataFrame([("hot", 0, 25, "a"), ("hot", 25, 99, "b"), ("k1", 0, 99, "c"), ("k3", 10, 20, "d")], "k string, lo long, hi long, v string")
-    cond = (F.col("t") >= F.col("lo")) & (F.col("t") < F.col("hi"))
-    assert hot_keys(left, "k", rows_per_salt=100).collect()[0].k == "hot"
-    salted = skew_join(left, right, "k", "left", cond, spread_by=["order_id"], rows_per_salt=100)
-    plain = left.join(right.withColumnRenamed("k", "_k"), (F.col("k") == F.col("_k")) & cond, "left").drop("_k")
-    assert sorted(map(tuple, salted.collect())) == sorted(map(tuple, plain.select(*salted.columns).collect()))
-    assert salted.count() == 3000
+def test_partition_of_a_hot_key_is_split(spark):
+    small = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+    }
+    before = {name: spark.conf.get(name) for name in small}
+    hot = F.when(F.col("id") % 10 < 8, F.lit("hot")).otherwise(F.concat(F.lit("k"), F.col("id") % 97))
+    left = spark.range(0, 40_000, 1, 8).select(hot.alias("k"), (F.col("id") % 50).alias("t"))
+    right = spark.createDataFrame([("hot", 0, 25, "a"), ("hot", 25, 99, "b"), ("k1", 0, 99, "c")], "k string, lo long, hi long, v string")
+    try:
+        for name, value in small.items():
+            spark.conf.set(name, value)
+        joined = keyed_join(left, right, "k", "left", (F.col("t") >= F.col("lo")) & (F.col("t") < F.col("hi")))
+        assert len(joined.collect()) == 40_000
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def test_ordered_row_numbers_are_consecutive(spark):

@@ -13,7 +13,7 @@ learned are `und` with score 0; on a tie the first language by name wins.
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,9 @@ from histlake.llm.toxicity import held_out
 DOCUMENTS = 400
 UNKNOWN = "und"
 
+#: Words whose scores a task keeps.
+REMEMBERED = 400_000
+
 #: Longest piece in bytes, so that a piece fits one 64-bit number.
 PIECE_BYTES = 8
 #: Longer runs of letters are cut into words of this many bytes.
@@ -62,9 +65,9 @@ def cut(starts: np.ndarray, ends: np.ndarray, row: np.ndarray) -> tuple[np.ndarr
 
 def piece_ids(words: np.ndarray, pieces: np.ndarray) -> np.ndarray:
     """The piece that ends before byte i and has n bytes, at [:, i, n - 1], or the number of pieces."""
-    ids = np.full((len(words), WORD_BYTES + 1, PIECE_BYTES), len(pieces), dtype=np.int32)
+    ids = np.full((len(words), words.shape[1] + 1, PIECE_BYTES), len(pieces), dtype=np.int32)
     wide = words.astype(np.uint64)
-    for i in range(1, WORD_BYTES + 1):
+    for i in range(1, words.shape[1] + 1):
         rows = np.flatnonzero(words[:, i - 1])
         key = np.zeros(len(rows), dtype=np.uint64)
         for n in range(1, min(i, PIECE_BYTES) + 1):
@@ -111,6 +114,8 @@ class Model:
     languages: list[str]
     pieces: np.ndarray
     chances: list[np.ndarray]
+    codes: np.ndarray = field(default_factory=lambda: np.zeros(0, np.uint64))
+    scores: np.ndarray | None = None
 
     def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Number of the likeliest language and its probability, for each text."""
@@ -119,20 +124,42 @@ class Model:
             starts, ends, row = cut(*T.words(data, offsets, T.LETTERS))
             if not len(starts):
                 continue
-            _, one, word = np.unique(T.hashes(data, starts, ends), return_index=True, return_inverse=True)
-            for k, score in enumerate(self.word_scores(letters(data, starts[one], ends[one]))):
+            code, one, word = np.unique(T.hashes(data, starts, ends), return_index=True, return_inverse=True)
+            scores = self.remembered(code, lambda new: letters(data, starts[one[new]], ends[one[new]]))
+            for k, score in enumerate(scores):
                 logs[:, k] += np.bincount(first + row, score[word], len(texts))
         odds = np.exp(logs - logs.max(axis=1, keepdims=True))
         return logs.argmax(axis=1), 1 / odds.sum(axis=1)
 
-    def word_scores(self, words: np.ndarray, block: int = 20_000) -> np.ndarray:
-        """Log probability of each word by language, a block of words at a time."""
+    def remembered(self, codes: np.ndarray, words) -> np.ndarray:
+        """Scores of words by their sorted hashes; only words not seen by this task are computed.
+
+        `words(places)` gives the bytes of the words at some places. Memory is
+        bounded: beyond REMEMBERED words the task starts again from the latest ones.
+        """
+        at = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
+        new = np.flatnonzero(self.codes[at] != codes) if len(self.codes) else np.arange(len(codes))
+        scores = np.zeros((len(self.languages), len(codes)))
+        if len(self.codes):
+            scores[:] = self.scores[:, at]
+        scores[:, new] = self.word_scores(words(new))
+        if len(self.codes) + len(new) > REMEMBERED or not len(self.codes):
+            self.codes, self.scores = codes, scores
+        else:
+            place = np.searchsorted(self.codes, codes[new])
+            self.codes, self.scores = np.insert(self.codes, place, codes[new]), np.insert(self.scores, place, scores[:, new], axis=1)
+        return scores
+
+    def word_scores(self, words: np.ndarray, block: int = 10_000) -> np.ndarray:
+        """Log probability of each word by language, in blocks of words of like length."""
         out = np.zeros((len(self.languages), len(words)))
+        lengths = (words > 0).sum(axis=1)
+        order = np.argsort(lengths)
         for a in range(0, len(words), block):
-            part = words[a : a + block]
-            ids, lengths = piece_ids(part, self.pieces), (part > 0).sum(axis=1)
+            part = order[a : a + block]
+            ids = piece_ids(words[part, : lengths[part[-1]]], self.pieces)
             for k, chance in enumerate(self.chances):
-                out[k, a : a + block] = np.log(np.maximum(forward(ids, chance)[np.arange(len(part)), lengths], 1e-300))
+                out[k, part] = np.log(np.maximum(forward(ids, chance)[np.arange(len(part)), lengths[part]], 1e-300))
         return out
 
 

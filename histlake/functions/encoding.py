@@ -9,7 +9,6 @@ identity does not depend on row order, partitioning or file layout.
 from __future__ import annotations
 
 import hashlib
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -34,38 +33,12 @@ def canonical_line(fields: Sequence[str]) -> Column:
     return F.when(line.contains("\\b") | line.contains("\\f"), fixed).otherwise(line)
 
 
-# Lines per bucket at the first level of the digest tree, hex digits dropped per
-# level (a fan-in of 256), and the deepest tree built. Width 6 keeps leaf
-# buckets near _LEAF_LINES distinct lines up to about 10^12 lines per group.
-_LEAF_LINES = 65536
-_FAN_IN_HEX = 2
-_MAX_WIDTH = 6
+# Hex digits of the line hash that name a bucket at each level of the digest tree. The
+# 16 million buckets of the first keep a few distinct lines each in any batch.
+BUCKET_DIGITS = (6, 4, 2, 0)
 
-
-def prefix_width(rows: int) -> int:
-    """Hex digits of the hash prefix that buckets the first level of a digest.
-
-    Derived from the group's row count alone, so the same multiset always gets
-    the same width and therefore the same digest.
-    """
-    if rows <= _LEAF_LINES:
-        return 0
-    width = math.ceil(math.log(rows / _LEAF_LINES, 16))
-    width += (-width) % _FAN_IN_HEX
-    return min(width, _MAX_WIDTH)
-
-
-def _width_expr(rows: Column) -> Column:
-    # prefix_width() as a column expression.
-    raw = F.ceil(F.log(16.0, rows / F.lit(float(_LEAF_LINES))))
-    even = raw + F.pmod(-raw, F.lit(_FAN_IN_HEX))
-    return F.when(rows <= _LEAF_LINES, F.lit(0)).otherwise(F.least(even, F.lit(_MAX_WIDTH))).cast("int")
-
-
-def _digest_level(items: DataFrame, keys: list[str]) -> DataFrame:
-    return items.groupBy(*keys, "_w", "_bucket").agg(
-        F.sha2(F.concat_ws(",", F.array_sort(F.collect_list("_item"))), 256).alias("_d")
-    )
+# Digest of a group with no lines: that of an empty bucket.
+EMPTY_DIGEST = hashlib.sha256(b"").hexdigest()
 
 
 def multiset_digest(lines: DataFrame, group_cols: Sequence[str], line_col: str = "line") -> DataFrame:
@@ -73,51 +46,21 @@ def multiset_digest(lines: DataFrame, group_cols: Sequence[str], line_col: str =
 
     Each distinct line's hash is paired with its multiplicity, so repeats count
     and pairs cannot cancel. Hashes are bucketed by prefix and digested bottom
-    up: a bucket's digest is the SHA-256 of its sorted members, a parent's the
-    SHA-256 of its sorted child digests, the root's the SHA-256 of the width
-    and the top digest. Every level is a distributed aggregation whose groups
-    stay bounded as the input grows; nothing passes through the driver.
-    Returns `group_cols` + rows (bigint) + digest (64 lowercase hex), one row
-    per group that has lines.
+    up: a bucket's digest is the SHA-256 of its sorted members, a parent's that
+    of its sorted children. Every level is a distributed aggregation; nothing
+    passes through the driver. Returns `group_cols` + rows (bigint) + digest
+    (64 lowercase hex), one row per group that has lines.
     """
     keys = list(group_cols)
-    hashed = lines.select(*keys, F.sha2(F.col(line_col), 256).alias("_h"))
-    members = hashed.groupBy(*keys, "_h").agg(F.count(F.lit(1)).alias("_n"))
-    sizes = members.groupBy(*keys).agg(F.sum("_n").alias("rows"))
-    widths = sizes.select(*keys, _width_expr(F.col("rows")).alias("_w"))
-    # One row per group: bounded by the number of groups (batches x entities).
-    level = _digest_level(
-        members.join(F.broadcast(widths), keys).select(
-            *keys,
-            "_w",
-            F.expr("substring(_h, 1, _w)").alias("_bucket"),
-            F.concat("_h", F.lit(":"), F.col("_n").cast("string")).alias("_item"),
-        ),
-        keys,
-    )
-    finished = []
-    for _ in range(_MAX_WIDTH // _FAN_IN_HEX):
-        # Groups whose tree reached its root keep their digest untouched.
-        finished.append(level.filter(F.length("_bucket") == 0))
-        level = _digest_level(
-            level.filter(F.length("_bucket") > 0).select(
-                *keys,
-                "_w",
-                F.expr(f"substring(_bucket, 1, length(_bucket) - {_FAN_IN_HEX})").alias("_bucket"),
-                F.concat("_bucket", F.lit("="), "_d").alias("_item"),
-            ),
-            keys,
+    hashed = lines.select(*keys, F.sha2(F.col(line_col), 256).alias("_name"))
+    level = hashed.groupBy(*keys, "_name").agg(F.count(F.lit(1)).alias("rows"))
+    level = level.withColumn("_digest", F.col("rows").cast("string"))
+    for digits in BUCKET_DIGITS:
+        item = F.concat("_name", F.lit(":"), "_digest")
+        level = level.groupBy(*keys, F.substring("_name", 1, digits).alias("_name")).agg(
+            F.sum("rows").alias("rows"), F.sha2(F.concat_ws(",", F.array_sort(F.collect_list(item))), 256).alias("_digest")
         )
-    finished.append(level)
-    roots = finished[0]
-    for part in finished[1:]:
-        roots = roots.unionByName(part)
-    roots = roots.select(*keys, F.sha2(F.concat(F.col("_w").cast("string"), F.lit("/"), "_d"), 256).alias("digest"))
-    return sizes.join(roots, keys).select(*keys, F.col("rows").cast("bigint").alias("rows"), "digest")
-
-
-# Digest of a group with no lines: the root formula over an empty bucket.
-EMPTY_DIGEST = hashlib.sha256(("0/" + hashlib.sha256(b"").hexdigest()).encode()).hexdigest()
+    return level.select(*keys, "rows", F.col("_digest").alias("digest"))
 
 
 def grid_digests(lines: DataFrame, grid: DataFrame, group_cols: Sequence[str] = ("batch_id", "entity")) -> DataFrame:

@@ -27,7 +27,7 @@ from histlake.functions.encoding import grid_digests
 from histlake.operators import gold as G
 from histlake.operators import landing as L
 from histlake.plans import common
-from histlake.plans.pipeline import Lake, StopRequested, batch_lines
+from histlake.plans.pipeline import Lake, StopRequested, batch_lines, metric_rows
 
 
 def _ordered_batches(spark: SparkSession, tables_dir: str) -> list[tuple[str, int]]:
@@ -83,8 +83,9 @@ def run_apply(lake: Lake, feeds: dict[str, DataFrame], batches: list[tuple[str,
     """
     try:
         lake.land_all(batches, batch_lines(feeds))
+        landed = True
     except L.LandingError:
-        pass
+        landed = False
     rows: list[dict] = []
     stopped = False
     for b, seq in batches:
@@ -92,9 +93,11 @@ def run_apply(lake: Lake, feeds: dict[str, DataFrame], batches: list[tuple[str,
             rows += [{"batch_id": b, "entity": e, "status": "not_run"} for e in ENTITIES]
             continue
         try:
-            lake.land(b, seq, batch_lines(feeds, b))
+            if not landed:
+                lake.land(b, seq, batch_lines(feeds, b))
         except L.LandingError:
-            rows += [{"batch_id": b, "entity": e, "status": "failed"} for e in ENTITIES]
+            own = {e: feeds[e].filter(F.col("batch_id") == b) for e in ENTITIES}
+            rows += [{**r, "status": "failed"} for r in metric_rows(b, own)]
             stopped = True
             continue
         out = lake.apply(b, seq, first_load=not lake.applied())

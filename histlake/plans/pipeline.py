@@ -25,11 +25,11 @@ from __future__ import annotations
 import json
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType, TimestampType
 
+from histlake import session
 from histlake.contracts import CONTRACTS, CUSTOMERS, ENTITIES
 from histlake.functions.encoding import canonical_line, grid_digests
 from histlake.operators import conform as C
@@ -78,10 +78,8 @@ class Lake:
     def done(self) -> dict[tuple[str, str], dict]:
         """Finished steps: (batch_id, step) -> info."""
         if self._log_cache is None:
-            try:
-                rows = self.spark.read.schema(LOG_SCHEMA).json(self._log_path()).collect()
-            except AnalysisException:
-                rows = []
+            log = session.stored(self.spark, self._log_path(), "json", LOG_SCHEMA)
+            rows = [] if log is None else log.collect()
             self._log_cache = {(r.batch_id, r.step): json.loads(r.info) for r in rows}
         return self._log_cache
 
@@ -150,42 +148,33 @@ class Lake:
 
     def land(self, batch_id: str, seq: int, lines: DataFrame) -> None:
         """Land one batch's canonical lines (batch_id, entity, line) and its manifest."""
-        if (batch_id, "landed") in self.done():
-            return
-        L.check_batch_ids([batch_id])
-        grid = self.spark.createDataFrame([(batch_id, e) for e in ENTITIES], "batch_id string, entity string")
-        manifest = grid_digests(lines, grid).withColumn(
-            "object_key", F.concat(F.lit("bronze/data/batch_id="), "batch_id", F.lit("/entity="), "entity")
-        )
-        L.land(self.spark, self.root, lines, [batch_id], manifest, after_data=lambda: self.reached(batch_id, "land:data"))
-        self.record(batch_id, "landed", seq=seq)
+        self.land_all([(batch_id, seq)], lines, after_data=lambda: self.reached(batch_id, "land:data"))
 
-    def land_all(self, batches: list[tuple[str, int]], lines: DataFrame) -> None:
+    def land_all(self, batches: list[tuple[str, int]], lines: DataFrame, after_data=None) -> None:
         """Land many batches at once: one data write for all, then all their manifests.
 
-        Each batch's manifest still follows its data; batches already landed
-        are compared, not rewritten.
+        Each batch's manifest still follows its data. Batches already landed are
+        compared, not rewritten; one with other rows than before is refused.
         """
-        todo = [(b, s) for b, s in batches if (b, "landed") not in self.done()]
-        if not todo:
-            return
-        ids = [b for b, _ in todo]
+        ids = [b for b, _ in batches]
         L.check_batch_ids(ids)
         grid = self.spark.createDataFrame([(b, e) for b in ids for e in ENTITIES], "batch_id string, entity string")
         manifest = grid_digests(lines.filter(F.col("batch_id").isin(ids)), grid).withColumn(
             "object_key", F.concat(F.lit("bronze/data/batch_id="), "batch_id", F.lit("/entity="), "entity")
         )
-        L.land(self.spark, self.root, lines, ids, manifest)
-        self.record_many([(b, "landed", {"seq": s}) for b, s in todo])
+        L.land(self.spark, self.root, lines, ids, manifest, after_data)
+        new = [(b, "landed", {"seq": s}) for b, s in batches if (b, "landed") not in self.done()]
+        if new:
+            self.record_many(new)
 
     def verify(self, batch_id: str) -> DataFrame:
-        lines = L.read_lines(self.spark, self.root, [batch_id])
+        lines = L.read_lines(self.spark, self.root, batch_id)
         grid = lines.select("batch_id", "entity").distinct()
         return L.verify(self.spark, self.root, grid_digests(lines, grid), [batch_id])
 
     def read_batch(self, batch_id: str) -> dict[str, DataFrame]:
         """The landed rows of one batch per entity, all-string contract fields."""
-        lines = L.read_lines(self.spark, self.root, [batch_id])
+        lines = L.read_lines(self.spark, self.root, batch_id)
         out = {}
         for e in ENTITIES:
             c = CONTRACTS[e]
@@ -204,23 +193,24 @@ class Lake:
         any state. A failing batch leaves all state folders as they were.
         """
         key = (batch_id, "applied")
+        if first_load and (self.applied() or any(self._other_state(e, batch_id) for e in ENTITIES)):
+            raise StateExists("state tables already hold rows; a first load would overwrite them")
         if key in self.done():
             return self.done()[key]["rows"]
+        feeds = feeds or self.read_batch(batch_id)
         bad = self.verify(batch_id).filter(F.col("status") != "ok").limit(1).collect()
         if bad:
-            return self._fail(batch_id, seq, [], reason=f"verify: {bad[0].reason}")
-        if first_load and (self.applied() or any(self._other_state(e, batch_id) for e in ENTITIES)):
-            raise StateExists("state tables already hold rows; a first load would overwrite them")
-        feeds = feeds or self.read_batch(batch_id)
+            return self._fail(batch_id, seq, metric_rows(batch_id, feeds), reason=f"verify: {bad[0].reason}")
 
         def prepare(e: str):
             c = CONTRACTS[e]
-            flagged = C.flag_rows(feeds[e], c)
+            flagged = C.flag_rows(feeds[e], c).persist()
             _write_partition(C.quarantine(flagged, c), self.path("quarantine", e))
             _write_partition(C.conform(flagged, c).select(*C.clean_columns(c), "_hash"), self.path("clean", e))
             clean = self.spark.read.parquet(self.path("clean", e)).filter(F.col("batch_id") == batch_id)
-            m = C.batch_metrics(flagged, c).collect()
-            return clean, (m[0] if m else None)
+            m = C.batch_metrics(flagged, c).first()
+            flagged.unpersist()
+            return clean, m
 
         prepared = each(ENTITIES, prepare)
         current = {e: self.state(e) for e in ENTITIES}
@@ -234,16 +224,7 @@ class Lake:
             return not M.stale_updates(clean, current[e], CONTRACTS[e]).limit(1).isEmpty()
 
         refused = each(ENTITIES, stale)
-        rows = [
-            {
-                "batch_id": batch_id,
-                "entity": e,
-                "input": m.input if m else 0,
-                "accepted_unique": m.accepted_unique if m else 0,
-                "rejected": m.rejected if m else 0,
-            }
-            for e, (_, m) in prepared.items()
-        ]
+        rows = [metric_row(batch_id, e, m) for e, (_, m) in prepared.items()]
         if any(refused.values()):
             return self._fail(batch_id, seq, rows, reason="conflict or stale update")
 
@@ -265,16 +246,11 @@ class Lake:
 
     def _other_state(self, entity: str, batch_id: str) -> bool:
         """Whether state of another batch exists; this batch's own leftovers may be redone."""
-        try:
-            # Only the folder names are read; the declared type keeps ids such as "007" as written.
-            states = self.spark.read.schema("batch string").parquet(self.path("silver", entity))
-        except AnalysisException:
-            return False
-        return not states.filter(F.col("batch") != batch_id).isEmpty()
+        # Only the folder names are read; the declared type keeps ids such as "007" as written.
+        states = session.stored(self.spark, self.path("silver", entity), schema="batch string")
+        return states is not None and not states.filter(F.col("batch") != batch_id).isEmpty()
 
     def _fail(self, batch_id: str, seq: int, rows: list[dict], reason: str) -> list[dict]:
-        if not rows:
-            rows = [{"batch_id": batch_id, "entity": e, "input": None, "accepted_unique": None, "rejected": None} for e in ENTITIES]
         for r in rows:
             r["status"] = "failed"
             r["state_rows"] = None
@@ -311,7 +287,7 @@ class Lake:
         key = (batch_id, "gold")
         if key not in self.done():
             models = G.build_models(self.state("orders"), self.state("products"), self.history())
-            built = {"dim_customer_scd2": models.dim, "fact_orders": models.fact, "revenue_by_city": models.revenue_by_city}
+            built = {"dim_customer_scd2": models.dim, "fact_orders": models.fact_orders, "revenue_by_city": models.revenue_by_city}
             def write(n: str) -> None:
                 built[n].write.mode("overwrite").parquet(self.path("gold", f"batch={batch_id}", n))
                 self.reached(batch_id, f"gold:{n}")
@@ -334,6 +310,18 @@ class Lake:
         return self.done()[key]
 
 
+def metric_row(batch_id: str, entity: str, metrics) -> dict:
+    """The counts of one batch and entity; `metrics` is None for an entity without rows."""
+    counts = ("input", "accepted_unique", "rejected")
+    return {"batch_id": batch_id, "entity": entity, **{n: metrics[n] if metrics else 0 for n in counts}}
+
+
+def metric_rows(batch_id: str, feeds: dict[str, DataFrame]) -> list[dict]:
+    """The counts of one batch for every entity, from that batch's rows."""
+    found = each(ENTITIES, lambda e: C.batch_metrics(C.flag_rows(feeds[e], CONTRACTS[e]), CONTRACTS[e]).first())
+    return [metric_row(batch_id, e, m) for e, m in found.items()]
+
+
 def _write_partition(df: DataFrame, path: str) -> None:
     """Write `df` into its batch_id partitions, replacing only those partitions."""
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
@@ -345,7 +333,8 @@ def _typed_schema(contract) -> StructType:
 
 
 def batch_lines(feeds: dict[str, DataFrame], batch_id: str | None = None) -> DataFrame:
-    """Canonical lines of one batch (or of all) from the feed tables."""
+    """Canonical lines of one batch (or of all) from the feed tables of all entities."""
+    L.check_entities(feeds)
     out = None
     for e in ENTITIES:
         rows = feeds[e] if batch_id is None else feeds[e].filter(F.col("batch_id") == batch_id)

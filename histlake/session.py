@@ -7,6 +7,7 @@ import tempfile
 import uuid
 import zipfile
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 FEED_TABLES = ("feed_batches", "customer_feed", "order_feed", "product_feed")
@@ -83,3 +84,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One Parquet table of the tables folder."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+
+
+def stored(spark: SparkSession, path: str, kind: str = "parquet", schema=None) -> DataFrame | None:
+    """The table a job keeps at `path`, or None while nothing has been written there.
+
+    Any other failure is raised: taking an unreadable table for an empty one would
+    let the next write replace it.
+    """
+    reader = spark.read.format(kind)
+    try:
+        return (reader.schema(schema) if schema else reader).load(path)
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise

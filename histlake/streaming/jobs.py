@@ -123,10 +123,8 @@ def stream_conform_orders(spark: SparkSession, tables_dir: str, stop_at: int | N
 
 
 def _read_partitioned(spark: SparkSession, path: str, columns) -> DataFrame:
-    try:
-        return spark.read.parquet(path).select(*columns)
-    except Exception:
-        return spark.createDataFrame([], _empty_schema(columns))
+    found = session.stored(spark, path)
+    return spark.createDataFrame([], _empty_schema(columns)) if found is None else found.select(*columns)
 
 
 def _empty_schema(columns) -> StructType:
@@ -146,11 +144,8 @@ class StreamState:
         self.entity = entity
 
     def applied(self) -> list[str]:
-        try:
-            rows = self.spark.read.json(f"{self.root}/_applied").select("batch_id", "seq").collect()
-        except Exception:
-            return []
-        return [r.batch_id for r in sorted(rows, key=lambda r: r.seq)]
+        log = session.stored(self.spark, f"{self.root}/_applied", "json", "batch_id string, seq int")
+        return [] if log is None else [r.batch_id for r in log.orderBy("seq").collect()]
 
     def current(self) -> DataFrame | None:
         applied = self.applied()
@@ -217,10 +212,8 @@ def stream_customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     history = f"{root}/history"
 
     def snapshotted() -> list[str]:
-        try:
-            return [r.batch_id for r in spark.read.json(f"{root}/_snapshots").collect()]
-        except Exception:
-            return []
+        log = session.stored(spark, f"{root}/_snapshots", "json", "batch_id string")
+        return [] if log is None else [r.batch_id for r in log.collect()]
 
     def versions(exclude: str | None = None) -> DataFrame | None:
         done = [b for b in snapshotted() if b != exclude]
@@ -299,10 +292,8 @@ def stream_revenue_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
             if "refused" in str(e):
                 break
             raise
-    try:
-        published = spark.read.json(f"{result}/_published").orderBy(F.col("seq").desc()).first()
-    except Exception:
-        published = None
+    log = session.stored(spark, f"{result}/_published", "json", "batch_id string, seq int")
+    published = None if log is None else log.orderBy(F.col("seq").desc()).first()
     if published is None:
         return spark.createDataFrame([], "customer_city_at_order string, order_count bigint, revenue decimal(30,2)")
     return spark.read.parquet(f"{result}/batch={published.batch_id}")
@@ -325,12 +316,8 @@ def stream_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     kept_path, dropped_path, marks = f"{root}/kept", f"{root}/dropped", f"{root}/_watermarks"
 
     def watermark_before(seq: int):
-        try:
-            rows = spark.read.schema("seq int, max_event timestamp").json(marks).filter(F.col("seq") < seq).collect()
-        except Exception:
-            return None
-        events = [r.max_event for r in rows if r.max_event is not None]
-        return max(events) if events else None
+        log = session.stored(spark, marks, "json", "seq int, max_event timestamp")
+        return None if log is None else log.filter(F.col("seq") < seq).agg(F.max("max_event")).first()[0]
 
     def handle(df: DataFrame, epoch: int) -> None:
         for b, seq in _per_batch(df, seqs):
@@ -361,14 +348,10 @@ def stream_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _daily(spark: SparkSession, kept_path: str, dropped_path: str) -> DataFrame:
     schema = "order_id string, ordered_at timestamp, order_amount decimal(20,2), seq int, batch_id string"
-    try:
-        kept = spark.read.parquet(kept_path)
-    except Exception:
-        kept = spark.createDataFrame([], schema)
-    try:
-        dropped = spark.read.parquet(dropped_path)
-    except Exception:
-        dropped = spark.createDataFrame([], schema)
+    kept, dropped = [
+        spark.createDataFrame([], schema) if found is None else found
+        for found in (session.stored(spark, path) for path in (kept_path, dropped_path))
+    ]
     w = Window.partitionBy("order_id").orderBy(F.col("seq").desc())
     latest = kept.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
     per_day = latest.groupBy(F.to_date("ordered_at").alias("day")).agg(

@@ -24,6 +24,8 @@ def test_first_load_refuses_existing_state(spark, tables, scratch):
     with pytest.raises(StateExists):
         lake.land("b2", 2, batch_lines(feeds, "b2"))
         lake.apply("b2", 2, first_load=True)
+    with pytest.raises(StateExists):
+        lake.apply("b1", 1, first_load=True)
 
 
 def test_tampered_landing_fails_before_any_state_write(spark, tables, scratch):
@@ -37,6 +39,7 @@ def test_tampered_landing_fails_before_any_state_write(spark, tables, scratch):
     spark.createDataFrame([('{"x":1}',)], "value string").write.mode("overwrite").text(path)
     rows = lake.apply("b2", 2)
     assert {r["status"] for r in rows} == {"failed"}
+    assert all(r["input"] is not None for r in rows)
     assert lake.done()[("b2", "applied")]["reason"].startswith("verify")
     assert sorted(tuple(r) for r in lake.state("customers").collect()) == before
 

@@ -3,10 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from histlake.functions.encoding import EMPTY_DIGEST, canonical_line, grid_digests, multiset_digest, prefix_width
+from histlake.functions.encoding import EMPTY_DIGEST, canonical_line, grid_digests, multiset_digest
 from histlake.operators import landing as L
 from histlake.plans.lake import verify_lake
-from histlake.plans.pipeline import Lake
+from histlake.plans.pipeline import Lake, batch_lines
 
 
 def test_canonical_line_escapes(spark):
@@ -41,13 +41,6 @@ def test_digest_counts_repeats(spark):
     assert digest(spark, ["a"]) != digest(spark, ["b"])
 
 
-def test_prefix_width_grows_in_steps():
-    assert prefix_width(10) == 0
-    assert prefix_width(65536) == 0
-    assert prefix_width(65537) == 2
-    assert prefix_width(10**12) == 6
-
-
 def test_empty_groups_get_the_empty_digest(spark):
     grid = spark.createDataFrame([("b", "e"), ("b", "f")], "batch_id string, entity string")
     got = {r.entity: (r.rows, r.digest) for r in grid_digests(lines(spark, ["x"]), grid).collect()}
@@ -65,11 +58,18 @@ def test_replay_is_a_noop_and_changes_fail(spark, scratch):
     first = sorted(tuple(r) for r in L.read_manifests(spark, scratch).collect())
     Lake(spark, scratch).land("b1", 1, batch(spark, ['{"c":1}', '{"c":1}']))
     assert sorted(tuple(r) for r in L.read_manifests(spark, scratch).collect()) == first
-    fresh = Lake(spark, scratch)
-    fresh._log_cache = {}
-    with pytest.raises(L.LandingError):
-        fresh.land("b1", 1, batch(spark, ['{"c":1}']))
+    for changed in (['{"c":1}'], ['{"c":1}', '{"c":2}'], ['{"c":1}'] * 3):
+        with pytest.raises(L.LandingError):
+            Lake(spark, scratch).land("b1", 1, batch(spark, changed))
+        with pytest.raises(L.LandingError):
+            Lake(spark, scratch).land_all([("b1", 1)], batch(spark, changed))
     assert sorted(tuple(r) for r in L.read_manifests(spark, scratch).collect()) == first
+    assert {r.status for r in verify_lake(spark, scratch).collect()} == {"ok"}
+
+
+def test_a_batch_needs_all_entities(spark):
+    with pytest.raises(L.LandingError):
+        batch_lines({"customers": batch(spark, []), "orders": batch(spark, [])})
 
 
 def test_unsafe_batch_ids_are_refused(spark, scratch):
@@ -99,7 +99,7 @@ def test_verify_reports_missing_and_extra_entities(spark, scratch):
     lake.land("b1", 1, batch(spark, ['{"c":1}']))
     spark.createDataFrame([('{"x":1}',)], "value string").write.text(f"{scratch}/bronze/data/batch_id=b1/entity=returns")
     got = {(r.batch_id, r.entity): r.reason for r in verify_lake(spark, scratch).collect()}
-    assert got[("b1", "returns")] == "entity_missing" or got[("b1", "returns")] == "entity_unexpected"
+    assert got[("b1", "returns")] == "entity_unexpected"
     assert got[("b1", "products")] is None
 
 
@@ -108,8 +108,6 @@ def test_land_all_then_replay_is_a_noop(spark, scratch):
     Lake(spark, scratch).land_all([("b1", 1), ("b2", 2)], lines)
     first = sorted(tuple(r) for r in L.read_manifests(spark, scratch).collect())
     assert {(r.batch_id, r.entity): r.rows for r in L.read_manifests(spark, scratch).collect()}[("b2", "customers")] == 2
-    fresh = Lake(spark, scratch)
-    fresh._log_cache = {}
-    fresh.land_all([("b1", 1), ("b2", 2)], lines)
+    Lake(spark, scratch).land_all([("b1", 1), ("b2", 2)], lines)
     assert sorted(tuple(r) for r in L.read_manifests(spark, scratch).collect()) == first
     assert {r.status for r in verify_lake(spark, scratch).collect()} == {"ok"}

@@ -7,9 +7,10 @@ agree in MATCHES coordinates share a value among the rarest COORDINATES - MATCHE
 of either, so only those are posted (the prefix), and values of a single text are
 never joined. Pairs with enough collisions are confirmed on their full sets.
 
-Large groups cost no pairs within them: each list of postings is first compared with
-one leader only; members that end up in one component are skipped, and what remains
-is compared across components.
+Large groups cost no pairs within them: each list of postings has one leader, the text
+whose values are the most widespread and which is thus closest to all copies made of
+it. Every text is first compared with the leader it meets most often, then with the
+leaders of other components, and what remains apart is compared across components.
 
 A pair at the least similarity of 0.8 is missed with a chance of about 3 in 100,000.
 Defined cases: null and empty texts have no shingles and are linked with nothing; a
@@ -104,14 +105,36 @@ def full_sets(words: int):
 
 
 def postings(nodes: DataFrame) -> DataFrame:
-    """node, k and value for the rarest coordinate values of each node that others share."""
+    """node, k and value for the rarest coordinate values of each node that others share.
+
+    weight tells how widespread all values of the node are.
+    """
     posts = nodes.select("node", F.posexplode("marks").alias("k", "value"))
     shared = posts.groupBy("k", "value").agg(F.count("*").alias("n")).where("n > 1")
     own = Window.partitionBy("node")
     ranked = posts.join(shared, ["k", "value"]).select(
-        "node", "k", "value", F.row_number().over(own.orderBy("n", "k")).alias("place"), F.count("*").over(own).alias("shared")
+        "node",
+        "k",
+        "value",
+        F.row_number().over(own.orderBy("n", "k")).alias("place"),
+        F.count("*").over(own).alias("shared"),
+        F.sum("n").over(own).alias("weight"),
     )
-    return ranked.where(F.col("place") + COORDINATES - F.col("shared") <= COORDINATES - MATCHES + 1).select("node", "k", "value")
+    return ranked.where(F.col("place") + COORDINATES - F.col("shared") <= COORDINATES - MATCHES + 1).select("node", "k", "value", "weight")
+
+
+def led(posts: DataFrame) -> DataFrame:
+    """Pairs of a leader a and a node b of its lists, with the number of lists (hits) and the leader's weight."""
+    leaders = posts.groupBy("k", "value").agg(F.max_by("node", F.struct("weight", "node")).alias("a"), F.max("weight").alias("weight"))
+    pairs = posts.select("k", "value", F.col("node").alias("b")).join(leaders, ["k", "value"]).where("a != b")
+    return pairs.groupBy("a", "b").agg(F.count("*").alias("hits"), F.max("weight").alias("weight"))
+
+
+def apart(pairs: DataFrame, found: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose nodes are in different components so far."""
+    for side in ("a", "b"):
+        pairs = pairs.join(found.select(F.col("node").alias(side), F.col("root").alias(f"root_{side}")), side, "left")
+    return pairs.where("coalesce(root_a, a) != coalesce(root_b, b)").select("a", "b")
 
 
 def confirmed(pairs: DataFrame, nodes: DataFrame, sets: DataFrame) -> DataFrame:
@@ -119,7 +142,8 @@ def confirmed(pairs: DataFrame, nodes: DataFrame, sets: DataFrame) -> DataFrame:
     for side in ("a", "b"):
         pairs = pairs.join(nodes.select(F.col("node").alias(side), F.col("marks").alias(f"marks_{side}")), side)
     equal = F.size(F.filter(F.zip_with("marks_a", "marks_b", lambda x, y: x == y), lambda e: e))
-    near = pairs.where(equal >= MATCHES).select("a", "b")
+    near = written(pairs.where(equal >= MATCHES).select("a", "b"), "near-candidates")
+    sets = sets.join(near.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node", "left_semi")
     for side in ("a", "b"):
         near = near.join(sets.select(F.col("node").alias(side), F.col("shingles").alias(f"set_{side}")), side)
     both = F.size(F.array_intersect("set_a", "set_b"))
@@ -155,13 +179,14 @@ def near_duplicates(docs: DataFrame, words: int = WORDS) -> DataFrame:
     nodes = written(nodes, "near-nodes")
     posts = written(postings(nodes), "near-posts")
     wanted = nodes.join(posts.select("node").distinct(), "node", "left_semi").select("row_key", "node")
-    chosen = texts.select("row_key", "text").join(wanted, "row_key").select("node", "text")
-    sets = written(chosen.mapInArrow(full_sets(words), "node bigint, shingles array<bigint>").dropDuplicates(["node"]), "near-sets")
-    leaders = posts.groupBy("k", "value").agg(F.min("node").alias("a"))
-    stars = posts.join(leaders, ["k", "value"]).where("a != node").select("a", F.col("node").alias("b")).distinct()
-    links = confirmed(stars, nodes, sets)
-    rest = across(posts, components(links))
-    found = components(links.unionByName(confirmed(rest, nodes, sets)))
+    chosen = texts.select("row_key", "text").join(wanted, "row_key").dropDuplicates(["row_key"]).select("node", "text")
+    sets = written(chosen.mapInArrow(full_sets(words), "node bigint, shingles array<bigint>"), "near-sets")
+    stars = written(led(posts), "near-stars")
+    closest = stars.groupBy("b").agg(F.max_by("a", F.struct("hits", "weight", "a")).alias("a")).select("a", "b")
+    links = confirmed(closest, nodes, sets)
+    links = links.unionByName(confirmed(apart(stars, components(links)), nodes, sets))
+    links = links.unionByName(confirmed(across(posts, components(links)), nodes, sets))
+    found = components(links)
     named = facts.select("doc_id", "row_key", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("node")).alias("node"))
     named = named.join(found, "node", "left").withColumn("root", F.coalesce("root", "node"))
     named = written(named.select("doc_id", "row_key", "n_shingles", "root"), "near-named")

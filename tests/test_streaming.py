@@ -29,4 +29,4 @@ def test_stream_upsert_equals_state(spark, tables):
 
 def test_daily_revenue_counts_each_order_once(spark, tables):
     out = {str(r.day): (r.orders, str(r.revenue), r.dropped_rows) for r in jobs.stream_daily_revenue(spark, tables).collect()}
-    assert out == {"2026-01-01": (1, "100.00", 0), "2026-01-02": (1, "80.00", 0)}
+    assert out == {"2025-03-05": (1, "37.50", 0), "2025-03-20": (1, "20.00", 0), "2025-04-10": (1, "14.50", 0)}

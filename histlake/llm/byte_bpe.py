@@ -1,11 +1,11 @@
-"""Byte-level BPE encoding and decoding with Spark's higher-order functions.
+"""Byte-level BPE encoding and decoding.
 
 A text is split into words, and each word's bytes are merged pair by pair, always
-the pair with the lowest rank first, in a fold over an array of token ids. Frequent
-words and words that are tokens themselves are encoded once, into a dictionary that
-is a constant of the plan, like the table of ranked pairs; every other word
-is folded where it stands. Which words the dictionary holds changes only the speed:
-those of SAMPLED documents are taken.
+the pair with the lowest rank first: Spark's higher-order functions fold an array of
+token ids, with the ranked pairs as a constant of the plan. Frequent words are folded
+once, into a dictionary that every task looks words up in; every other word is folded
+where it stands. Which words the dictionary holds changes only the speed: those of
+SAMPLED documents are taken, beside all tokens that are words.
 
 Decoding joins the bytes of each id. Defined cases: a null text is empty and has no
 tokens; special tokens have no meaning, their strings are ordinary text.
@@ -17,15 +17,21 @@ import base64
 import json
 import os
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 
 from histlake.llm.rows import documents, whole_text, written
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 SAMPLED = 16_000
 WORDS = 250_000
-BUCKETS = 1 << 17
+#: Groups and least number of slots in the table of pairs.
+GROUPS = 65_537
+SLOTS = 600_000
 
 #: Contractions, then letters, digits and other characters, each with at most one
 #: space before, then white space, of which the last before a word is left to it.
@@ -34,8 +40,7 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{IsWhite_Space}\p{L}\p
 #: Ids are packed into numbers in fields of this size.
 FIELD = 1 << 20
 
-TABLES = """struct<pairs: array<array<bigint>>, bytes: array<int>, words: array<array<struct<w: string, i: array<int>>>>,
-    pieces: array<string>, codes: array<string>>"""
+TABLES = "struct<divisors: array<int>, slots: array<bigint>, bytes: array<int>>"
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -44,79 +49,90 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def pair_bucket(left, right):
-    """Where the table of pairs lists a pair of ids; for numbers and columns alike."""
-    return (left * 31 + right) % BUCKETS
+def packed(left, right):
+    """A pair of ids as one number, never a small one; for numbers and columns alike."""
+    return (left + FIELD) * FIELD + right
 
 
-def words_of(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(SPLIT), F.lit(0))
+def pair_slots(pairs: dict[int, int]) -> tuple[list[int], list[int]]:
+    """A table in which every pair has a slot of its own: a divisor for each group of pairs, and the slots.
 
+    A pair's slot is its remainder by the divisor of its group, the first one that
+    sends all pairs of the group to free slots. It holds the pair and its merged id.
+    """
+    groups = [[] for _ in range(GROUPS)]
+    for pair in pairs:
+        groups[pair % GROUPS].append(pair)
+    divisors, slots = [SLOTS] * GROUPS, {}
+    for group in sorted(range(GROUPS), key=lambda g: -len(groups[g])):
+        places = [pair % SLOTS for pair in groups[group]]
+        while len(set(places)) < len(places) or any(place in slots for place in places):
+            divisors[group] += 1
+            places = [pair % divisors[group] for pair in groups[group]]
+        slots.update((place, pair * FIELD + pairs[pair]) for place, pair in zip(places, groups[group]))
+    return divisors, [slots.get(place, -1) for place in range(max(divisors))]
 
-def word_bucket(word: Column) -> Column:
-    return F.pmod(F.xxhash64(word), F.lit(BUCKETS)).cast("int")
+
+def words_of(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(SPLIT), F.lit(0))
 
 
 def tables_of(spark: SparkSession, ranks: dict[bytes, int]) -> DataFrame:
-    """One row with all that encoding and decoding look up, the dictionary still empty.
+    """One row with all that a fold looks up.
 
-    pairs: for each bucket the ids that merge, left, right and merged id packed into
-    one number; bytes: the id of each single byte; words: for each bucket the words
-    of the dictionary with their ids; pieces and codes: the bytes of each id, and
-    the id as a little-endian 32-bit number, both in hexadecimal.
+    divisors and slots: the pairs of ids that merge, each packed into one number, with
+    the merged id; bytes: the id of each single byte.
     """
-    pairs = [[] for _ in range(BUCKETS)]
+    pairs = {}
     for token, rank in ranks.items():
         for i in range(1, len(token)):
             left, right = ranks.get(token[:i]), ranks.get(token[i:])
             if left is not None and right is not None:
-                pairs[pair_bucket(left, right)].append((left * FIELD + right) * FIELD + rank)
-    by_id = {rank: token for token, rank in ranks.items()}
-    size = max(by_id) + 1
-    tables = {
-        "pairs": pairs,
-        "bytes": [ranks[bytes([b])] for b in range(256)],
-        "words": [[] for _ in range(BUCKETS)],
-        "pieces": [by_id.get(i, b"").hex() for i in range(size)],
-        "codes": [i.to_bytes(4, "little").hex() for i in range(size)],
-    }
-    row = spark.createDataFrame([(json.dumps(tables, ensure_ascii=False),)], "tables string")
+                pairs[packed(left, right)] = rank
+    divisors, slots = pair_slots(pairs)
+    tables = {"divisors": divisors, "slots": slots, "bytes": [ranks[bytes([b])] for b in range(256)]}
+    row = spark.createDataFrame([(json.dumps(tables),)], "tables string")
     return written(row.select(F.from_json("tables", TABLES).alias("tables")), "bpe-tables")
 
 
 class Codec:
     """Encodes and decodes columns by one table of ranks.
 
-    The tables are the value of a scalar subquery: Spark reads them once, before the
-    job, and every task gets them as one compact constant.
+    `tables` is the value of a scalar subquery: Spark reads it once, before the job,
+    and every task gets it as one compact constant. `words` and `ids` are the
+    dictionary, `pieces` the bytes of each id.
     """
 
-    def __init__(self, tables: DataFrame):
-        self.tables = tables
-
-    def apply(self, rows: DataFrame, kept: list[str], expression) -> DataFrame:
-        """The `kept` columns and `result`, the value of `expression(tables)`.
-
-        The tables must be named in one place only: the optimizer then puts the
-        subquery itself there, and its value is not copied into every row.
-        """
-        named = rows.select("*", self.tables.scalar().alias("codec_tables"))
-        return named.select(*kept, bound(F.col("codec_tables"), expression).alias("result"))
+    def __init__(self, tables: DataFrame, words: pa.Array, ids: pa.Array, pieces: pa.Array):
+        self.tables, self.words, self.ids, self.pieces = tables, words, ids, pieces
 
     def encode(self, docs: DataFrame, kept: list[str], text: Column | None = None) -> DataFrame:
         """The `kept` columns and ids, the token ids of the text."""
-        words = words_of(whole_text() if text is None else text)
-        return self.apply(docs, kept, lambda t: encode_words(t, words)).withColumnRenamed("result", "ids")
+        split = docs.select(*kept, words_of(whole_text() if text is None else text).alias("ids"))
+        kind = StructType(split.schema.fields[:-1]).add("runs", ArrayType(ArrayType(IntegerType()))).add("rare", ArrayType(StringType()))
+        found = split.mapInArrow(look_up(self.words, self.ids), kind)
+
+        def whole(t: Column) -> Column:
+            rare = F.transform("rare", lambda word: fold(t, word))
+            return F.flatten(F.zip_with("runs", rare, lambda run, ids: F.when(ids.isNull(), run).otherwise(F.concat(run, ids))))
+
+        return with_tables(found, kept, self.tables, whole).withColumnRenamed("result", "ids")
 
     def decode(self, rows: DataFrame, kept: list[str]) -> DataFrame:
-        """The `kept` columns and bytes, decoded from the column ids."""
-        joined = self.apply(rows, kept, lambda t: looked_up(t["pieces"], F.col("ids")))
-        return joined.select(*kept, F.unhex("result").alias("bytes"))
+        """The `kept` columns, packed, the column ids as little-endian 32-bit numbers, and bytes, decoded from it."""
+        rows = rows.select(*kept, "ids")
+        kind = StructType(rows.schema.fields[:-1]).add("packed", "binary").add("bytes", "binary")
+        return rows.mapInArrow(join_pieces(self.pieces), kind)
+
 
+def with_tables(rows: DataFrame, kept: list[str], tables: DataFrame, expression) -> DataFrame:
+    """The `kept` columns and `result`, the value of `expression(tables)`.
 
-def looked_up(table: Column, ids: Column) -> Column:
-    """The entries of a table of hexadecimal strings for all ids, joined."""
-    return F.concat_ws("", F.transform(ids, lambda i: F.get(table, i)))
+    The tables must be named in one place only: the optimizer then puts the
+    subquery itself there, and its value is not copied into every row.
+    """
+    named = rows.select("*", tables.scalar().alias("codec_tables"))
+    return named.select(*kept, bound(F.col("codec_tables"), expression).alias("result"))
 
 
 def bound(value: Column, expression) -> Column:
@@ -124,21 +140,65 @@ def bound(value: Column, expression) -> Column:
     return F.get(F.transform(F.array(value), expression), F.lit(0))
 
 
-def encode_words(t: Column, words: Column) -> Column:
-    return F.flatten(F.transform(words, lambda w: encode_word(t, w)))
+def starts_of(lists: pa.ListArray) -> np.ndarray:
+    """Where each list starts in the flattened array, and the end."""
+    offsets = lists.offsets.to_numpy()
+    return offsets - offsets[0]
 
 
-def encode_word(t: Column, word: Column) -> Column:
-    """The ids of a word, from the dictionary or else by merging its bytes."""
-    listed = F.filter(F.get(t["words"], word_bucket(word)), lambda x: x["w"] == word)
-    return F.coalesce(F.get(listed, F.lit(0))["i"], fold(t, word))
+def look_up(words: pa.Array, ids: pa.Array):
+    """Replaces the last column, lists of words, by the ids of known words and the unknown ones.
 
-
-def merged(t: Column, left: Column, right: Column) -> Column:
-    """The id of two adjacent ids taken together, null if that is no token."""
-    pair = left.cast("long") * FIELD + right
-    found = F.filter(F.get(t["pairs"], pair_bucket(left, right).cast("int")), lambda x: F.shiftright(x, 20) == pair)
-    return F.get(found, F.lit(0)) % FIELD
+    Unknown words cut the ids of a row into runs, one more than there are such words.
+    """
+    size = np.diff(starts_of(ids))
+
+    def run(batches):
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            lists = batch.column(batch.num_columns - 1)
+            flat, start = lists.flatten(), starts_of(lists)
+            place = pc.index_in(flat, value_set=words)
+            unknown = place.is_null()
+            at = np.flatnonzero(unknown.to_numpy(zero_copy_only=False))
+            length = size[place.fill_null(0).to_numpy()]
+            length[at] = 0
+            tokens = np.concatenate([[0], np.cumsum(length)])
+            cuts = tokens[np.concatenate([np.sort(np.concatenate([start[:-1], at])), start[-1:]])]
+            before = np.searchsorted(at, start)
+            runs = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), ids.take(place.drop_null()).flatten())
+            runs = pa.ListArray.from_arrays(pa.array(before + np.arange(len(start)), pa.int32()), runs)
+            rare = pa.ListArray.from_arrays(pa.array(before, pa.int32()), flat.filter(unknown))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], runs, rare], [*batch.schema.names[:-1], "runs", "rare"])
+
+    return run
+
+
+def join_pieces(pieces: pa.Array):
+    """Replaces the last column, lists of ids, by the ids as binary numbers and the joined bytes of their pieces."""
+
+    def binary(starts: np.ndarray, data) -> pa.Array:
+        return pa.Array.from_buffers(pa.binary(), len(starts) - 1, [None, pa.py_buffer(starts.astype(np.int32)), pa.py_buffer(data)])
+
+    def run(batches):
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            lists = batch.column(batch.num_columns - 1)
+            flat, start = lists.flatten(), starts_of(lists)
+            found = pieces.take(flat)
+            ends = np.concatenate([[0], np.cumsum(pc.binary_length(found).to_numpy(zero_copy_only=False))])
+            columns = [binary(start * 4, flat.to_numpy(zero_copy_only=False).astype("<u4")), binary(ends[start], found.buffers()[2] or b"")]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *columns], [*batch.schema.names[:-1], "packed", "bytes"])
+
+    return run
+
+
+def merged(t: Column, pair: Column) -> Column:
+    """The id of a pair of ids taken together, or a number of FIELD or more if that is no token."""
+    slot = pair % F.get(t["divisors"], (pair % GROUPS).cast("int"))
+    return F.shiftrightunsigned(F.shiftleft(F.get(t["slots"], slot.cast("int")).bitwiseXOR(pair * FIELD), 1), 1)
 
 
 def fold(t: Column, word: Column) -> Column:
@@ -147,15 +207,15 @@ def fold(t: Column, word: Column) -> Column:
     start = F.transform(F.split(latin, ""), lambda c: F.get(t["bytes"], F.ascii(c)))
 
     def merge(ids: Column, _: Column) -> Column:
-        # For each id the one it forms with the next, if any, and behind it the place.
-        ranked = F.transform(ids, lambda x, i: merged(t, x, F.get(ids, i + 1)) * FIELD + i)
+        pairs = F.transform(ids, lambda x, i: packed(x.cast("long"), F.get(ids, i + 1)))
 
-        def replaced(best: Column) -> Column:
-            new, at = F.shiftright(best, 20).cast("int"), (best % FIELD).cast("int")
-            joined = F.filter(F.transform(ids, lambda x, i: F.when(i == at, new).otherwise(x)), lambda x, i: i != at + 1)
-            return F.when(best.isNull(), ids).otherwise(joined)
+        def replaced(ranked: Column) -> Column:
+            best = F.array_min(ranked)
+            at = F.array_position(ranked, best).cast("int")
+            joined = F.concat(F.slice(ids, 1, at - 1), F.array(best.cast("int")), F.slice(ids, at + 2, F.size(ids)))
+            return F.when(best < FIELD, joined).otherwise(ids)
 
-        return bound(F.array_min(ranked), replaced)
+        return bound(F.transform(pairs, lambda pair: merged(t, pair)), replaced)
 
     return F.aggregate(F.sequence(F.lit(1), F.octet_length(word)), start, merge)
 
@@ -163,15 +223,19 @@ def fold(t: Column, word: Column) -> Column:
 def codec_for(docs: DataFrame, folder: str, ranks_file: str = RANKS_FILE) -> Codec:
     """A codec whose dictionary holds all tokens that are words and frequent words of `docs`."""
     spark, ranks = docs.sparkSession, read_ranks(os.path.join(folder, ranks_file))
-    codec = Codec(tables_of(spark, ranks))
+    tables = tables_of(spark, ranks)
     drawn = docs.select("doc_id").where("doc_id IS NOT NULL").orderBy(F.xxhash64("doc_id")).limit(SAMPLED)
     sample = docs.join(F.broadcast(drawn), "doc_id", "left_semi")
     words = sample.select(F.explode(words_of(whole_text())).alias("word")).groupBy("word").count()
     frequent = words.where("count > 1").orderBy(F.desc("count"), "word").limit(WORDS).select("word")
-    folded = codec.apply(written(frequent, "bpe-words"), ["word"], lambda t: fold(t, F.col("word")))
-    whole = [(token.decode(), [rank]) for token, rank in ranks.items() if is_text(token)]
-    known = spark.createDataFrame(whole, "word string, result array<int>")
-    return Codec(with_dictionary(codec.tables, known.unionByName(folded.join(known, "word", "left_anti"))))
+    folded = with_tables(written(frequent, "bpe-words"), ["word"], tables, lambda t: fold(t, F.col("word"))).toArrow()
+    whole = {token.decode(): [rank] for token, rank in ranks.items() if is_text(token)}
+    known = pa.table({"word": pa.array(whole, pa.string()), "result": pa.array(whole.values(), pa.list_(pa.int32()))})
+    more = folded.cast(known.schema).filter(pc.invert(pc.is_in(folded["word"], value_set=known["word"])))
+    both = pa.concat_tables([known, more]).combine_chunks()
+    by_id = {rank: token for token, rank in ranks.items()}
+    pieces = pa.array([by_id.get(i, b"") for i in range(max(by_id) + 1)], pa.binary())
+    return Codec(tables, both["word"].chunk(0), both["result"].chunk(0), pieces)
 
 
 def is_text(token: bytes) -> bool:
@@ -179,33 +243,15 @@ def is_text(token: bytes) -> bool:
     return token.decode(errors="ignore").encode() == token
 
 
-def with_dictionary(tables: DataFrame, encoded: DataFrame) -> DataFrame:
-    """The tables with the words and ids of `encoded`, listed by bucket."""
-    entry = F.struct(F.col("word").alias("w"), F.col("result").alias("i"))
-    listed = encoded.groupBy(word_bucket(F.col("word")).alias("bucket")).agg(F.collect_list(entry).alias("entries"))
-    every = tables.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket")).join(listed, "bucket", "left")
-    one = every.agg(F.array_sort(F.collect_list(F.struct("bucket", "entries"))).alias("words"))
-    words = F.transform("words", lambda x: x["entries"]).alias("words")
-    both = tables.crossJoin(one).select(F.struct("tables.pairs", "tables.bytes", words, "tables.pieces", "tables.codes").alias("tables"))
-    return written(both, "bpe-tables")
-
-
 def tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number and digest of every document's tokens, and the digest of the bytes decoded from them."""
     docs = documents(spark, tables_dir).select("doc_id", "text")
     codec = codec_for(docs, os.environ["TOKENIZER_DIR"])
-
-    def coded(t: Column) -> Column:
-        parts = lambda ids: F.struct(
-            F.size(ids).cast("long").alias("n_tokens"), looked_up(t["codes"], ids).alias("codes"), looked_up(t["pieces"], ids).alias("pieces")
-        )
-        return bound(encode_words(t, words_of(whole_text())), parts)
-
-    return codec.apply(docs, ["doc_id"], coded).select(
+    return codec.decode(codec.encode(docs, ["doc_id"]), ["doc_id"]).select(
         "doc_id",
-        "result.n_tokens",
-        F.sha2(F.unhex("result.codes"), 256).alias("ids_sha256"),
-        F.sha2(F.unhex("result.pieces"), 256).alias("decoded_sha256"),
+        (F.octet_length("packed") / 4).cast("long").alias("n_tokens"),
+        F.sha2("packed", 256).alias("ids_sha256"),
+        F.sha2("bytes", 256).alias("decoded_sha256"),
     )
 
 

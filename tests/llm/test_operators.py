@@ -106,6 +106,17 @@ def test_tokens_equal_those_of_the_public_library(spark, folder):
         assert r.decoded_sha256 == sha((texts[r.doc_id] or "").encode())
 
 
+def test_every_pair_of_tokens_has_a_slot_of_its_own():
+    pairs = {byte_bpe.packed(a, b): a + b for a in range(0, 300, 3) for b in range(0, 300, 7)}
+    divisors, slots = byte_bpe.pair_slots(pairs)
+    for pair, token in pairs.items():
+        assert slots[pair % divisors[pair % byte_bpe.GROUPS]] == pair * byte_bpe.FIELD + token
+
+
+def test_tokens_of_an_empty_table(spark, folder):
+    assert byte_bpe.tokens(spark, folder([])).count() == 0
+
+
 def test_personal_data_rules(spark, folder):
     rows = {r.doc_id: r for r in personal_data.personal_data(spark, folder(ODD)).collect()}
     assert (rows[10].n_email, rows[10].n_ip, rows[10].n_phone, rows[11].n_card) == (1, 1, 1, 1)

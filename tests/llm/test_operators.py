@@ -93,6 +93,19 @@ def test_licence_phrases_and_quoted_texts(spark, folder):
     assert (rows[1].n_words, rows[1].first_word, rows[1].labels) == (0, None, "")
 
 
+def test_short_notices_and_further_licences(spark, folder):
+    notices = {
+        30: ("Licensed under CC BY-NC 4.0.", "cc-by-nc"), 31: ("x. All rights reserved.", "all-rights-reserved"), 32: ("CC-BY-NC-SA", "cc-by-nc-sa"),
+        33: ("the Creative Commons Attribution-ShareAlike licence", "cc-by-sa"), 34: ("Please cc by Friday; all rights", ""), 35: ("Mozilla Public Licence", "mpl"),
+    }
+    quoted = {40 + i: (text, label) for i, (label, text) in enumerate(licenses.TEMPLATES.items())}
+    rows = {r.doc_id: r for r in licenses.license_scan(spark, folder([(i, t) for i, (t, _) in (notices | quoted).items()])).collect()}
+    assert {i: rows[i].labels for i in notices} == {i: label for i, (_, label) in notices.items()}
+    for i, (text, label) in quoted.items():
+        assert label in rows[i].labels.split(","), text
+    assert (rows[30].n_base, rows[30].score, rows[30].spans) == (0, 1.0, "cc-by-nc:2:6")
+
+
 def test_tokens_equal_those_of_the_public_library(spark, folder):
     import tiktoken
 

@@ -4,7 +4,9 @@ A linear model learns from texts confirmed as toxic and from unlabelled texts,
 some of which are toxic too. With the share of toxic texts (the class prior) known,
 the risk on clean texts is the risk on unlabelled ones less what toxic ones add to
 it; when that estimate turns negative the model has begun to overfit, and the step
-is reversed. Features are the beginnings of words, so stems count in any inflection.
+is reversed. Features are the beginnings of words, so stems count in any inflection,
+and short pieces from every later character on, so that parts of compounds and words of
+scripts without spaces count wherever they stand.
 
 Fitting uses at most POSITIVES confirmed and UNLABELLED other texts, drawn by the
 hash of their id; every text is scored whole.
@@ -30,16 +32,32 @@ POSITIVES = 3000
 UNLABELLED = 9000
 REJECTED_FROM = 0.7
 
-#: Lengths in bytes of the word beginnings taken as features, and the number of bins.
+#: Lengths in bytes of the word beginnings taken as features, and of the pieces within words.
 BEGINNINGS = (4, 6, 8)
-BINS = 1 << 20
+PIECE = 6
+BINS = 1 << 21
 
 
 def features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Row and bin of every word beginning in a slice of texts."""
+    """Row and bin of every word beginning and every later piece of a word in a slice of texts.
+
+    The last pieces of a word are shorter and tell its end.
+    """
     starts, ends, row = T.words(data, offsets, T.LETTERS)
-    bins = [(T.mixed(T.packed(data, starts, ends, n) * np.uint64(n | 1)) % np.uint64(BINS)).astype(np.int64) for n in BEGINNINGS]
-    return np.tile(row, len(BEGINNINGS)), np.concatenate(bins)
+    binned = lambda packed, salt: (T.mixed(packed * np.uint64(salt)) % np.uint64(BINS)).astype(np.int64)
+    bins = [binned(T.packed(data, starts, ends, n), n | 1) for n in BEGINNINGS]
+    at, word = later_characters(data, starts, ends)
+    bins.append(binned(T.packed(data, at, ends[word], PIECE), 11))
+    return np.concatenate([np.tile(row, len(BEGINNINGS)), row[word]]), np.concatenate(bins)
+
+
+def later_characters(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Place and word of every character of the words but their first."""
+    later = ends - starts - 1
+    word = np.repeat(np.arange(len(starts)), later)
+    at = np.arange(len(word)) + np.repeat(starts + 1 - (np.cumsum(later) - later), later)
+    begins = (data[at] & 0xC0) != 0x80
+    return at[begins], word[begins]
 
 
 @dataclass

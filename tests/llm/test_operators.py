@@ -6,9 +6,10 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from histlake.llm import byte_bpe, exact_dedup, language, licenses, mixing, near_dedup, personal_data, sharding, top_k, toxicity
+from histlake.llm import byte_bpe, exact_dedup, language, licenses, mixing, near_dedup, personal_data, sharding, text_arrays, top_k, toxicity
 
 LONG = " ".join(f"w{i % 977}x{i % 31}" for i in range(4000))
 #: Nulls, empty and very long texts, repeated rows, and copies that differ in white space.
@@ -150,6 +151,18 @@ def test_top_k_equals_all_products(spark, folder):
     assert sorted(tuple(r) for r in top_k.nearest(spark, path).collect()) == want
 
 
+def test_toxic_words_count_anywhere_in_unspaced_text_and_compounds():
+    """The texts are made up for the test: random characters, with a mild insult far inside the toxic ones."""
+    rng = np.random.default_rng(5)
+    for insult, letters in (("笨蛋", [chr(0x4E00 + i) for i in range(300)]), ("trottel", list("abcdefghijklmnopqrsuvwxyz"))):
+        run = lambda n: "".join(rng.choice(letters, n))
+        toxic, clean = [run(20) + insult + run(k % 3) for k in range(300)], [run(29) for _ in range(300)]
+        bins = lambda texts: [np.unique(toxicity.features(d, o)[1]) for t in texts for _, d, o in text_arrays.slices(pa.array([t]))]
+        model = toxicity.fit(bins(toxic[:200]), bins(clean[:200] + toxic[:20]), 0.1)
+        scores = model.scores(pa.array(toxic[200:] + clean[200:]))
+        assert scores[:100].min() > scores[100:].max()
+
+
 def test_held_out_toxicity_and_language(spark, data_dir):
     tables = os.path.join(data_dir, "sf0.1")
     docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "lang")

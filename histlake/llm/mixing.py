@@ -3,10 +3,11 @@
 Iterative proportional fitting turns target shares for each attribute into one
 probability for every combination of values, and a hash of each document decides
 against it whether the document is drawn. The fit needs only the tokens of each
-combination: values without a target of their own count together as `other`, so
-their number is bounded by the targets whatever the data hold.
+combination. Up to LOCAL_CELLS combinations are fitted in memory, more by the same
+sweeps as Spark aggregates and joins, so every value can have a target of its own.
 
-Defined cases: null attributes count as `other`; texts without words have no
+Defined cases: null attributes count as `other`, and so do values that given targets
+leave out; texts without words have no
 tokens and are drawn like the rest of their combination; a value that is too rare
 for its target is taken whole; repeated rows share one decision.
 """
@@ -14,6 +15,7 @@ for its target is taken whole; repeated rows share one decision.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,10 +23,12 @@ from histlake.llm.rows import documents, whole_text, written
 
 OTHER = "other"
 ATTRIBUTES = ("source", "language", "topic")
-NAMED_VALUES = 64
+LOCAL_CELLS = 100_000
 FLATTENING = 0.7
 KEPT_SHARE = 0.8
 SEED = 17
+SWEEPS = 200
+SETTLED = 1e-9
 
 #: Words that tell a document's topic; the first topic with a word in the text counts.
 TOPIC_WORDS = {
@@ -46,28 +50,33 @@ def topic(text: Column) -> Column:
     return found
 
 
-def flattened_targets(cells: DataFrame, attribute: str, power: float = FLATTENING, named: int = NAMED_VALUES) -> dict[str, float]:
-    """Target shares that shrink the lead of large values: present share to the power `power`.
+Targets = dict[str, dict[str, float]]
 
-    The `named` values with the most tokens get a target each, all others one together.
-    """
-    sums = cells.groupBy(attribute).agg(F.sum("tokens").alias("tokens"))
-    top = sums.where(F.col(attribute).isNotNull() & (F.col("tokens") > 0)).orderBy(F.desc("tokens"), attribute).limit(named).collect()
-    total = sums.agg(F.sum("tokens")).first()[0] or 0
-    shares = {r[0]: r[1] / total for r in top}
-    if (rest := 1 - sum(shares.values())) > 1e-9:
-        shares[OTHER] = shares.get(OTHER, 0) + rest
-    flat = {k: v**power for k, v in shares.items()}
-    return {k: v / sum(flat.values()) for k, v in flat.items()}
 
+def grouped(rows: DataFrame, targets: Targets | None) -> DataFrame:
+    """Attributes with null, and every value that given targets leave out, replaced by `other`."""
+    if targets is None:
+        return rows.withColumns({a: F.coalesce(a, F.lit(OTHER)) for a in ATTRIBUTES})
+    return rows.withColumns({a: F.when(F.col(a).isin(list(t)), F.col(a)).otherwise(OTHER) for a, t in targets.items()})
 
-def grouped(cells: DataFrame, targets: dict[str, dict[str, float]]) -> DataFrame:
-    """Attributes with every value that has no target replaced by `other`."""
-    named = {a: [v for v in t if v != OTHER] for a, t in targets.items()}
-    return cells.withColumns({a: F.when(F.col(a).isin(v), F.col(a)).otherwise(OTHER) for a, v in named.items()})
 
+def with_shares(cells: DataFrame, targets: Targets | None, power: float = FLATTENING) -> DataFrame:
+    """Adds the target share of each cell's value, as share_<attribute>.
 
-def rake(tokens: np.ndarray, values: list[np.ndarray], targets: list[np.ndarray], kept_share: float, sweeps: int = 200) -> np.ndarray:
+    Without given targets they shrink the lead of large values: present share to the power `power`.
+    """
+    for a in targets or ATTRIBUTES:
+        if targets:
+            shares = cells.sparkSession.createDataFrame([(v, float(x)) for v, x in targets[a].items()], f"{a} string, share_{a} double")
+        else:
+            flat = cells.groupBy(a).agg(F.pow(F.sum("tokens").cast("double"), F.lit(power)).alias("flat"))
+            total = flat.agg(F.sum("flat")).first()[0] or 1.0
+            shares = flat.select(a, (F.col("flat") / total).alias(f"share_{a}"))
+        cells = cells.join(shares, a, "left").fillna(0.0, [f"share_{a}"])
+    return cells
+
+
+def rake(tokens: np.ndarray, values: list[np.ndarray], targets: list[np.ndarray], kept_share: float, sweeps: int = SWEEPS) -> np.ndarray:
     """The probability of each cell under which every attribute meets its targets.
 
     `values` holds each cell's value number for each attribute, `targets` the
@@ -81,21 +90,40 @@ def rake(tokens: np.ndarray, values: list[np.ndarray], targets: list[np.ndarray]
             present = np.bincount(value, tokens * chance, len(target))
             wanted = target * kept_share * tokens.sum()
             chance = np.minimum(1.0, chance * np.divide(wanted, present, out=np.ones_like(wanted), where=present > 0)[value])
-        if np.abs(chance - before).max(initial=0) < 1e-9:
+        if np.abs(chance - before).max(initial=0) < SETTLED:
             break
     return chance
 
 
-def fit(cells: DataFrame, targets: dict[str, dict[str, float]], kept_share: float = KEPT_SHARE) -> DataFrame:
+def rake_in_spark(cells: DataFrame, names: list[str], kept_share: float, sweeps: int = SWEEPS) -> DataFrame:
+    """The same as `rake` for any number of cells: adds their probability to a table with shares."""
+    wanted = kept_share * (cells.agg(F.sum("tokens")).first()[0] or 0)
+    cells = cells.withColumn("probability", F.lit(min(1.0, kept_share)))
+    for _ in range(sweeps):
+        cells = cells.withColumn("before", F.col("probability"))
+        for a in names:
+            present = cells.groupBy(a).agg(F.sum(F.col("tokens") * F.col("probability")).alias("present"))
+            scale = F.when(F.col("present") > 0, F.col(f"share_{a}") * wanted / F.col("present")).otherwise(1.0)
+            cells = cells.join(present, a).withColumn("probability", F.least(F.lit(1.0), F.col("probability") * scale)).drop("present")
+        cells = written(cells, "mix-sweep")
+        if (cells.agg(F.max(F.abs(F.col("probability") - F.col("before")))).first()[0] or 0) < SETTLED:
+            break
+    return cells
+
+
+def fit(cells: DataFrame, targets: Targets | None, kept_share: float = KEPT_SHARE, local_cells: int = LOCAL_CELLS) -> DataFrame:
     """A table of probabilities by combination of attribute values."""
-    names = list(targets)
-    sums = grouped(cells, targets).groupBy(*names).agg(F.sum("tokens").alias("tokens")).orderBy(*names).collect()
-    numbers = [{v: i for i, v in enumerate([*t, *([] if OTHER in t else [OTHER])])} for t in targets.values()]
-    values = [np.array([n[r[a]] for r in sums], dtype=np.int64) for a, n in zip(names, numbers)]
-    shares = [np.array([t.get(v, 0.0) for v in n]) for t, n in zip(targets.values(), numbers)]
-    chance = rake(np.array([float(r["tokens"]) for r in sums]), values, shares, kept_share)
-    rows = [(*[r[a] for a in names], float(p)) for r, p in zip(sums, chance)]
-    return cells.sparkSession.createDataFrame(rows, ", ".join(f"{a} string" for a in names) + ", probability double")
+    names = list(targets or ATTRIBUTES)
+    sums = grouped(cells, targets).groupBy(*names).agg(F.sum("tokens").alias("tokens"))
+    cells = written(with_shares(sums, targets), "mix-shares")
+    if cells.count() > local_cells:
+        return rake_in_spark(cells, names, kept_share).select(*names, "probability")
+    table = cells.toPandas().sort_values(names, ignore_index=True)
+    values = [pd.factorize(table[a])[0] for a in names]
+    shares = [table.groupby(v)[f"share_{a}"].first().to_numpy() for a, v in zip(names, values)]
+    chance = rake(table["tokens"].to_numpy(float), values, shares, kept_share)
+    rows = list(zip(*[table[a].tolist() for a in names], chance.tolist()))
+    return F.broadcast(cells.sparkSession.createDataFrame(rows, ", ".join(f"{a} string" for a in names) + ", probability double"))
 
 
 def drawn(*keys: Column, seed: int = SEED) -> Column:
@@ -114,19 +142,16 @@ def described(docs: DataFrame) -> dict[str, Column]:
     }
 
 
-def mix(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, kept_share: float = KEPT_SHARE) -> DataFrame:
+def mix(docs: DataFrame, targets: Targets | None = None, kept_share: float = KEPT_SHARE) -> DataFrame:
     """doc_id, text_hash, attributes, tokens, probability and kept of every document.
 
-    Without `targets`, those of `flattened_targets` are taken.
+    Without `targets`, every value gets one from its present share, see `with_shares`.
     """
     facts = written(docs.select("doc_id", F.xxhash64(whole_text()).alias("text_hash"), *[c.alias(n) for n, c in described(docs).items()]), "mix")
     cells = facts.groupBy(*ATTRIBUTES).agg(F.sum("tokens").alias("tokens"))
-    targets = targets or {a: flattened_targets(cells, a) for a in ATTRIBUTES}
-    chances = F.broadcast(fit(cells, targets, kept_share))
-    names = list(targets)
     return (
         grouped(facts, targets)
-        .join(chances, names)
+        .join(fit(cells, targets, kept_share), list(targets or ATTRIBUTES))
         .withColumn("kept", drawn(F.col("doc_id"), F.col("text_hash")) < F.col("probability"))
     )
 
@@ -142,7 +167,5 @@ def draw(docs: DataFrame) -> DataFrame:
     rows = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64(whole_text()).alias("text_hash"), *[c.alias(n) for n, c in facts.items()])
     cells = rows.groupBy(*ATTRIBUTES).agg(F.sum("tokens").alias("tokens"))
     cells = written(cells, "mix-cells")
-    targets = {a: flattened_targets(cells, a) for a in ATTRIBUTES}
-    chances = F.broadcast(fit(cells, targets))
-    kept = grouped(rows, targets).join(chances, list(targets)).where(drawn(F.col("doc_id"), F.col("text_hash")) < F.col("probability"))
+    kept = grouped(rows, None).join(fit(cells, None), list(ATTRIBUTES)).where(drawn(F.col("doc_id"), F.col("text_hash")) < F.col("probability"))
     return kept.select("row.*")

@@ -82,6 +82,20 @@ def test_raking_meets_the_targets():
     assert kept[:2].sum() == pytest.approx(18, rel=1e-3) and kept[::2].sum() == pytest.approx(21, rel=1e-3)
 
 
+def test_equal_sources_are_treated_alike(spark):
+    rows = [(i, "some words here", "en", f"s{i % 200}") for i in range(400)]
+    mixed = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    assert len({r.source for r in mixed}) == 200
+    assert [r.probability for r in mixed] == pytest.approx([mixing.KEPT_SHARE] * 400)
+
+
+def test_raking_in_spark_equals_raking_in_memory(spark):
+    rows = [(f"s{i}", language, None if i % 5 else "prose", 10 + i * i % 37 + 40 * (language == "en")) for i in range(12) for language in ("en", "fr")]
+    cells = spark.createDataFrame(rows, "source string, language string, topic string, tokens long")
+    tables = [{tuple(r)[:3]: r.probability for r in mixing.fit(cells, None, 0.5, local_cells=n).collect()} for n in (0, 100)]
+    assert len(tables[0]) == len(rows) and tables[0] == pytest.approx(tables[1], abs=1e-6)
+
+
 def test_mix_covers_every_row(spark, folder):
     assert mixing.mixed_sources(spark, folder(ODD)).count() == len(ODD)
 

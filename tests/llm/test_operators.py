@@ -152,6 +152,15 @@ def test_personal_data_rules(spark, folder):
     assert rows[1].base_sha256 == sha(b"")
 
 
+def test_personal_data_that_no_rule_takes(spark, folder):
+    """All numbers are made up for the test."""
+    rows = [(i, f"so +1 (555) {100 + i}-{4000 + 7 * i} or +49 30 {1234000 + i} on 2024-12-{10 + i % 20}") for i in range(150)]
+    rows += [(i, f"reach us (555) {i}-4567 then") for i in range(200, 260)] + [(300, "built 20241205 and 2023-11-30, 1 000 000 times")]
+    found = {r.doc_id: r.spans for r in personal_data.personal_data(spark, folder(rows)).collect()}
+    assert {found[i] for i in range(200, 260)} == {"other:9:23"}
+    assert found[300] == "" and all("other" not in found[i] for i in range(150))
+
+
 def test_top_k_equals_all_products(spark, folder):
     rng = np.random.default_rng(3)
     vectors = [(i, [float(x) for x in rng.normal(size=8).round(1)]) for i in range(400)] + [(400, None), (401, [float("nan")] * 8), (402, [None] * 8)]

@@ -256,5 +256,8 @@ def tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tokenize(docs: DataFrame, folder: str) -> DataFrame:
-    """doc_id, source, lang and ids, the token ids of the whole text."""
-    return codec_for(docs, folder).encode(docs, ["doc_id", "source", "lang"])
+    """doc_id, source, lang, ids, the token ids of the whole text, and the digest of the bytes decoded from them."""
+    codec, kept = codec_for(docs, folder), ["doc_id", "source", "lang"]
+    encoded = codec.encode(docs, kept).withColumn("token_ids", F.col("ids"))
+    decoded = codec.decode(encoded, [*kept, "token_ids"])
+    return decoded.select(*kept, F.col("token_ids").alias("ids"), F.sha2("bytes", 256).alias("decoded_sha256"))

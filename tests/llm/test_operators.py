@@ -134,6 +134,15 @@ def test_tokens_equal_those_of_the_public_library(spark, folder):
         assert r.decoded_sha256 == sha((texts[r.doc_id] or "").encode())
 
 
+def test_tokenized_documents_are_decoded_again(spark, folder):
+    docs = spark.read.parquet(f"{folder(ODD)}/documents.parquet")
+    found = byte_bpe.tokenize(docs, os.environ["TOKENIZER_DIR"])
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("flatten(") == 1
+    rows = found.collect()
+    assert len(rows) == len(ODD) and all(r.decoded_sha256 == sha((dict(ODD)[r.doc_id] or "").encode()) for r in rows)
+    assert all(bool(r.ids) == bool(dict(ODD)[r.doc_id]) for r in rows)
+
+
 def test_every_pair_of_tokens_has_a_slot_of_its_own():
     pairs = {byte_bpe.packed(a, b): a + b for a in range(0, 300, 3) for b in range(0, 300, 7)}
     divisors, slots = byte_bpe.pair_slots(pairs)

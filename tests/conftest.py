@@ -4,8 +4,6 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-from histlake.contracts import CONTRACTS
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -33,10 +31,3 @@ def data_dir() -> str:
 @pytest.fixture()
 def scratch() -> str:
     return tempfile.mkdtemp(prefix="histlake-test-")
-
-
-def feed(spark, entity, rows):
-    """A feed DataFrame (batch_id + contract fields, all strings) from tuples."""
-    fields = CONTRACTS[entity].fields
-    schema = ", ".join(f"{c} string" for c in ("batch_id", *fields))
-    return spark.createDataFrame(rows, schema)

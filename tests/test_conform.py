@@ -3,7 +3,7 @@
 from histlake.contracts import CUSTOMERS, ORDERS, PRODUCTS
 from histlake.operators import conform as C
 
-from conftest import feed
+from feeds import feed
 
 B = "b1"
 

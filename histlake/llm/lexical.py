@@ -140,6 +140,8 @@ class SketchIndex:
         best = self.rows.sparkSession.createDataFrame([], kind)
         for part in range(parts if self.documents else 0):
             block = block_of(asked.where(F.pmod(F.xxhash64("doc_id"), F.lit(parts)) == part).select("doc_id", "terms").toArrow())
+            if not len(block.ids):
+                continue
             self.weigh(block)
             found = self.rows.mapInArrow(best_documents(block, self.documents, self.total, k), kind)
             best = best.unionByName(written(found, "lexical-best"))

@@ -27,7 +27,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from histlake.llm.rows import documents
 
@@ -175,7 +175,7 @@ def encode(docs: DataFrame, kept: list[str], vocabulary: Vocabulary, text: str =
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], ids], [*kept, "ids"])
 
     rows = docs.select(*kept, F.col(text).cast("string").alias("encoded_text"))
-    return rows.mapInArrow(run, StructType(rows.schema.fields[:-1]).add("ids", "array<int>"))
+    return rows.mapInArrow(run, StructType(rows.schema.fields[:-1]).add("ids", ArrayType(IntegerType())))
 
 
 def decode(rows: DataFrame, kept: list[str], vocabulary: Vocabulary) -> DataFrame:

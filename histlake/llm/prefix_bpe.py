@@ -24,6 +24,7 @@ from collections.abc import Callable
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,9 +40,9 @@ NONE = -1
 #: Words, and pairs of tokens, that a worker remembers; beyond it starts again.
 REMEMBERED = 500_000
 
-#: Contractions, then letters, digits and other characters, each with at most one
-#: space before, then white space, of which the last before a word is left to it.
-SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
+#: Letters or digits with at most one space before, contractions, other characters, then
+#: white space, of which the last before a word is left to it.
+SPLIT = r" ?\p{L}+| ?\p{N}+|'s|'t|'re|'ve|'m|'ll|'d| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 
 
 def byte_of() -> dict[str, int]:
@@ -183,12 +184,18 @@ def decode(rows: DataFrame, kept: list[str], vocabulary: Vocabulary) -> DataFram
 
     Bytes that are no characters become replacement characters; unknown ids are left out.
     """
-    shared = rows.sparkSession.sparkContext.broadcast(vocabulary.pieces)
+    unknown = max(vocabulary.pieces) + 1
+    pieces = pa.array([vocabulary.pieces.get(i, b"") for i in range(unknown + 1)], pa.large_binary())
 
     def run(batches):
         for batch in batches:
-            found = shared.value
-            texts = [b"".join([found.get(i, b"") for i in ids.as_py() or ()]).decode(errors="replace") for ids in batch.column(batch.num_columns - 1)]
+            lists = batch.column(batch.num_columns - 1)
+            ids = np.asarray(lists.flatten().fill_null(unknown))
+            found = pieces.take(pa.array(np.where((ids >= 0) & (ids < unknown), ids, unknown)))
+            ends = np.concatenate([[0], np.cumsum(np.asarray(pc.binary_length(found)))])
+            starts = ends[np.concatenate([[0], np.cumsum(np.asarray(lists.value_lengths().fill_null(0)))])]
+            joined = memoryview(found.buffers()[2] or b"")
+            texts = [str(joined[a:b], "utf-8", "replace") for a, b in zip(starts, starts[1:])]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(texts, pa.string())], [*kept, "decoded"])
 
     rows = rows.select(*kept, F.col("ids").alias("decoded_ids"))

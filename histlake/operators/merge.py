@@ -6,7 +6,7 @@ batch_id (the batch that last inserted or replaced the row).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from histlake.contracts import Contract
@@ -48,6 +48,46 @@ def stale_updates(
     )
 
 
+INSERT, REPLACE, RESEND = "insert", "replace", "resend"
+CHANGE_COLUMNS = ("operation", "previous_updated_at", "changed_fields")
+
+
+def classified(incoming: DataFrame, current: DataFrame | None, contract: Contract) -> DataFrame:
+    """Incoming rows (one for each key) with what an upsert does with them.
+
+    `operation` is insert, replace (strictly newer), resend (the current row again), or
+    the kind of a violation as in `stale_updates`. A replacement carries the time of the
+    row it replaces and the names of the attributes that differ.
+    """
+    key, ts = contract.key, contract.version
+    cols = state_columns(contract)
+    if current is None:
+        facts = (F.lit(INSERT), F.lit(None).cast("timestamp"), F.lit(None).cast("array<string>"))
+        return incoming.select(*cols, *[f.alias(n) for f, n in zip(facts, CHANGE_COLUMNS)])
+    old = current.select(F.col(key).alias("_k"), F.struct(ts, "_hash", *contract.attributes).alias("_old"))
+    newer = F.col(ts) > F.col(f"_old.{ts}")
+    operation = (
+        F.when(F.col("_old").isNull(), INSERT)
+        .when(newer, REPLACE)
+        .when(F.col(ts) < F.col(f"_old.{ts}"), OLDER)
+        .when(F.col("_hash") != F.col("_old._hash"), SAME_TIME_CHANGED)
+        .otherwise(RESEND)
+    )
+    differ = [F.when(~F.col(a).eqNullSafe(F.col(f"_old.{a}")), F.lit(a)) for a in sorted(contract.attributes)]
+    return incoming.join(old, F.col(key) == F.col("_k"), "left").select(
+        *cols,
+        operation.alias("operation"),
+        F.when(newer, F.col(f"_old.{ts}")).alias("previous_updated_at"),
+        F.when(newer, F.array_compact(F.array(*differ))).alias("changed_fields"),
+    )
+
+
+def newest_changes(changes: DataFrame, contract: Contract) -> DataFrame:
+    """The state that a log of inserted and replacing rows amounts to: each key's newest row."""
+    newest = Window.partitionBy(contract.key).orderBy(F.col(contract.version).desc())
+    return changes.withColumn("_place", F.row_number().over(newest)).where("_place = 1").select(*state_columns(contract))
+
+
 def upsert_newer(current: DataFrame, incoming: DataFrame, contract: Contract) -> DataFrame:
     """Insert new keys, replace a key only with a strictly newer row, keep the rest.
 

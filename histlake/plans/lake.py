@@ -88,6 +88,8 @@ def run_apply(lake: Lake, feeds: dict[str, DataFrame], batches: list[tuple[str,
         landed = False
     rows: list[dict] = []
     stopped = False
+    if landed:
+        lake.conform([b for b, _ in batches])
     for b, seq in batches:
         if stopped:
             rows += [{"batch_id": b, "entity": e, "status": "not_run"} for e in ENTITIES]

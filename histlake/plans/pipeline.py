@@ -1,29 +1,36 @@
 """The incremental lake: land, apply, check, snapshot and publish, batch by batch.
 
-Every step writes only its own batch's folders (with dynamic partition
-overwrite) and then appends a row to the lake's commit log. A step whose row
-is in the log is done; a step without one is redone from the same inputs, so
-a run stopped anywhere resumes to the same tables as an uninterrupted run.
+Every step appends a row to the lake's commit log when it is done. A step whose row is in
+the log is done; a step without one is redone from the same inputs, so a run stopped
+anywhere resumes to the same tables as an uninterrupted run. One run writes at a time
+(see `histlake.plans.writers`).
 
 Layout under the lake root, besides `bronze/` (see `histlake.operators.landing`):
 
     quarantine/<entity>/batch_id=<b>/   rejected rows of a batch
     clean/<entity>/batch_id=<b>/        conformed rows of a batch
-    silver/<entity>/batch=<b>/          state after applied batch b
+    changes/<entity>/<b>-<attempt>/     rows that b inserted or replaced, with what it did
+    base/<entity>/<b>-<attempt>/        state after b, compacted
     history/batch_id=<b>/               customer versions opened by b's snapshot
     gold/batch=<b>/<model>/             Gold built for b; published when the log says so
+    matched/<b>-<attempt>/              Gold of the orders that found all they refer to, and the held rest
     _log/                               one JSON row per finished step
+    _writers/                           marks of the runs that wrote the lake
 
-State is copy-on-write: an applied batch writes a new state folder and never
-touches the previous one, so a failed batch changes nothing and readers never
-see a half-written table. History is append-only: a version's end is the next
-version's start, derived when reading, so closing a version rewrites nothing.
+State is a log of changes: an applied batch writes only the rows it inserts or replaces,
+and the state is each key's newest row among the folders that the log names. Compaction
+writes that state down once, so readers start from there; neither it nor a failed or
+repeated attempt touches rows written before. History is append-only too: a version's end
+is the next version's start, derived when reading, so closing a version rewrites nothing.
 """
 
 from __future__ import annotations
 
+import functools
 import json
+import uuid
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,12 +44,20 @@ from histlake.operators import gold as G
 from histlake.operators import landing as L
 from histlake.operators import merge as M
 from histlake.operators import temporal as T
+from histlake.plans.writers import WriterMarks
 
 LOG_SCHEMA = StructType(
     [StructField("batch_id", StringType()), StructField("step", StringType()), StructField("info", StringType())]
 )
+CHANGE_LOG = (
+    "batch_id string, entity string, key string, operation string, updated_at timestamp, "
+    "previous_updated_at timestamp, changed_fields array<string>"
+)
 MODELS = ("dim_customer_scd2", "fact_orders", "revenue_by_city")
 
+#: Applied batches between two compactions, and so the most change folders a reader merges.
+COMPACT_EVERY = 24
+
 
 def each(items, fn) -> dict:
     """fn(item) for every item as concurrent Spark jobs; results by item.
@@ -69,6 +84,24 @@ class Lake:
         self.root = root.rstrip("/")
         self.stop_after = stop_after
         self._log_cache: dict[tuple[str, str], dict] | None = None
+        self._marks = WriterMarks(spark, f"{self.root}/_writers")
+
+    @contextmanager
+    def writing(self, take_over: bool = False):
+        """Holds the lake for one run; a second run is refused meanwhile.
+
+        A run stopped by a drill leaves its mark like one that was killed: the restart
+        has to take over.
+        """
+        self._marks.claim(take_over)
+        try:
+            yield self
+        except StopRequested:
+            raise
+        except BaseException:
+            self._marks.release()
+            raise
+        self._marks.release()
 
     # -- commit log ---------------------------------------------------------
 
@@ -88,6 +121,7 @@ class Lake:
 
     def record_many(self, entries: list[tuple[str, str, dict]]) -> None:
         """Append finished steps to the log in one small write."""
+        self._marks.check()
         rows = [(b, step, json.dumps(info, default=str, sort_keys=True)) for b, step, info in entries]
         self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").json(self._log_path())
         for b, step, text in rows:
@@ -117,14 +151,52 @@ class Lake:
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
 
+    def _changes(self, entity: str, batches: list[str]) -> DataFrame | None:
+        """Rows that `batches` inserted or replaced, as logged; None if they changed nothing."""
+        logged = [self.done()[(b, "applied")]["changes"][entity] for b in batches]
+        folders = [c["folder"] for c in logged if c[M.INSERT] + c[M.REPLACE]]
+        return self.spark.read.schema(_change_schema(entity)).parquet(*folders) if folders else None
+
     def state(self, entity: str, as_of: str | None = None) -> DataFrame | None:
-        """State after the last applied batch (or after `as_of`), or None before any."""
+        """State after the last applied batch (or after `as_of`), or None before any.
+
+        The latest compacted state up to then is the base; rows changed since take the
+        place of the base's rows of the same key.
+        """
         applied = self.applied()
-        if as_of is None:
-            if not applied:
-                return None
-            as_of = applied[-1]
-        return self.spark.read.parquet(self.path("silver", entity, f"batch={as_of}"))
+        if as_of is not None:
+            applied = applied[: applied.index(as_of) + 1]
+        if not applied:
+            return None
+        bases = [b for b in applied if (b, "compacted") in self.done()]
+        since = applied[applied.index(bases[-1]) + 1 :] if bases else applied
+        changes = self._changes(entity, since)
+        newest = None if changes is None else M.newest_changes(changes, CONTRACTS[entity])
+        if not bases:
+            return newest if newest is not None else self.spark.createDataFrame([], _state_schema(entity))
+        base = self.spark.read.schema(_state_schema(entity)).parquet(self.done()[(bases[-1], "compacted")]["folders"][entity])
+        return base if newest is None else M.replace_by_key(base, newest, CONTRACTS[entity])
+
+    def compact(self) -> None:
+        """Writes the current state of every entity as the new base; readers see the same rows before and after."""
+        last = self.applied()[-1:]
+        if last and (last[0], "compacted") not in self.done():
+            folders = each(ENTITIES, lambda e: self._attempt("base", e, last[0]))
+            each(ENTITIES, lambda e: self.state(e).write.parquet(folders[e]))
+            self.record(last[0], "compacted", folders=folders)
+
+    def change_log(self) -> DataFrame:
+        """Every row that an applied batch inserted or replaced: batch_id, entity, key, operation and what changed."""
+        out = self.spark.createDataFrame([], CHANGE_LOG)
+        for e in ENTITIES:
+            changes = self._changes(e, self.applied())
+            if changes is not None:
+                out = out.unionByName(changes.select("batch_id", F.lit(e).alias("entity"), F.col(CONTRACTS[e].key).alias("key"), "updated_at", *M.CHANGE_COLUMNS))
+        return out
+
+    def _attempt(self, *parts: str) -> str:
+        """A new folder for one attempt at a step; only the log makes its rows count."""
+        return f"{self.path(*parts)}-{uuid.uuid4().hex[:8]}"
 
     def versions(self, exclude: str | None = None) -> DataFrame:
         """Customer versions of committed snapshots (fields, valid_from, batch_id)."""
@@ -167,14 +239,18 @@ class Lake:
         if new:
             self.record_many(new)
 
-    def verify(self, batch_id: str) -> DataFrame:
-        lines = L.read_lines(self.spark, self.root, batch_id)
+    def _landed(self, batches: list[str]) -> DataFrame:
+        lines = L.read_lines(self.spark, self.root, batches[0] if len(batches) == 1 else None)
+        return lines.filter(F.col("batch_id").isin(batches))
+
+    def verify(self, batches: list[str]) -> DataFrame:
+        lines = self._landed(batches)
         grid = lines.select("batch_id", "entity").distinct()
-        return L.verify(self.spark, self.root, grid_digests(lines, grid), [batch_id])
+        return L.verify(self.spark, self.root, grid_digests(lines, grid), batches)
 
-    def read_batch(self, batch_id: str) -> dict[str, DataFrame]:
-        """The landed rows of one batch per entity, all-string contract fields."""
-        lines = L.read_lines(self.spark, self.root, batch_id)
+    def read_batches(self, batches: list[str]) -> dict[str, DataFrame]:
+        """The landed rows of some batches per entity, all-string contract fields."""
+        lines = self._landed(batches)
         out = {}
         for e in ENTITIES:
             c = CONTRACTS[e]
@@ -183,73 +259,95 @@ class Lake:
             ).select("batch_id", *[F.col(f"_r.{f}").alias(f) for f in c.fields])
         return out
 
+    def conform(self, batches: list[str], feeds: dict[str, DataFrame] | None = None) -> None:
+        """Verifies, quarantines, cleans and counts landed batches, all that wait in one pass for each entity.
+
+        Which batches then change the state is decided by `apply`, in their order.
+        """
+        waiting = [b for b in batches if (b, "conformed") not in self.done()]
+        if not waiting:
+            return
+        refused: dict[str, str] = {}
+        for r in self.verify(waiting).filter(F.col("status") != "ok").collect():
+            refused.setdefault(r.batch_id, f"verify: {r.reason}")
+        feeds = feeds or self.read_batches(waiting)
+        usable = ~F.col("batch_id").isin(list(refused))
+
+        def prepare(e: str) -> dict:
+            c = CONTRACTS[e]
+            flagged = C.flag_rows(feeds[e], c).persist()
+            metrics = {m.batch_id: m for m in C.batch_metrics(flagged, c).collect()}
+            _write_partition(C.quarantine(flagged, c).filter(usable), self.path("quarantine", e))
+            _write_partition(C.conform(flagged.filter(usable), c).select(*C.clean_columns(c), "_hash"), self.path("clean", e))
+            flagged.unpersist()
+            return metrics
+
+        metrics = each(ENTITIES, prepare)
+        entries = []
+        for b in waiting:
+            own = {e: metrics[e].get(b) for e in ENTITIES}
+            if any(m is not None and m.conflicts for m in own.values()):
+                refused.setdefault(b, "same-time conflict")
+            entries.append((b, "conformed", {"refused": refused.get(b), "rows": [metric_row(b, e, m) for e, m in own.items()]}))
+        self.record_many(entries)
+
     def apply(
         self, batch_id: str, seq: int, first_load: bool = False, feeds: dict[str, DataFrame] | None = None
     ) -> list[dict]:
         """Bronze to Silver for one batch; returns one metrics row per entity.
 
-        Verifies first, writes quarantine and clean rows, runs the conflict
-        check and the stale-update guard for every entity, and only then writes
-        any state. A failing batch leaves all state folders as they were.
+        The stale-update guard sees the rows of every entity before any change is
+        written. A failing batch leaves the state as it was.
         """
         key = (batch_id, "applied")
-        if first_load and (self.applied() or any(self._other_state(e, batch_id) for e in ENTITIES)):
+        if first_load and self.applied():
             raise StateExists("state tables already hold rows; a first load would overwrite them")
         if key in self.done():
             return self.done()[key]["rows"]
-        feeds = feeds or self.read_batch(batch_id)
-        bad = self.verify(batch_id).filter(F.col("status") != "ok").limit(1).collect()
-        if bad:
-            return self._fail(batch_id, seq, metric_rows(batch_id, feeds), reason=f"verify: {bad[0].reason}")
-
-        def prepare(e: str):
-            c = CONTRACTS[e]
-            flagged = C.flag_rows(feeds[e], c).persist()
-            _write_partition(C.quarantine(flagged, c), self.path("quarantine", e))
-            _write_partition(C.conform(flagged, c).select(*C.clean_columns(c), "_hash"), self.path("clean", e))
-            clean = self.spark.read.parquet(self.path("clean", e)).filter(F.col("batch_id") == batch_id)
-            m = C.batch_metrics(flagged, c).first()
-            flagged.unpersist()
-            return clean, m
-
-        prepared = each(ENTITIES, prepare)
-        current = {e: self.state(e) for e in ENTITIES}
-
-        def stale(e: str) -> bool:
-            clean, m = prepared[e]
-            if m is not None and m.conflicts:
-                return True
-            if current[e] is None:
-                return False
-            return not M.stale_updates(clean, current[e], CONTRACTS[e]).limit(1).isEmpty()
-
-        refused = each(ENTITIES, stale)
-        rows = [metric_row(batch_id, e, m) for e, (_, m) in prepared.items()]
-        if any(refused.values()):
-            return self._fail(batch_id, seq, rows, reason="conflict or stale update")
-
-        def upsert(e: str) -> int:
+        self.conform([batch_id], feeds)
+        found = self.done()[(batch_id, "conformed")]
+        rows = [dict(r) for r in found["rows"]]
+        if found["refused"]:
+            return self._fail(batch_id, seq, rows, reason=found["refused"])
+        sent = {r["entity"]: r["accepted_unique"] for r in rows}
+
+        def classify(e: str) -> tuple[DataFrame | None, dict[str, int]]:
+            """What the batch does to one entity's state, and how many rows do it."""
+            if not sent[e]:
+                return None, {}
             c = CONTRACTS[e]
-            incoming = prepared[e][0].select(*M.state_columns(c))
-            new_state = incoming if current[e] is None else M.upsert_newer(current[e], incoming, c)
-            target = self.path("silver", e, f"batch={batch_id}")
-            new_state.write.mode("overwrite").parquet(target)
+            folder = self.path("clean", e)
+            clean = session.stored(self.spark, f"{folder}/batch_id={batch_id}", schema=_state_schema(e), base=folder)
+            current = self.state(e)
+            if current is not None:
+                current = current.join(clean.select(c.key), c.key, "left_semi")
+            changes = M.classified(clean, current, c).persist()
+            return changes, {r.operation: r["count"] for r in changes.groupBy("operation").count().collect()}
+
+        work = each(ENTITIES, classify)
+        if any(counts.get(kind) for _, counts in work.values() for kind in (M.OLDER, M.SAME_TIME_CHANGED)):
+            return self._fail(batch_id, seq, rows, reason="stale update")
+        known = {r["entity"]: r["state_rows"] for b in self.applied()[-1:] for r in self.done()[(b, "applied")]["rows"]}
+
+        def write(e: str) -> dict:
+            changes, counts = work[e]
+            folder = self._attempt("changes", e, batch_id)
+            if counts.get(M.INSERT) or counts.get(M.REPLACE):
+                changes.filter(F.col("operation") != M.RESEND).write.parquet(folder)
+            if changes is not None:
+                changes.unpersist()
             self.reached(batch_id, f"state:{e}")
-            return self.spark.read.parquet(target).count()
+            return {"folder": folder, **{kind: counts.get(kind, 0) for kind in (M.INSERT, M.REPLACE, M.RESEND)}}
 
-        sizes = each(ENTITIES, upsert)
+        written = each(ENTITIES, write)
         for r in rows:
-            r["state_rows"] = sizes[r["entity"]]
+            r["state_rows"] = known.get(r["entity"], 0) + written[r["entity"]][M.INSERT]
             r["status"] = "applied"
-        self.record(batch_id, "applied", seq=seq, status="applied", rows=rows)
+        self.record(batch_id, "applied", seq=seq, status="applied", rows=rows, changes=written)
+        if len(self.applied()) % COMPACT_EVERY == 0:
+            self.compact()
         return rows
 
-    def _other_state(self, entity: str, batch_id: str) -> bool:
-        """Whether state of another batch exists; this batch's own leftovers may be redone."""
-        # Only the folder names are read; the declared type keeps ids such as "007" as written.
-        states = session.stored(self.spark, self.path("silver", entity), schema="batch string")
-        return states is not None and not states.filter(F.col("batch") != batch_id).isEmpty()
-
     def _fail(self, batch_id: str, seq: int, rows: list[dict], reason: str) -> list[dict]:
         for r in rows:
             r["status"] = "failed"
@@ -332,6 +430,18 @@ def _typed_schema(contract) -> StructType:
     return StructType([StructField(f, types.get(f, StringType())) for f in contract.fields])
 
 
+@functools.cache
+def _change_schema(entity: str) -> StructType:
+    """Columns and types of an entity's change rows, as its contract gives them."""
+    c = CONTRACTS[entity]
+    empty = SparkSession.active().createDataFrame([], StructType([StructField("batch_id", StringType()), *c.raw_schema.fields]))
+    return M.classified(C.flag_rows(empty, c), None, c).schema
+
+
+def _state_schema(entity: str) -> StructType:
+    return StructType([f for f in _change_schema(entity).fields if f.name not in M.CHANGE_COLUMNS])
+
+
 def batch_lines(feeds: dict[str, DataFrame], batch_id: str | None = None) -> DataFrame:
     """Canonical lines of one batch (or of all) from the feed tables of all entities."""
     L.check_entities(feeds)

@@ -86,13 +86,18 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def stored(spark: SparkSession, path: str, kind: str = "parquet", schema=None) -> DataFrame | None:
+def stored(spark: SparkSession, path: str, kind: str = "parquet", schema=None, base: str | None = None) -> DataFrame | None:
     """The table a job keeps at `path`, or None while nothing has been written there.
 
+    With `base`, the folders from there down to `path` name partition values; only
+    `path` is listed.
+
     Any other failure is raised: taking an unreadable table for an empty one would
     let the next write replace it.
     """
     reader = spark.read.format(kind)
+    if base:
+        reader = reader.option("basePath", base)
     try:
         return (reader.schema(schema) if schema else reader).load(path)
     except AnalysisException as e:

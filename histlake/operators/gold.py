@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -72,6 +73,12 @@ def build_models(orders: DataFrame, products: DataFrame, history: DataFrame) ->
     return Models(dim=dim, fact=fact_orders(orders, products, dim, carry=("batch_id",)))
 
 
+def lacking() -> F.Column:
+    """What a fact row did not find: a customer version valid at its time, a product, or both."""
+    missing = {"customer_version": "customer_version_key", "product": "product_name"}
+    return F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(name)) for name, c in missing.items()]))
+
+
 # The checks of the quality gate, in order: (name, stage).
 SOURCE_CHECKS = (
     "unique:customers.customer_id",
@@ -97,31 +104,41 @@ MODEL_CHECKS = (
 
 
 def check_violations(name: str, tables: dict[str, DataFrame]) -> DataFrame:
-    """Violation count of one named check as a one-row DataFrame (check_name, violations)."""
+    """Violation count of one named check, null checks aside, as a one-row DataFrame (check_name, violations)."""
     kind, _, target = name.partition(":")
     if kind == "unique":
         table, column = target.split(".")
         bad = Q.duplicates(tables[table], column)
-    elif kind == "not_null":
-        table, column = target.split(".")
-        bad = Q.null_rows(tables[table], column)
     elif name == "one_current_customer":
         bad = Q.one_current(tables["dim_customer_scd2"])
     elif name == "no_overlapping_versions":
         bad = Q.no_overlap(tables["dim_customer_scd2"])
     elif name == "reconcile_orders":
-        bad = Q.reconcile(tables["orders"], tables["fact_orders"])
+        fact = tables["fact_orders"]
+        if "held_orders" in tables:
+            fact = fact.unionByName(tables["held_orders"])
+        bad = Q.reconcile(tables["orders"], fact)
     else:
         raise KeyError(name)
     return bad.agg(F.count(F.lit(1)).alias("violations")).select(F.lit(name).alias("check_name"), "violations")
 
 
 def gate(names: tuple[str, ...], stage: str, tables: dict[str, DataFrame]) -> DataFrame:
-    """check_name, stage, violations, passed for the named checks, as one plan."""
-    out = None
+    """check_name, stage, violations, passed for the named checks, as one plan.
+
+    The null checks of a table are counted in one pass over it. Orders that `tables`
+    names as held_orders count as part of the fact when totals are reconciled.
+    """
+    columns: dict[str, list[str]] = {}
     for n in names:
-        part = check_violations(n, tables)
-        out = part if out is None else out.unionByName(part)
-    return out.select(
+        if n.startswith("not_null:"):
+            table, column = n.removeprefix("not_null:").split(".")
+            columns.setdefault(table, []).append(column)
+    parts = [
+        Q.null_counts(tables[t], own).select(F.concat(F.lit(f"not_null:{t}."), "column_name").alias("check_name"), F.col("null_rows").alias("violations"))
+        for t, own in columns.items()
+    ]
+    parts += [check_violations(n, tables) for n in names if not n.startswith("not_null:")]
+    return functools.reduce(DataFrame.unionByName, parts).select(
         "check_name", F.lit(stage).alias("stage"), "violations", (F.col("violations") == 0).alias("passed")
     )

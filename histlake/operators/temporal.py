@@ -95,6 +95,82 @@ def point_in_time_join(facts: DataFrame, dim: DataFrame, at: str = "ordered_at",
     return joined.drop("_vf", "_vt", "_del")
 
 
+def as_of_join(facts: DataFrame, versions: DataFrame, key: str, at: str, start: str, columns: list[str], bucket: str = "day") -> DataFrame:
+    """`facts` with `columns` of the key's latest version that starts at or before `at`, else nulls.
+
+    Facts and versions are put in one order by time and the latest version is carried
+    forward, so the work grows with the rows of both, however many versions a key has.
+    A key's facts are dealt by `bucket` of time: first the version in force at the start
+    of each bucket with facts is found, then the facts of each bucket get theirs, so a key
+    with very many facts is spread over tasks. Facts with a null key or time get nulls.
+    """
+    when = lambda c: F.date_trunc(bucket, F.col(c))
+    version = F.struct(*columns).alias("_version")
+    # The order at one instant: what is carried into a bucket, a version that starts, a fact.
+    starts = versions.filter(F.col(key).isNotNull()).select(F.col(key).alias("_key"), F.col(start).alias("_at"), F.lit(1).alias("_order"), version)
+    asked = facts.select(F.col(key).alias("_key"), when(at).alias("_at")).distinct().withColumn("_order", F.lit(2))
+    latest = F.last("_version", ignorenulls=True)
+    by_key = Window.partitionBy("_key").orderBy("_at", "_order")
+    carried = starts.unionByName(asked, allowMissingColumns=True).withColumn("_version", latest.over(by_key)).filter("_order = 2")
+    carried = carried.filter("_version IS NOT NULL").withColumn("_order", F.lit(0))
+    rows = facts.select(F.col(key).alias("_key"), F.col(at).alias("_at"), F.lit(2).alias("_order"), F.struct("*").alias("_fact"))
+    all_rows = rows.unionByName(starts.unionByName(carried), allowMissingColumns=True).withColumn("_bucket", when("_at"))
+    in_bucket = Window.partitionBy("_key", "_bucket").orderBy("_at", "_order")
+    found = all_rows.withColumn("_version", latest.over(in_bucket)).filter("_order = 2")
+    return found.select("_fact.*", *[F.col(f"_version.{c}").alias(c) for c in columns])
+
+
+def point_in_time_by_order(facts: DataFrame, dim: DataFrame, at: str = "ordered_at") -> DataFrame:
+    """The same rows as `point_in_time_join`, for keys with very long histories."""
+    versions = dim.select("customer_id", "customer_version_key", "city", "tier", "is_deleted", "valid_from")
+    found = as_of_join(facts, versions, "customer_id", at, "valid_from", ["customer_version_key", "city", "tier", "is_deleted"])
+    live = lambda c, name: F.when(~F.col("is_deleted"), F.col(c)).alias(name)
+    return found.select(
+        *facts.columns,
+        live("customer_version_key", "customer_version_key"),
+        live("city", "customer_city_at_order"),
+        live("tier", "customer_tier_at_order"),
+    )
+
+
+def totals_before(points: DataFrame, facts: DataFrame, key: str, at: str, amount: str, bucket: str = "day") -> DataFrame:
+    """`points` (with columns `key` and `point`) with `n` and `total`: the key's facts before that point and their amounts.
+
+    Totals of whole buckets of time are added up first, then the facts of the buckets that
+    hold a point; no fact is paired with a point, and no task gets all facts of a key.
+    """
+    when = lambda c: F.date_trunc(bucket, F.col(c)).alias("_bucket")
+    own = facts.select(F.col(key).alias("_key"), F.col(at).alias("_at"), when(at), F.lit(1).cast("long").alias("_n"), F.col(amount).cast("decimal(30,2)").alias("_sum"))
+    asked = points.select(F.col(key).alias("_key"), when("point")).distinct()
+    nothing = asked.withColumns({"_n": F.lit(0).cast("long"), "_sum": F.lit(0).cast("decimal(30,2)")})
+    buckets = own.select("_key", "_bucket", "_n", "_sum").unionByName(nothing).groupBy("_key", "_bucket").agg(F.sum("_n").alias("_n"), F.sum("_sum").alias("_sum"))
+    earlier = Window.partitionBy("_key").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = buckets.select("_key", "_bucket", F.sum("_n").over(earlier).alias("_n"), F.sum("_sum").over(earlier).alias("_sum"))
+    carried = carried.join(asked, ["_key", "_bucket"], "left_semi").select("*", F.lit(0).alias("_order"))
+    rows = points.select(F.col(key).alias("_key"), F.col("point").alias("_at"), when("point"), F.lit(1).alias("_order"), F.struct("*").alias("_point"))
+    within = own.join(asked, ["_key", "_bucket"], "left_semi").withColumn("_order", F.lit(2))
+    all_rows = carried.unionByName(within, allowMissingColumns=True).unionByName(rows, allowMissingColumns=True)
+    # What is carried in has no time and so comes first; at one instant a point precedes the facts.
+    running = Window.partitionBy("_key", "_bucket").orderBy(F.col("_at").asc_nulls_first(), "_order").rowsBetween(Window.unboundedPreceding, 0)
+    summed = lambda c: F.coalesce(F.sum(c).over(running), F.lit(0))
+    found = all_rows.select("_point", summed("_n").alias("n"), summed("_sum").cast("decimal(30,2)").alias("total")).filter("_point IS NOT NULL")
+    return found.select("_point.*", "n", "total")
+
+
+def corrected_versions(rows: DataFrame, key: str = "customer_id") -> DataFrame:
+    """A version for every time at which any batch changed a key, late ones in their true place.
+
+    `rows` has at most one row for each batch and key, with updated_at and the batch's seq.
+    Of rows with one time the one of the earliest batch stands. `late` marks a version
+    whose batch came after one that had already sent a later change.
+    """
+    before = Window.partitionBy(key).orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    same_time = Window.partitionBy(key, "updated_at").orderBy("seq")
+    flagged = rows.withColumn("late", F.coalesce(F.max("updated_at").over(before) > F.col("updated_at"), F.lit(False)))
+    standing = flagged.withColumn("_place", F.row_number().over(same_time)).filter("_place = 1").drop("_place")
+    return with_bounds(standing.withColumn("valid_from", F.col("updated_at")), key)
+
+
 def as_of(dim: DataFrame, instant) -> DataFrame:
     """Versions valid at `instant`: valid_from <= t < valid_to (open end allowed)."""
     # As text, the instant is read in the session's zone, UTC, wherever the driver runs.

@@ -75,12 +75,20 @@ APPLY_SCHEMA = StructType(
 )
 
 
-def run_apply(lake: Lake, feeds: dict[str, DataFrame], batches: list[tuple[str, int]], snapshot: bool = False) -> list[dict]:
+def run_apply(
+    lake: Lake, feeds: dict[str, DataFrame], batches: list[tuple[str, int]], snapshot: bool = False, publish: bool = False
+) -> list[dict]:
     """Land and apply batches in order until one fails; later ones are not run.
 
-    All batches are landed first in one pass; if that is refused (an unsafe
+    With `snapshot`, customer history follows every applied batch, with `publish` also
+    Gold of the matched orders. All batches are landed first in one pass; if that is refused (an unsafe
     id), they are landed one by one so the refused batch is the one that fails.
     """
+    with lake.writing():
+        return _apply_in_order(lake, feeds, batches, snapshot, publish)
+
+
+def _apply_in_order(lake: Lake, feeds: dict[str, DataFrame], batches: list[tuple[str, int]], snapshot: bool, publish: bool) -> list[dict]:
     try:
         lake.land_all(batches, batch_lines(feeds))
         landed = True
@@ -106,8 +114,11 @@ def run_apply(lake: Lake, feeds: dict[str, DataFrame], batches: list[tuple[str,
         rows += out
         if out[0]["status"] != "applied":
             stopped = True
-        elif snapshot:
+            continue
+        if snapshot or publish:
             lake.snapshot(b, seq)
+        if publish:
+            lake.publish_matched(b, seq)
     return rows
 
 
@@ -150,6 +161,56 @@ def customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lake.history()
 
 
+def state_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every row that an applied batch inserted or replaced, with the attributes it changed."""
+    lake = _new_lake(spark, "changes")
+    run_apply(lake, common.feeds(spark, tables_dir), _ordered_batches(spark, tables_dir))
+    return lake.change_log()
+
+
+def state_diff(lake: Lake) -> DataFrame:
+    """Keys inserted, replaced, left unchanged and among these sent again, per applied batch and entity, from the commit log."""
+    out = []
+    for b in lake.applied():
+        info = lake.done()[(b, "applied")]
+        for r in info["rows"]:
+            c = info["changes"][r["entity"]]
+            out.append((b, r["entity"], c["insert"], c["replace"], r["state_rows"] - c["insert"] - c["replace"], c["resend"]))
+    return lake.spark.createDataFrame(out, "batch_id string, entity string, inserted bigint, replaced bigint, unchanged bigint, resent bigint")
+
+
+def state_diff_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each applied batch did to the state: the audit trail of the upserts."""
+    lake = _new_lake(spark, "diff")
+    run_apply(lake, common.feeds(spark, tables_dir), _ordered_batches(spark, tables_dir))
+    return state_diff(lake)
+
+
+MATCHED_SCHEMA = StructType(
+    [
+        StructField("batch_id", StringType()),
+        StructField("published_orders", LongType()),
+        StructField("published_revenue", DecimalType(30, 2)),
+        StructField("held_orders", LongType()),
+        StructField("held_revenue", DecimalType(30, 2)),
+        StructField("newly_held", LongType()),
+        StructField("released", LongType()),
+    ]
+)
+
+
+def publish_matched_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold after every applied batch from the orders that match, and how many are held, newly held and released."""
+    lake = _new_lake(spark, "matched")
+    run_apply(lake, common.feeds(spark, tables_dir), _ordered_batches(spark, tables_dir), publish=True)
+    rows = []
+    for b in lake.applied():
+        info = lake.done()[(b, "matched")]
+        values = [info[f.name] for f in MATCHED_SCHEMA.fields[1:]]
+        rows.append((b, *[Decimal(v) if isinstance(v, str) else v for v in values]))
+    return spark.createDataFrame(rows, MATCHED_SCHEMA)
+
+
 GOLD_SCHEMA = StructType(
     [StructField("model", StringType()), StructField("rows", LongType()), StructField("published", BooleanType())]
 )
@@ -186,13 +247,21 @@ REFRESH_SCHEMA = StructType(
 )
 
 
-def refresh(lake: Lake, feeds: dict[str, DataFrame], batches: list[tuple[str, int]]) -> list[tuple]:
+def refresh(lake: Lake, feeds: dict[str, DataFrame], batches: list[tuple[str, int]], take_over: bool = False) -> list[tuple]:
     """Every batch end to end: land, apply, source checks, snapshot, Gold, model checks.
 
+    The run holds the lake; another one is refused until it has finished, unless it takes
+    over after a crash.
+
     A landing, apply or source-check failure fails the batch and stops the
     run; failed model checks only keep that batch's Gold unpublished.
     Steps already in the lake's log are skipped, so this also resumes.
     """
+    with lake.writing(take_over):
+        return _refresh_in_order(lake, feeds, batches)
+
+
+def _refresh_in_order(lake: Lake, feeds: dict[str, DataFrame], batches: list[tuple[str, int]]) -> list[tuple]:
     out: list[tuple] = []
     stopped = False
     history_rows = 0
@@ -232,8 +301,8 @@ def incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def resume(lake_root: str, spark: SparkSession, feeds: dict[str, DataFrame], batches: list[tuple[str, int]]) -> list[tuple]:
-    """Continue a stopped refresh in the lake at `lake_root`."""
-    return refresh(Lake(spark, lake_root), feeds, batches)
+    """Continue a refresh that was killed in the lake at `lake_root`, in its place."""
+    return refresh(Lake(spark, lake_root), feeds, batches, take_over=True)
 
 
 def resume_after_stop(spark: SparkSession, tables_dir: str, stop_after: tuple[int, str] = (5, "state:customers")) -> DataFrame:

@@ -407,6 +407,49 @@ class Lake:
             )
         return self.done()[key]
 
+    def publish_matched(self, batch_id: str, seq: int) -> dict:
+        """Publishes Gold from the orders that found their customer version and product; the rest are held.
+
+        All orders are tried again after every batch, so a held one is released as soon as
+        what it lacks has arrived. Held rows are kept with what each lacks. The model
+        checks run before the log publishes the tables.
+        """
+        key = (batch_id, "matched")
+        if key in self.done():
+            return self.done()[key]
+        folder = self._attempt("matched", batch_id)
+        models = G.build_models(self.state("orders"), self.state("products"), self.history())
+        tried = models.fact_orders.withColumn("lacks", G.lacking())
+        tried.withColumn("held", F.size("lacks") > 0).write.parquet(f"{folder}/orders")
+        models.dim.write.parquet(f"{folder}/dim_customer_scd2")
+        tried = self.spark.read.parquet(f"{folder}/orders")
+        fact, held = tried.filter(~F.col("held")).select(*G.FACT_COLUMNS), tried.filter("held").select(*G.FACT_COLUMNS)
+        staged = G.Models(dim=self.spark.read.parquet(f"{folder}/dim_customer_scd2"), fact=fact)
+        staged.revenue_by_city.write.parquet(f"{folder}/revenue_by_city")
+        tables = {**self.tables(staged), "held_orders": held}
+        failed = G.gate(G.MODEL_CHECKS, "model", tables).filter(~F.col("passed")).collect()
+        before = self.held_orders()
+        before = (held.limit(0) if before is None else before).select("order_id", F.lit(True).alias("was_held"))
+        amount = lambda rows: F.coalesce(F.sum(F.when(rows, F.col("order_amount"))), F.lit(0)).cast(G.REVENUE)
+        is_held, was_held = F.col("held"), F.col("was_held").isNotNull()
+        totals = tried.join(before, "order_id", "left").agg(
+            F.count_if(~is_held).alias("published_orders"),
+            amount(~is_held).alias("published_revenue"),
+            F.count_if(is_held).alias("held_orders"),
+            amount(is_held).alias("held_revenue"),
+            F.count_if(is_held & ~was_held).alias("newly_held"),
+            F.count_if(~is_held & was_held).alias("released"),
+        )
+        self.record(
+            batch_id, "matched", seq=seq, folder=folder, published=not failed, failed=sorted(r.check_name for r in failed), **totals.first().asDict()
+        )
+        return self.done()[key]
+
+    def held_orders(self) -> DataFrame | None:
+        """The orders held after the last batch, with what each lacks; None before any was tried."""
+        tried = [(info["seq"], info["folder"]) for (_, s), info in self.done().items() if s == "matched"]
+        return self.spark.read.parquet(f"{max(tried)[1]}/orders").filter("held") if tried else None
+
 
 def metric_row(batch_id: str, entity: str, metrics) -> dict:
     """The counts of one batch and entity; `metrics` is None for an entity without rows."""

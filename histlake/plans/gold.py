@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from histlake.operators import gold as G
 from histlake.operators import quality as Q
+from histlake.operators import temporal as T
 from histlake.operators.joins import keyed_join
 from histlake.plans import common
+from histlake.plans.history import correct_history
 from histlake.plans.replay import Replay, keep
 from histlake.plans.state import state_output
 
@@ -133,6 +135,56 @@ def orders_per_version(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def restated_revenue_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders and revenue by city as published, beside those under the corrected customer history."""
+    fact = warehouse(spark, tables_dir).models.fact
+    published = fact.select("customer_id", "ordered_at", "order_amount", F.col("customer_city_at_order").alias("published"))
+    corrected = T.dimension(correct_history(spark, tables_dir))
+    both = T.point_in_time_by_order(published, corrected)
+    amount, nothing = F.col("order_amount").cast(G.REVENUE), F.lit(0).cast(G.REVENUE)
+    sides = [
+        F.struct(F.col(city).alias("city"), F.lit(i).alias("side"), F.when(F.lit(i == 0), amount).otherwise(nothing).alias("published"), F.when(F.lit(i == 1), amount).otherwise(nothing).alias("corrected"))
+        for i, city in enumerate(("published", "customer_city_at_order"))
+    ]
+    return both.select(F.inline(F.array(*sides))).groupBy("city").agg(
+        F.count_if(F.col("side") == 0).alias("published_orders"),
+        F.sum("published").cast(G.REVENUE).alias("published_revenue"),
+        F.count_if(F.col("side") == 1).alias("corrected_orders"),
+        F.sum("corrected").cast(G.REVENUE).alias("corrected_revenue"),
+    )
+
+
+#: Days compared on either side of a tier change.
+AROUND = 30
+
+
+def spend_around_tier_change(spark: SparkSession, tables_dir: str, days: int = AROUND) -> DataFrame:
+    """Orders and revenue in the days before and after tier changes, by the tiers left and entered.
+
+    Only changes whose days on both sides lie within the applied batches count. The
+    figures are differences of running totals at three instants for each change, so
+    overlapping changes cost no pair of order and change.
+    """
+    lh = warehouse(spark, tables_dir)
+    order = Window.partitionBy("customer_id").orderBy("valid_from")
+    steps = lh.models.dim.select(
+        "customer_id", F.col("tier").alias("from_tier"), F.lead("tier").over(order).alias("to_tier"), F.lead("valid_from").over(order).alias("t")
+    ).filter("from_tier != to_tier")
+    span = F.expr(f"INTERVAL {days} DAYS")
+    applied = lh.replay.batches.filter(F.col("seq") < lh.replay.limit())
+    first, last = applied.agg(F.min("window_start")).scalar(), applied.agg(F.max("window_end")).scalar()
+    changes = steps.filter((F.col("t") - span >= first) & (F.col("t") + span <= last))
+    points = changes.select("*", F.posexplode(F.array(F.col("t") - span, F.col("t"), F.col("t") + span)).alias("place", "point"))
+    totals = T.totals_before(points, lh.orders, "customer_id", "ordered_at", "order_amount")
+    # A total enters its side with a plus where the side ends and with a minus where it starts.
+    sign = {"before": F.when(F.col("place") == 1, 1).when(F.col("place") == 0, -1).otherwise(0), "after": F.when(F.col("place") == 2, 1).when(F.col("place") == 1, -1).otherwise(0)}
+    figures = []
+    for side, s in sign.items():
+        figures.append(F.sum(s * F.col("n")).cast("bigint").alias(f"orders_{side}"))
+        figures.append(F.sum(F.when(s > 0, F.col("total")).when(s < 0, -F.col("total")).otherwise(0)).cast(G.REVENUE).alias(f"revenue_{side}"))
+    return totals.groupBy("from_tier", "to_tier").agg(F.count_if(F.col("place") == 1).alias("changes"), *figures)
+
+
 def tombstone_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders placed while their customer's version was a tombstone."""
     lh = warehouse(spark, tables_dir)

@@ -7,12 +7,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from histlake import session
 from histlake.contracts import CUSTOMERS, TIERS
+from histlake.operators import conform as C
 from histlake.operators import quality as Q
 from histlake.operators import temporal as T
 from histlake.operators.gold import month_of
 from histlake.operators.ordering import ordered_row_numbers
 from histlake.plans import common
+from histlake.plans import replay as R
 
 HISTORY_COLUMNS = (*CUSTOMERS.fields, "valid_from", "valid_to")
 
@@ -75,6 +78,29 @@ def history_changes_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def write_corrected(spark: SparkSession, tables_dir: str, folder: str) -> None:
+    """Writes the corrected history to `folder`/versions, and the ambiguous rows left out of it to `folder`/ambiguous.
+
+    Every batch counts, also those an apply refuses. A customer whose newest time in a
+    batch holds two sets of attributes gives no version there; these rows are for review.
+    """
+    feed = R.with_seq(common.feeds(spark, tables_dir)["customers"], common.batches(spark, tables_dir))
+    valid = C.valid_rows(C.flag_rows(feed, CUSTOMERS, carry=R.BATCH_COLS), CUSTOMERS).persist()
+    at = [*R.BATCH_COLS, CUSTOMERS.key, CUSTOMERS.version]
+    newest = C.newest_per_key(valid, CUSTOMERS, R.BATCH_COLS)
+    ambiguous = C.version_conflicts(valid, CUSTOMERS, R.BATCH_COLS).select(*at).join(newest.select(*at), at, "left_semi")
+    T.corrected_versions(newest.join(ambiguous, at, "left_anti")).select(*HISTORY_COLUMNS, "batch_id", "late").write.parquet(f"{folder}/versions")
+    valid.join(ambiguous, at, "left_semi").select("batch_id", *CUSTOMERS.fields).write.parquet(f"{folder}/ambiguous")
+    valid.unpersist()
+
+
+def correct_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer history with late changes in their true place, written beside the preserved one."""
+    folder = session.work_dir(spark, "corrected-history")
+    write_corrected(spark, tables_dir, folder)
+    return spark.read.parquet(f"{folder}/versions")
+
+
 # The instant customer_as_of reports.
 AS_OF_INSTANT = dt.datetime(2025, 7, 1)
 

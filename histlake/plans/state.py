@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from histlake.contracts import CONTRACTS, CUSTOMERS, ENTITIES
 from histlake.operators import merge as M
-from histlake.operators.joins import keyed_join
+from histlake.operators import temporal as T
 from histlake.plans import common
 from histlake.plans.replay import Replay
 
@@ -88,8 +88,7 @@ def late_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many batches after the month they were placed orders first arrived.
 
     Arrival is the lowest applied batch with a valid row of the order; home
-    is the batch whose window holds its current ordered_at. feed_batches has
-    one row per batch, so the window lookup is a broadcast range join.
+    is the batch whose window holds its current ordered_at, looked up by day.
     """
     r = common.replay(spark, tables_dir)
     er = r.entities["orders"]
@@ -97,10 +96,11 @@ def late_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
         er.valid.filter(F.col("seq") < r.limit()).groupBy("order_id").agg(F.min("seq").alias("arrival_seq"))
     )
     state = r.state("orders").select("order_id", "ordered_at", "order_amount")
-    windows = r.batches.select(F.col("seq").alias("home_seq"), "window_start", "window_end")
+    days = F.explode(F.sequence(F.to_date("window_start"), F.to_date("window_end"))).alias("day")
+    windows = r.batches.select(F.col("seq").alias("home_seq"), "window_start", "window_end", days)
     homed = state.join(
-        F.broadcast(windows),
-        (F.col("ordered_at") >= F.col("window_start")) & (F.col("ordered_at") < F.col("window_end")),
+        windows,
+        (F.to_date("ordered_at") == F.col("day")) & (F.col("ordered_at") >= F.col("window_start")) & (F.col("ordered_at") < F.col("window_end")),
         "left",
     )
     return (
@@ -131,19 +131,16 @@ def order_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def product_name_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders whose product was named differently when ordered than now.
 
-    The name at order time comes from an as-of join to the accepted product
-    versions (a product has at most one per batch), salted for hot products.
+    The name at order time is that of the latest accepted version until then,
+    carried forward in time order.
     """
     r = common.replay(spark, tables_dir)
-    versions = (
-        r.entities["products"].newest.filter(F.col("seq") < r.limit())
-        .select("product_id", F.col("updated_at").alias("_v_at"), F.col("product_name").alias("_v_name"))
-        .dropDuplicates(["product_id", "_v_at"])
+    versions = r.entities["products"].newest.filter(F.col("seq") < r.limit()).select(
+        "product_id", "updated_at", F.col("product_name").alias("name_at_order")
     )
     orders = r.state("orders").select("order_id", "product_id", "ordered_at")
     current = r.state("products").select("product_id", F.col("product_name").alias("current_name"))
-    named = keyed_join(orders, versions, "product_id", "inner", F.col("_v_at") <= F.col("ordered_at"))
-    at_order = named.groupBy("order_id", "product_id", "ordered_at").agg(F.max_by("_v_name", "_v_at").alias("name_at_order"))
+    at_order = T.as_of_join(orders, versions, "product_id", "ordered_at", "updated_at", ["name_at_order"])
     return (
         at_order.join(current, "product_id")
         .filter(F.col("name_at_order").isNotNull() & F.col("current_name").isNotNull())

@@ -13,26 +13,24 @@ Two ways in:
     answer that counts per URL, the page envelopes and their records; only
     the pointer walk itself, one small group of URLs per chain, runs in a
     grouped pandas function;
-  * `RestOrdersSource`, a Python data source that follows many chains in
-    parallel, one input partition per start URL, against a live service.
+  * `extract_orders` follows many chains in parallel against a live service,
+    each inside the task that holds its start URL.
 """
 
 from __future__ import annotations
 
-import json
 import time
 import urllib.error
 import urllib.request
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from urllib.parse import parse_qs, urlparse
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import StructType
 
 from histlake.sources import records as R
 
@@ -296,20 +294,11 @@ def fetch_with_retry(transport, url: str, sleep: Callable[[float], None] = time.
 
 
 class CapturedTransport:
-    """Replays recorded answers of one chain: a URL's n-th request gets its n-th recorded answer.
+    """Replays recorded answers of one chain: a URL's n-th request gets its n-th recorded answer."""
 
-    Reads only that chain's rows of a captured-pages Parquet table
-    (chain_id, seq, url, status, retry_after, body) on the executor.
-    """
-
-    def __init__(self, path: str, chain_id: str):
-        import pyarrow.dataset as ds
-
-        table = ds.dataset(path).to_table(
-            columns=["seq", "url", "status", "retry_after", "body"], filter=ds.field("chain_id") == chain_id
-        )
+    def __init__(self, answers: Iterable[dict]):
         self.answers: dict[str, list] = {}
-        for row in sorted(table.to_pylist(), key=lambda r: r["seq"]):
+        for row in sorted(answers, key=lambda r: r["seq"]):
             self.answers.setdefault(row["url"], []).append(row)
         self.asked: dict[str, int] = {}
 
@@ -324,61 +313,46 @@ class CapturedTransport:
         return r["status"], headers, r["body"] or ""
 
 
-class _StartUrl(InputPartition):
-    def __init__(self, chain_id: str, url: str):
-        self.chain_id = chain_id
-        self.url = url
-
-
-class _Reader(DataSourceReader):
-    def __init__(self, options: dict):
-        self.starts = json.loads(options["starts"])
-        self.token = options.get("token")
-        self.allow_local = options.get("allowLocal", "false") == "true"
-        self.captures = options.get("captures")
-
-    def partitions(self):
-        return [_StartUrl(c, u) for c, u in self.starts]
-
-    def read(self, partition: _StartUrl) -> Iterator[tuple]:
-        if self.captures:
-            transport, sleep = CapturedTransport(self.captures, partition.chain_id), (lambda _s: None)
-        else:
-            transport, sleep = HttpTransport(self.token), time.sleep
-        pages: list[list] = []
-
-        def fetch(url: str) -> Page:
-            page, recs = fetch_with_retry(transport, url, sleep)
-            if page.kind == OK:
-                pages.append(recs)
-            return page
-
-        result = walk(partition.url, fetch, allow_local=self.allow_local)
-        if result.status != OK:
-            yield (partition.chain_id, result.status, result.reason, None, None, *([None] * len(R.ORDER_FIELDS)))
-            return
-        for page_no, recs in enumerate(pages, start=1):
-            for record_no, r in enumerate(recs, start=1):
-                yield (partition.chain_id, OK, None, page_no, record_no, *[r[f] for f in R.ORDER_FIELDS])
-
-
-class RestOrdersSource(DataSource):
-    """`spark.read.format("rest_orders").option("starts", json).load()`.
-
-    Options: starts, a JSON list of [chain_id, start_url]; token, a bearer
-    token (read from the caller's secret store, never written anywhere);
-    allowLocal, to permit plain HTTP to localhost; captures, the path of
-    recorded answers to replay instead of calling the service. One partition
-    per chain; a failed chain yields only its status row.
-    """
+def chain_rows(chain_id: str, start: str, transport, sleep: Callable[[float], None], allow_local: bool) -> Iterator[tuple]:
+    """The records of one chain with page and record numbers, or one row with the reason it failed."""
+    pages: list[list] = []
+
+    def fetch(url: str) -> Page:
+        page, records = fetch_with_retry(transport, url, sleep)
+        if page.kind == OK:
+            pages.append(records)
+        return page
 
-    @classmethod
-    def name(cls) -> str:
-        return "rest_orders"
+    result = walk(start, fetch, allow_local=allow_local)
+    if result.status != OK:
+        yield (chain_id, result.status, result.reason, None, None, *([None] * len(R.ORDER_FIELDS)))
+        return
+    for page_no, records in enumerate(pages, start=1):
+        for record_no, r in enumerate(records, start=1):
+            yield (chain_id, OK, None, page_no, record_no, *[r[f] for f in R.ORDER_FIELDS])
+
+
+NUMBERS = ("page_no", "record_no")
+EXTRACT_COLUMNS = ("chain_id", "status", "reason", *NUMBERS, *R.ORDER_FIELDS)
+
+
+def extract_orders(starts: DataFrame, token: str | None = None, allow_local: bool = False) -> DataFrame:
+    """Orders of many cursor chains, each walked inside a task: chain_id, status, reason, page_no, record_no and the fields.
+
+    `starts` has chain_id and start, the first URL; its partitions are walked in
+    parallel, so no list of chains is ever gathered in one place. A failed chain gives
+    only its status row. `token` is sent as bearer token; `allow_local` permits plain HTTP
+    to localhost. A column answers (seq, url, status, retry_after, body) replays recorded
+    answers instead of calling the service.
+    """
+    recorded = "answers" in starts.columns
+    kind = pa.schema([(c, pa.int64() if c in NUMBERS else pa.string()) for c in EXTRACT_COLUMNS])
 
-    def schema(self) -> StructType | str:
-        fields = ", ".join(f"{f} string" for f in R.ORDER_FIELDS)
-        return f"chain_id string, status string, reason string, page_no bigint, record_no bigint, {fields}"
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chain in batch.to_pylist():
+                transport, sleep = (CapturedTransport(chain["answers"]), lambda _: None) if recorded else (HttpTransport(token), time.sleep)
+                rows = chain_rows(chain["chain_id"], chain["start"], transport, sleep, allow_local)
+                yield pa.RecordBatch.from_pylist([dict(zip(EXTRACT_COLUMNS, r)) for r in rows], kind)
 
-    def reader(self, schema: StructType) -> DataSourceReader:
-        return _Reader(self.options)
+    return starts.mapInArrow(run, ", ".join(f"{c} {'bigint' if c in NUMBERS else 'string'}" for c in EXTRACT_COLUMNS))

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from histlake import session
 from histlake.llm import text_arrays as T
-from histlake.llm.rows import documents
+from histlake.llm.rows import documents, written
 
 POSITIVES = 3000
 UNLABELLED = 9000
@@ -36,6 +36,8 @@ REJECTED_FROM = 0.7
 BEGINNINGS = (4, 6, 8)
 PIECE = 6
 BINS = 1 << 21
+#: Standard errors between its shares that make a bin telling.
+ERRORS = 5.0
 
 
 def features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -81,11 +83,11 @@ class Model:
         return 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
 
 
-def telling_bins(counts_p: np.ndarray, n_p: int, counts_u: np.ndarray, n_u: int, errors: float = 5.0) -> np.ndarray:
-    """Bins whose share among toxic texts is many standard errors from that among all."""
-    p, u = counts_p / n_p, counts_u / n_u
+def is_telling(counts_p, n_p: int, counts_u, n_u: int):
+    """Whether a bin's share among toxic texts is many standard errors from that among all; for arrays and columns alike."""
+    gap = counts_p / n_p - counts_u / n_u
     both = (counts_p + counts_u + 1) / (n_p + n_u + 1)
-    return np.flatnonzero(np.abs(p - u) > errors * np.sqrt(both * (1 - both) * (1 / n_p + 1 / n_u)))
+    return gap * gap > ERRORS**2 * both * (1 - both) * (1 / n_p + 1 / n_u)
 
 
 def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, steps: int = 1500, rate: float = 0.1) -> Model:
@@ -93,7 +95,7 @@ def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, ste
     if not toxic or not unlabelled:
         return Model(np.zeros(0, np.int64), np.zeros(0), float(np.log(prior / (1 - prior))))
     count = lambda texts: np.bincount(np.concatenate([*texts, np.zeros(0, np.int64)]).astype(np.int64), minlength=BINS)
-    bins = telling_bins(count(toxic), len(toxic), count(unlabelled), len(unlabelled))
+    bins = np.flatnonzero(is_telling(count(toxic), len(toxic), count(unlabelled), len(unlabelled)))
     place = np.full(BINS, -1)
     place[bins] = np.arange(len(bins))
 
@@ -138,10 +140,28 @@ def bins_of(batches):
         yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(rows, pa.list_(pa.int32()))], ["toxic", "bins"])
 
 
+def only(telling: np.ndarray):
+    """Leaves only the telling bins in the column bins."""
+
+    def run(batches):
+        for batch in batches:
+            lists = batch.column("bins")
+            flat = lists.flatten().to_numpy()
+            kept = np.isin(flat, telling)
+            before = np.concatenate([[0], np.cumsum(kept)])
+            ends = before[np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])]
+            bins = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat[kept], pa.int32()))
+            yield pa.RecordBatch.from_arrays([batch.column("toxic"), bins], ["toxic", "bins"])
+
+    return run
+
+
 def train(docs: DataFrame, labels: DataFrame) -> Model:
     """Fits a model to labels (doc_id, toxic) outside the held-out third.
 
     The ids are drawn first, so the texts are read once and only the drawn ones move.
+    Bins are counted in Spark; the driver gets the telling ones of each drawn text only,
+    so its memory does not grow with the length of texts.
     """
     marks = labels.where(F.col("toxic").isNotNull() & ~F.coalesce(held_out(F.col("doc_id")), F.lit(True)))
     n, toxic = marks.agg(F.count("*"), F.sum((F.col("toxic") == 1).cast("long"))).first()
@@ -151,9 +171,15 @@ def train(docs: DataFrame, labels: DataFrame) -> Model:
     others = docs.where(~held_out(F.col("doc_id"))).select("doc_id", F.lit(0).alias("toxic")).orderBy(order).limit(UNLABELLED)
     drawn = F.broadcast(chosen.unionByName(others))
     texts = docs.select("doc_id", F.col("text").cast("string")).join(drawn, "doc_id").select("toxic", "text")
-    sample = texts.mapInArrow(bins_of, "toxic int, bins array<int>").toArrow()
-    rows = [np.asarray(x.values) for x in sample.column("bins").combine_chunks()] if sample.num_rows else []
-    is_toxic = sample.column("toxic").to_pylist()
+    kind = "toxic int, bins array<int>"
+    sample = written(texts.mapInArrow(bins_of, kind), "toxicity-sample")
+    sizes = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
+    if len(sizes) < 2:
+        return fit([], [], prior)
+    found = sample.select("toxic", F.explode("bins").alias("bin")).groupBy("bin").agg(F.sum("toxic").alias("p"), F.sum(1 - F.col("toxic")).alias("u"))
+    telling = found.where(is_telling(F.col("p"), sizes[1], F.col("u"), sizes[0])).select("bin").toPandas()["bin"].to_numpy()
+    small = sample.mapInArrow(only(telling), kind).toArrow()
+    rows, is_toxic = [np.asarray(x.values) for x in small.column("bins").combine_chunks()], small.column("toxic").to_pylist()
     return fit([r for r, t in zip(rows, is_toxic) if t], [r for r, t in zip(rows, is_toxic) if not t], prior)
 
 

@@ -1,9 +1,9 @@
 """Exact duplicates by digest, against an index that persists between batches.
 
 Two texts are equal when they are identical once white space is deleted. The
-index is a Parquet table of known digests, bucketed and sorted by digest: a new
-batch is compared with it by a sort-merge anti-join that shuffles the batch
-only, and its new digests are appended.
+index is a Parquet table of known digests, bucketed and sorted by digest: the distinct
+digests of a new batch are compared with it by a sort-merge join that shuffles the batch
+only, and the new ones are appended.
 
 Defined cases: a null text counts as empty, and empty texts equal each other; of
 equal texts the one with the most code points stays, then the one with the
@@ -33,33 +33,37 @@ class DigestIndex:
     """Digests of all texts seen so far, stored in `path`.
 
     `path` must be readable by all executors. The number of buckets is fixed when
-    the index is created; each should hold no more digests than one task can sort.
+    the index is created and stored beside it; each should hold no more digests than one
+    task can sort. Opening an index with another number fails.
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
         self.spark = spark
-        self.path = path
         self.buckets = buckets
         self.name = "digest_index_" + hashlib.md5(path.encode()).hexdigest()[:16]
+        layout = session.stored(spark, f"{path}-layout", "json", "buckets int")
+        if layout is None:
+            spark.createDataFrame([(buckets,)], "buckets int").write.json(f"{path}-layout")
+        elif layout.first().buckets != buckets:
+            raise ValueError(f"the index has {layout.first().buckets} buckets, not {buckets}")
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} (digest BINARY, keep_id BIGINT, group_size BIGINT) USING parquet "
             f"CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS LOCATION '{path}'"
         )
 
-    def known(self) -> DataFrame:
-        return self.spark.table(self.name)
-
-    def append(self, groups: DataFrame) -> None:
-        """Adds the groups whose digest is not indexed yet, one file for each bucket."""
-        new = groups.join(self.known().hint("merge"), "digest", "left_anti")
-        new.select("digest", "keep_id", "group_size").repartition(self.buckets, "digest").write.insertInto(self.name)
-        self.spark.catalog.refreshTable(self.name)
+    def compared(self, groups: DataFrame) -> DataFrame:
+        """digest, keep_id, group_size and is_new for groups of equal texts: known ones keep what the index holds."""
+        known = self.spark.table(self.name).select("digest", F.struct("keep_id", "group_size").alias("held"))
+        found = groups.repartition(self.buckets, "digest").join(known.hint("merge"), "digest", "left")
+        is_new = F.col("held").isNull()
+        own = F.struct(F.col("best.doc_id").alias("keep_id"), "group_size")
+        return found.select("digest", F.when(is_new, own).otherwise(F.col("held")).alias("held"), is_new.alias("is_new")).select("digest", "held.*", "is_new")
 
     def add(self, docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
         """Indexes a batch and tells for each of its documents which one stays.
 
-        Returns doc_id, digest, keep_id, and group_size, the number of equal
-        texts in the batch that brought the digest.
+        Returns doc_id, digest, keep_id, group_size, the number of equal texts in the
+        batch that brought the digest, and is_new, whether this batch did.
         """
         rows = written(
             docs.select(
@@ -68,18 +72,18 @@ class DigestIndex:
             "digests",
         )
         best = F.min(F.struct((-F.col("chars")).alias("fewer"), "doc_id"))
-        groups = rows.groupBy("digest").agg(best.alias("best"), F.count("*").alias("group_size"))
-        self.append(groups.select("digest", F.col("best.doc_id").alias("keep_id"), "group_size"))
-        # Read by path, not by bucket: both sides are then shuffled, and adaptive
-        # execution can split the partition that holds a very large group.
-        index = self.spark.read.schema("digest BINARY, keep_id BIGINT, group_size BIGINT").parquet(self.path)
-        return rows.join(index, "digest").select("doc_id", "digest", "keep_id", "group_size")
+        groups = written(self.compared(rows.groupBy("digest").agg(best.alias("best"), F.count("*").alias("group_size"))), "digest-groups")
+        new = groups.where("is_new").select("digest", "keep_id", "group_size")
+        new.repartition(self.buckets, "digest").write.insertInto(self.name)
+        self.spark.catalog.refreshTable(self.name)
+        # Adaptive execution can split the partition that holds a very large group.
+        return rows.join(groups, "digest").select("doc_id", "digest", "keep_id", "group_size", "is_new")
 
 
 def deduplicate(docs: DataFrame, index: DigestIndex) -> DataFrame:
     """The documents of a batch whose text is new, one for each text, with all their columns."""
     id_key = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
-    found = index.add(docs).where("doc_id <=> keep_id")
+    found = index.add(docs).where("is_new AND doc_id <=> keep_id")
     return keep_rows(docs, [digest(), id_key], found.select("digest", id_key))
 
 

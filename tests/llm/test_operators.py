@@ -1,6 +1,7 @@
 """Each operator against a brute-force statement of its result, on small odd tables."""
 
 import hashlib
+import math
 import os
 import re
 from collections import Counter
@@ -42,6 +43,23 @@ def test_index_remembers_earlier_batches(spark):
     assert [tuple(r) for r in again] == [(4, "c", "x")]
 
 
+def test_a_batch_delivered_twice_is_new_once(spark):
+    index = exact_dedup.fresh_index(spark)
+    batch = spark.createDataFrame([(i, f"text {i % 30}") for i in range(50)], "doc_id long, text string")
+    assert [exact_dedup.deduplicate(batch, index).count() for _ in range(2)] == [30, 0]
+    assert {(r.doc_id % 30 == r.keep_id, r.is_new) for r in index.add(batch).collect()} == {(True, False)}
+
+
+def test_an_index_keeps_its_buckets_and_is_not_shuffled(spark, tmp_path):
+    exact_dedup.DigestIndex(spark, f"{tmp_path}/index", 16)
+    with pytest.raises(ValueError):
+        exact_dedup.DigestIndex(spark, f"{tmp_path}/index", 8)
+    index = exact_dedup.DigestIndex(spark, f"{tmp_path}/index", 16)
+    groups = spark.createDataFrame([(bytearray(b"x"), (1,), 1)], "digest binary, best struct<doc_id: long>, group_size long")
+    plan = index.compared(groups)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "SortMergeJoin" in plan
+
+
 def test_near_copies_join_components(spark, folder):
     rows = {r.doc_id: r for r in near_dedup.near_components(spark, folder(ODD)).collect()}
     assert {i: r.component_id for i, r in rows.items() if r.component_id != i} == {5: 4, 8: 3}
@@ -183,6 +201,20 @@ def test_top_k_equals_all_products(spark, folder):
     assert sorted(tuple(r) for r in top_k.nearest(spark, path).collect()) == want
 
 
+@pytest.mark.parametrize("size", [1e5, 5e6, 1e12])
+def test_top_k_is_exact_for_large_components_and_short_vectors(spark, folder, size):
+    rng = np.random.default_rng(8)
+    vectors = [(i, [float(x) for x in rng.normal(size=6 - i % 2) * size]) for i in range(150)]
+    whole = {i: [math.floor(x * 1024) for x in v] for i, v in vectors}
+    want = set()
+    for q in (0, 100):
+        score = {i: sum(a * b for a, b in zip(v, whole[q])) for i, v in whole.items() if i != q}
+        best = sorted(score, key=lambda i: (-score[i], i))[:10]
+        want |= {(q, k + 1, i, min(score[i], 2**63 - 1)) for k, i in enumerate(best)}
+    found = top_k.nearest(spark, folder([], embeddings=(vectors, "vec_id long, embedding array<double>"))).collect()
+    assert {tuple(r) for r in found} == want
+
+
 def test_toxic_words_count_anywhere_in_unspaced_text_and_compounds():
     """The texts are made up for the test: random characters, with a mild insult far inside the toxic ones."""
     rng = np.random.default_rng(5)

@@ -123,7 +123,8 @@ class Lake:
         """Append finished steps to the log in one small write."""
         self._marks.check()
         rows = [(b, step, json.dumps(info, default=str, sort_keys=True)) for b, step, info in entries]
-        self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").json(self._log_path())
+        lines = F.inline(F.array(*[F.struct(*[F.lit(v).alias(f.name) for v, f in zip(r, LOG_SCHEMA.fields)]) for r in rows]))
+        self.spark.range(1, numPartitions=1).select(lines).write.mode("append").json(self._log_path())
         for b, step, text in rows:
             self.done()[(b, step)] = json.loads(text)
         for b, step, _ in rows:

@@ -19,7 +19,7 @@ from __future__ import annotations
 import json
 import os
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
 import ahocorasick
 import numpy as np
@@ -38,7 +38,9 @@ NEVER = 1 << 62
 NONE = -1
 
 #: Words, and pairs of tokens, that a worker remembers; beyond it starts again.
-REMEMBERED = 500_000
+REMEMBERED = 400_000
+#: Texts encoded or decoded at once.
+ROWS = 500
 
 #: Letters or digits with at most one space before, contractions, other characters, then
 #: white space, of which the last before a word is left to it.
@@ -164,12 +166,19 @@ class Found(dict):
         return found
 
 
+def parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches of at most ROWS rows, so that no worker holds the tokens of very many texts."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, ROWS):
+            yield batch.slice(first, ROWS)
+
+
 def encode(docs: DataFrame, kept: list[str], vocabulary: Vocabulary, text: str = "text") -> DataFrame:
     """The `kept` columns and ids, the token ids of the whole text."""
     encoder = docs.sparkSession.sparkContext.broadcast(Encoder(vocabulary))
 
     def run(batches):
-        for batch in batches:
+        for batch in parts(batches):
             packed = [encoder.value.encode(t.as_py() or "") for t in batch.column(batch.num_columns - 1)]
             starts = np.cumsum([0, *map(len, packed)]) // 4
             ids = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(np.frombuffer(b"".join(packed), "<i4")))
@@ -188,7 +197,7 @@ def decode(rows: DataFrame, kept: list[str], vocabulary: Vocabulary) -> DataFram
     pieces = pa.array([vocabulary.pieces.get(i, b"") for i in range(unknown + 1)], pa.large_binary())
 
     def run(batches):
-        for batch in batches:
+        for batch in parts(batches):
             lists = batch.column(batch.num_columns - 1)
             ids = np.asarray(lists.flatten().fill_null(unknown))
             found = pieces.take(pa.array(np.where((ids >= 0) & (ids < unknown), ids, unknown)))

@@ -105,6 +105,22 @@ def newest_per_key(valid: DataFrame, contract: Contract, batch_cols: Sequence[st
     return valid.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
+def newest_and_conflicts(valid: DataFrame, contract: Contract, batch_cols: Sequence[str] = ("batch_id",)) -> DataFrame:
+    """As `newest_per_key`, with `conflict`: whether the key holds two attribute sets at one time in the batch."""
+    batch = Window.partitionBy(contract.key, *batch_cols)
+    by_time = batch.orderBy(F.col(contract.version).desc())
+    version = F.struct(*contract.attributes)
+    neighbour = F.lag(F.struct(F.col(contract.version).alias("at"), version.alias("version"))).over(by_time)
+    differs = (F.col("_next.at") == F.col(contract.version)) & ~F.col("_next.version").eqNullSafe(version)
+    return (
+        valid.withColumns({"_next": neighbour, "_rn": F.row_number().over(by_time)})
+        .withColumn("_differs", F.coalesce(differs, F.lit(False)))
+        .withColumn("conflict", F.max("_differs").over(batch))
+        .filter("_rn = 1")
+        .drop("_next", "_rn", "_differs")
+    )
+
+
 def conflicting_batches(flagged: DataFrame, contract: Contract, batch_cols: Sequence[str] = ("batch_id",)) -> DataFrame:
     """Batches where some key and time hold two attribute sets among valid rows.
 

@@ -49,43 +49,43 @@ def stale_updates(
 
 
 INSERT, REPLACE, RESEND = "insert", "replace", "resend"
-CHANGE_COLUMNS = ("operation", "previous_updated_at", "changed_fields")
+CHANGE_COLUMNS = ("operation", "previous_updated_at", "changed_fields", "replaced_by")
 
 
-def classified(incoming: DataFrame, current: DataFrame | None, contract: Contract) -> DataFrame:
-    """Incoming rows (one for each key) with what an upsert does with them.
+def classified(rows: DataFrame, contract: Contract, place: str) -> DataFrame:
+    """Rows with what an upsert does with them, when batches are applied in the order of `place`.
 
-    `operation` is insert, replace (strictly newer), resend (the current row again), or
-    the kind of a violation as in `stale_updates`. A replacement carries the time of the
-    row it replaces and the names of the attributes that differ.
+    `rows` has at most one row for each key and place. `operation` is insert, replace
+    (strictly newer), resend (the current row again), or the kind of a violation as in
+    `stale_updates`. A replacement carries the time of the row it replaces and the names
+    of the attributes that differ. Up to the first batch with a violation, the row before
+    is the current one; no later batch may be applied without asking again.
     """
-    key, ts = contract.key, contract.version
-    cols = state_columns(contract)
-    if current is None:
-        facts = (F.lit(INSERT), F.lit(None).cast("timestamp"), F.lit(None).cast("array<string>"))
-        return incoming.select(*cols, *[f.alias(n) for f, n in zip(facts, CHANGE_COLUMNS)])
-    old = current.select(F.col(key).alias("_k"), F.struct(ts, "_hash", *contract.attributes).alias("_old"))
+    ts, attributes = contract.version, sorted(contract.attributes)
+    before = F.lag(F.struct(ts, *attributes)).over(Window.partitionBy(contract.key).orderBy(place))
+    differ = F.array_compact(F.array(*[F.when(~F.col(a).eqNullSafe(F.col(f"_old.{a}")), F.lit(a)) for a in attributes]))
     newer = F.col(ts) > F.col(f"_old.{ts}")
     operation = (
         F.when(F.col("_old").isNull(), INSERT)
         .when(newer, REPLACE)
         .when(F.col(ts) < F.col(f"_old.{ts}"), OLDER)
-        .when(F.col("_hash") != F.col("_old._hash"), SAME_TIME_CHANGED)
+        .when(F.size(differ) > 0, SAME_TIME_CHANGED)
         .otherwise(RESEND)
     )
-    differ = [F.when(~F.col(a).eqNullSafe(F.col(f"_old.{a}")), F.lit(a)) for a in sorted(contract.attributes)]
-    return incoming.join(old, F.col(key) == F.col("_k"), "left").select(
-        *cols,
-        operation.alias("operation"),
-        F.when(newer, F.col(f"_old.{ts}")).alias("previous_updated_at"),
-        F.when(newer, F.array_compact(F.array(*differ))).alias("changed_fields"),
-    )
+    facts = (operation, F.when(newer, F.col(f"_old.{ts}")), F.when(newer, differ))
+    return rows.withColumn("_old", before).select(*rows.columns, *[f.alias(n) for f, n in zip(facts, CHANGE_COLUMNS)])
+
+
+def with_successor(rows: DataFrame, contract: Contract, place: str) -> DataFrame:
+    """Classified rows with `replaced_by`, the batch whose row next takes their place, null if none does."""
+    later = Window.partitionBy(contract.key).orderBy(place).rowsBetween(1, Window.unboundedFollowing)
+    return rows.withColumn("replaced_by", F.first(F.when(F.col("operation") == REPLACE, F.col("batch_id")), ignorenulls=True).over(later))
 
 
 def newest_changes(changes: DataFrame, contract: Contract) -> DataFrame:
     """The state that a log of inserted and replacing rows amounts to: each key's newest row."""
     newest = Window.partitionBy(contract.key).orderBy(F.col(contract.version).desc())
-    return changes.withColumn("_place", F.row_number().over(newest)).where("_place = 1").select(*state_columns(contract))
+    return changes.withColumn("_place", F.row_number().over(newest)).where("_place = 1").drop("_place")
 
 
 def upsert_newer(current: DataFrame, incoming: DataFrame, contract: Contract) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql.types import (
 
 from histlake import session
 from histlake.contracts import CONTRACTS, ENTITIES
-from histlake.functions.encoding import grid_digests
+from histlake.functions.encoding import multiset_digest
 from histlake.operators import gold as G
 from histlake.operators import landing as L
 from histlake.plans import common
@@ -57,9 +57,7 @@ def verify_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def verify_lake(spark: SparkSession, root: str) -> DataFrame:
     """Verification of every batch found in a lake's landing area."""
-    lines = L.read_lines(spark, root)
-    grid = lines.select("batch_id", "entity").distinct()
-    return L.verify(spark, root, grid_digests(lines, grid))
+    return L.verify(spark, root, multiset_digest(L.read_lines(spark, root), ["batch_id", "entity"]))
 
 
 APPLY_SCHEMA = StructType(
@@ -88,16 +86,23 @@ def run_apply(
         return _apply_in_order(lake, feeds, batches, snapshot, publish)
 
 
-def _apply_in_order(lake: Lake, feeds: dict[str, DataFrame], batches: list[tuple[str, int]], snapshot: bool, publish: bool) -> list[dict]:
+def _prepared(lake: Lake, feeds: dict[str, DataFrame], batches: list[tuple[str, int]]) -> bool:
+    """Lands and conforms all batches in one pass; False if landing refuses one of them."""
+    if not batches:
+        return True
+    ids = [b for b, _ in batches]
     try:
-        lake.land_all(batches, batch_lines(feeds))
-        landed = True
+        lake.land_all(batches, batch_lines(feeds), after_data=lambda: [lake.reached(b, "land:data") for b in ids])
     except L.LandingError:
-        landed = False
+        return False
+    lake.conform(ids)
+    return True
+
+
+def _apply_in_order(lake: Lake, feeds: dict[str, DataFrame], batches: list[tuple[str, int]], snapshot: bool, publish: bool) -> list[dict]:
+    landed = _prepared(lake, feeds, batches)
     rows: list[dict] = []
     stopped = False
-    if landed:
-        lake.conform([b for b, _ in batches])
     for b, seq in batches:
         if stopped:
             rows += [{"batch_id": b, "entity": e, "status": "not_run"} for e in ENTITIES]
@@ -262,6 +267,7 @@ def refresh(lake: Lake, feeds: dict[str, DataFrame], batches: list[tuple[str, in
 
 
 def _refresh_in_order(lake: Lake, feeds: dict[str, DataFrame], batches: list[tuple[str, int]]) -> list[tuple]:
+    landed = _prepared(lake, feeds, batches)
     out: list[tuple] = []
     stopped = False
     history_rows = 0
@@ -270,7 +276,8 @@ def _refresh_in_order(lake: Lake, feeds: dict[str, DataFrame], batches: list[tup
             out.append((b, "not_run", None, None, None, None))
             continue
         try:
-            lake.land(b, seq, batch_lines(feeds, b))
+            if not landed:
+                lake.land(b, seq, batch_lines(feeds, b))
         except L.LandingError:
             out.append((b, "failed", [], history_rows, None, None))
             stopped = True

@@ -8,7 +8,7 @@ anywhere resumes to the same tables as an uninterrupted run. One run writes at a
 Layout under the lake root, besides `bronze/` (see `histlake.operators.landing`):
 
     quarantine/<entity>/batch_id=<b>/   rejected rows of a batch
-    clean/<entity>/batch_id=<b>/        conformed rows of a batch
+    clean/<entity>/batch_id=<b>/        conformed rows of a batch, with what they do to the state
     changes/<entity>/<b>-<attempt>/     rows that b inserted or replaced, with what it did
     base/<entity>/<b>-<attempt>/        state after b, compacted
     history/batch_id=<b>/               customer versions opened by b's snapshot
@@ -38,7 +38,7 @@ from pyspark.sql.types import BooleanType, StringType, StructField, StructType,
 
 from histlake import session
 from histlake.contracts import CONTRACTS, CUSTOMERS, ENTITIES
-from histlake.functions.encoding import canonical_line, grid_digests
+from histlake.functions.encoding import canonical_line, grid_digests, multiset_digest
 from histlake.operators import conform as C
 from histlake.operators import gold as G
 from histlake.operators import landing as L
@@ -158,25 +158,40 @@ class Lake:
         folders = [c["folder"] for c in logged if c[M.INSERT] + c[M.REPLACE]]
         return self.spark.read.schema(_change_schema(entity)).parquet(*folders) if folders else None
 
-    def state(self, entity: str, as_of: str | None = None) -> DataFrame | None:
-        """State after the last applied batch (or after `as_of`), or None before any.
+    def _stored(self, entity: str, applied: list[str]) -> DataFrame | None:
+        """The rows among which each key's newest one is its state after `applied`; None if there are none.
 
-        The latest compacted state up to then is the base; rows changed since take the
-        place of the base's rows of the same key.
+        They are the latest compacted state up to then and the rows changed since.
         """
+        bases = [b for b in applied if (b, "compacted") in self.done()]
+        since = applied[applied.index(bases[-1]) + 1 :] if bases else applied
+        columns = [*CONTRACTS[entity].columns, "batch_id"]
+        changes = self._changes(entity, since)
+        rows = None if changes is None else changes.select(columns)
+        if not bases:
+            return rows
+        base = self.spark.read.schema(_state_schema(entity)).parquet(self.done()[(bases[-1], "compacted")]["folders"][entity]).select(columns)
+        return base if rows is None else base.unionByName(rows)
+
+    def state(self, entity: str, as_of: str | None = None) -> DataFrame | None:
+        """State after the last applied batch (or after `as_of`), or None before any."""
         applied = self.applied()
         if as_of is not None:
             applied = applied[: applied.index(as_of) + 1]
         if not applied:
             return None
-        bases = [b for b in applied if (b, "compacted") in self.done()]
-        since = applied[applied.index(bases[-1]) + 1 :] if bases else applied
-        changes = self._changes(entity, since)
-        newest = None if changes is None else M.newest_changes(changes, CONTRACTS[entity])
-        if not bases:
-            return newest if newest is not None else self.spark.createDataFrame([], _state_schema(entity))
-        base = self.spark.read.schema(_state_schema(entity)).parquet(self.done()[(bases[-1], "compacted")]["folders"][entity])
-        return base if newest is None else M.replace_by_key(base, newest, CONTRACTS[entity])
+        c = CONTRACTS[entity]
+        together = len({self.done()[(b, "conformed")]["pass"] for b in applied}) == 1
+        if together and not any((b, "compacted") in self.done() for b in applied):
+            # Conformed in one pass, each row knows which batch replaces it.
+            changes = self._changes(entity, applied)
+            newest = None if changes is None else changes.filter(~F.coalesce(F.col("replaced_by").isin(applied), F.lit(False)))
+        else:
+            stored = self._stored(entity, applied)
+            newest = None if stored is None else M.newest_changes(stored, c)
+        if newest is None:
+            newest = self.spark.createDataFrame([], _change_schema(entity))
+        return newest.withColumn("_hash", C.row_hash(c.attributes)).select(*M.state_columns(c))
 
     def compact(self) -> None:
         """Writes the current state of every entity as the new base; readers see the same rows before and after."""
@@ -192,7 +207,7 @@ class Lake:
         for e in ENTITIES:
             changes = self._changes(e, self.applied())
             if changes is not None:
-                out = out.unionByName(changes.select("batch_id", F.lit(e).alias("entity"), F.col(CONTRACTS[e].key).alias("key"), "updated_at", *M.CHANGE_COLUMNS))
+                out = out.unionByName(changes.select("batch_id", F.lit(e).alias("entity"), F.col(CONTRACTS[e].key).alias("key"), "updated_at", "operation", "previous_updated_at", "changed_fields"))
         return out
 
     def _attempt(self, *parts: str) -> str:
@@ -245,9 +260,7 @@ class Lake:
         return lines.filter(F.col("batch_id").isin(batches))
 
     def verify(self, batches: list[str]) -> DataFrame:
-        lines = self._landed(batches)
-        grid = lines.select("batch_id", "entity").distinct()
-        return L.verify(self.spark, self.root, grid_digests(lines, grid), batches)
+        return L.verify(self.spark, self.root, multiset_digest(self._landed(batches), ["batch_id", "entity"]), batches)
 
     def read_batches(self, batches: list[str]) -> dict[str, DataFrame]:
         """The landed rows of some batches per entity, all-string contract fields."""
@@ -260,38 +273,67 @@ class Lake:
             ).select("batch_id", *[F.col(f"_r.{f}").alias(f) for f in c.fields])
         return out
 
-    def conform(self, batches: list[str], feeds: dict[str, DataFrame] | None = None) -> None:
+    def conform(self, batches: list[str], feeds: dict[str, DataFrame] | None = None, again: bool = False) -> None:
         """Verifies, quarantines, cleans and counts landed batches, all that wait in one pass for each entity.
 
+        The same pass finds what each batch does to the state when those before it are
+        applied: a key's rows of all batches, and its stored ones, meet in one shuffle.
         Which batches then change the state is decided by `apply`, in their order.
         """
-        waiting = [b for b in batches if (b, "conformed") not in self.done()]
+        waiting = [b for b in batches if again or (b, "conformed") not in self.done()]
         if not waiting:
             return
         refused: dict[str, str] = {}
         for r in self.verify(waiting).filter(F.col("status") != "ok").collect():
             refused.setdefault(r.batch_id, f"verify: {r.reason}")
         feeds = feeds or self.read_batches(waiting)
-        usable = ~F.col("batch_id").isin(list(refused))
+        usable = [b for b in waiting if b not in refused]
+        landed = {(r.batch, r.entity): r.rows for r in L.read_manifests(self.spark, self.root).filter(F.col("batch").isin(usable)).collect()}
 
-        def prepare(e: str) -> dict:
+        def prepare(e: str) -> dict[str, dict]:
+            """Each usable batch's counts: the rows rejected, those by operation, and whether versions conflict."""
             c = CONTRACTS[e]
-            flagged = C.flag_rows(feeds[e], c).persist()
-            metrics = {m.batch_id: m for m in C.batch_metrics(flagged, c).collect()}
-            _write_partition(C.quarantine(flagged, c).filter(usable), self.path("quarantine", e))
-            _write_partition(C.conform(flagged.filter(usable), c).select(*C.clean_columns(c), "_hash"), self.path("clean", e))
-            flagged.unpersist()
-            return metrics
-
-        metrics = each(ENTITIES, prepare)
-        entries = []
+            flagged = C.flag_rows(feeds[e].filter(F.col("batch_id").isin(usable)), c)
+            _write_partition(C.quarantine(flagged, c), self.path("quarantine", e))
+            rows = flagged.filter("_valid").select("batch_id", *c.columns)
+            stored = self._stored(e, self.applied())
+            if stored is not None:
+                rows = rows.unionByName(stored.select(F.lit(None).cast("string").alias("batch_id"), *c.columns))
+            place = F.coalesce(F.array_position(F.lit(usable), F.col("batch_id")), F.lit(0))
+            newest = C.newest_and_conflicts(rows.repartition(c.key).withColumn("_place", place), c, ("_place",))
+            rows = M.with_successor(M.classified(newest, c, "_place"), c, "_place").filter("_place > 0").drop("_place")
+            _write_partition(rows, self.path("clean", e))
+            counts = {b: {"rejected": 0, "conflict": False, "operations": {}} for b in usable}
+            for r in self._written("quarantine", e, "batch_id string").filter(F.col("batch_id").isin(usable)).groupBy("batch_id").count().collect():
+                counts[r.batch_id]["rejected"] = r["count"]
+            clean = self._written("clean", e, "conflict boolean, operation string, batch_id string").filter(F.col("batch_id").isin(usable))
+            for r in clean.groupBy("batch_id", "operation").agg(F.count("*").alias("n"), F.max("conflict").alias("conflict")).collect():
+                counts[r.batch_id]["operations"][r.operation] = r.n
+                counts[r.batch_id]["conflict"] |= r.conflict
+            return counts
+
+        found = each(ENTITIES, prepare) if usable else {}
+        entries, run = [], uuid.uuid4().hex
+        before = self.applied()[-1] if self.applied() else None
         for b in waiting:
-            own = {e: metrics[e].get(b) for e in ENTITIES}
-            if any(m is not None and m.conflicts for m in own.values()):
-                refused.setdefault(b, "same-time conflict")
-            entries.append((b, "conformed", {"refused": refused.get(b), "rows": [metric_row(b, e, m) for e, m in own.items()]}))
+            if b in refused:
+                rows, effects = metric_rows(b, {e: feeds[e].filter(F.col("batch_id") == b) for e in ENTITIES}), {}
+            else:
+                own = {e: found[e][b] for e in ENTITIES}
+                effects = {e: n["operations"] for e, n in own.items()}
+                counts = {e: {"input": landed[(b, e)], "accepted_unique": sum(effects[e].values()), "rejected": n["rejected"]} for e, n in own.items()}
+                rows = [metric_row(b, e, m) for e, m in counts.items()]
+                if any(n["conflict"] for n in own.values()):
+                    refused[b] = "same-time conflict"
+            entries.append((b, "conformed", {"refused": refused.get(b), "rows": rows, "effects": effects, "follows": before, "pass": run}))
+            before = b
         self.record_many(entries)
 
+    def _written(self, folder: str, entity: str, schema: str) -> DataFrame:
+        """Some columns of the rows that conforming wrote, none if it has written nothing."""
+        found = session.stored(self.spark, self.path(folder, entity), schema=schema)
+        return self.spark.createDataFrame([], schema) if found is None else found
+
     def apply(
         self, batch_id: str, seq: int, first_load: bool = False, feeds: dict[str, DataFrame] | None = None
     ) -> list[dict]:
@@ -306,37 +348,24 @@ class Lake:
         if key in self.done():
             return self.done()[key]["rows"]
         self.conform([batch_id], feeds)
+        last = self.applied()[-1:]
+        if [self.done()[(batch_id, "conformed")]["follows"]] != (last or [None]):
+            # Conformed for another state than the one it now meets.
+            self.conform([batch_id], feeds, again=True)
         found = self.done()[(batch_id, "conformed")]
         rows = [dict(r) for r in found["rows"]]
         if found["refused"]:
             return self._fail(batch_id, seq, rows, reason=found["refused"])
-        sent = {r["entity"]: r["accepted_unique"] for r in rows}
-
-        def classify(e: str) -> tuple[DataFrame | None, dict[str, int]]:
-            """What the batch does to one entity's state, and how many rows do it."""
-            if not sent[e]:
-                return None, {}
-            c = CONTRACTS[e]
-            folder = self.path("clean", e)
-            clean = session.stored(self.spark, f"{folder}/batch_id={batch_id}", schema=_state_schema(e), base=folder)
-            current = self.state(e)
-            if current is not None:
-                current = current.join(clean.select(c.key), c.key, "left_semi")
-            changes = M.classified(clean, current, c).persist()
-            return changes, {r.operation: r["count"] for r in changes.groupBy("operation").count().collect()}
-
-        work = each(ENTITIES, classify)
-        if any(counts.get(kind) for _, counts in work.values() for kind in (M.OLDER, M.SAME_TIME_CHANGED)):
+        if any(counts.get(kind) for counts in found["effects"].values() for kind in (M.OLDER, M.SAME_TIME_CHANGED)):
             return self._fail(batch_id, seq, rows, reason="stale update")
-        known = {r["entity"]: r["state_rows"] for b in self.applied()[-1:] for r in self.done()[(b, "applied")]["rows"]}
+        known = {r["entity"]: r["state_rows"] for b in last for r in self.done()[(b, "applied")]["rows"]}
 
         def write(e: str) -> dict:
-            changes, counts = work[e]
+            counts = found["effects"][e]
             folder = self._attempt("changes", e, batch_id)
             if counts.get(M.INSERT) or counts.get(M.REPLACE):
-                changes.filter(F.col("operation") != M.RESEND).write.parquet(folder)
-            if changes is not None:
-                changes.unpersist()
+                clean = self.spark.read.schema(_change_schema(e)).option("basePath", self.path("clean", e)).parquet(self.path("clean", e, f"batch_id={batch_id}"))
+                clean.filter(F.col("operation") != M.RESEND).write.parquet(folder)
             self.reached(batch_id, f"state:{e}")
             return {"folder": folder, **{kind: counts.get(kind, 0) for kind in (M.INSERT, M.REPLACE, M.RESEND)}}
 
@@ -375,7 +404,14 @@ class Lake:
         """Append the versions the customer state after `batch_id` opens; once per batch."""
         key = (batch_id, "snapshot")
         if key not in self.done():
-            opened = T.snapshot(self.versions(exclude=batch_id), self.state("customers", batch_id))
+            before = self.applied()[: self.applied().index(batch_id)]
+            if set(before[-1:]) <= set(self.snapshotted()):
+                # Every key has its current row as open version, so just the rows that the batch changed open another.
+                changed = self._changes("customers", [batch_id])
+                changed = self.spark.createDataFrame([], _change_schema("customers")) if changed is None else changed
+                opened = changed.select(*CUSTOMERS.fields, F.col(CUSTOMERS.version).alias("valid_from"))
+            else:
+                opened = T.snapshot(self.versions(exclude=batch_id), self.state("customers", batch_id))
             _write_partition(opened.withColumn("batch_id", F.lit(batch_id)), self.path("history"))
             n = self.spark.read.parquet(self.path("history")).filter(F.col("batch_id") == batch_id).count()
             self.record(batch_id, "snapshot", seq=seq, opened=n)
@@ -385,15 +421,19 @@ class Lake:
         """Rebuild dimension, fact and revenue for `batch_id`; publish if every model check passes."""
         key = (batch_id, "gold")
         if key not in self.done():
-            models = G.build_models(self.state("orders"), self.state("products"), self.history())
-            built = {"dim_customer_scd2": models.dim, "fact_orders": models.fact_orders, "revenue_by_city": models.revenue_by_city}
-            def write(n: str) -> None:
-                built[n].write.mode("overwrite").parquet(self.path("gold", f"batch={batch_id}", n))
+            staged: dict[str, DataFrame] = {}
+
+            def write(n: str, rows: DataFrame) -> None:
+                path = self.path("gold", f"batch={batch_id}", n)
+                rows.write.mode("overwrite").parquet(path)
+                staged[n] = self.spark.read.schema(rows.schema).parquet(path)
                 self.reached(batch_id, f"gold:{n}")
 
-            each(MODELS, write)
-            staged = {n: self.spark.read.parquet(self.path("gold", f"batch={batch_id}", n)) for n in MODELS}
+            # Each model is built from those already written, so nothing is joined twice.
+            write("dim_customer_scd2", T.dimension(self.history()))
+            write("fact_orders", G.fact_orders(self.state("orders"), self.state("products"), staged["dim_customer_scd2"]))
             staged_models = G.Models(dim=staged["dim_customer_scd2"], fact=staged["fact_orders"])
+            write("revenue_by_city", staged_models.revenue_by_city)
             failed = G.gate(G.MODEL_CHECKS, "model", self.tables(staged_models)).filter(~F.col("passed")).collect()
             totals = staged["fact_orders"].agg(F.count(F.lit(1)).alias("n"), F.sum("order_amount").cast(G.REVENUE).alias("r")).first()
             sizes = each(MODELS, lambda n: totals.n if n == "fact_orders" else staged[n].count())
@@ -479,11 +519,12 @@ def _change_schema(entity: str) -> StructType:
     """Columns and types of an entity's change rows, as its contract gives them."""
     c = CONTRACTS[entity]
     empty = SparkSession.active().createDataFrame([], StructType([StructField("batch_id", StringType()), *c.raw_schema.fields]))
-    return M.classified(C.flag_rows(empty, c), None, c).schema
+    return M.with_successor(M.classified(C.flag_rows(empty, c).select(*c.columns, "batch_id"), c, "batch_id"), c, "batch_id").schema
 
 
 def _state_schema(entity: str) -> StructType:
-    return StructType([f for f in _change_schema(entity).fields if f.name not in M.CHANGE_COLUMNS])
+    fields = [f for f in _change_schema(entity).fields if f.name not in M.CHANGE_COLUMNS]
+    return StructType([*fields, StructField("_hash", StringType())])
 
 
 def batch_lines(feeds: dict[str, DataFrame], batch_id: str | None = None) -> DataFrame:

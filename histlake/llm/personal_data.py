@@ -9,8 +9,8 @@ from dates, amounts and the like, and from numbers that fail a rule's check. All
 candidates are not taught as either. The threshold is calibrated on candidates that the
 trees did not learn from, both kinds weighing the same.
 
-Everything runs as DataFrame expressions; the trees are fitted on at most SAMPLED
-candidates. Defined cases: a null text is empty; positions are code points, the end
+Everything runs as DataFrame expressions; the trees learn from all known candidates,
+equal formats counted together. Defined cases: a null text is empty; positions are code points, the end
 exclusive; where nothing is known to be personal nothing is added.
 """
 
@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 from histlake.llm.rows import documents, whole_text, written
 
-SAMPLED = 20_000
 PRECISION = 0.98
 
 #: Each kind with its pattern, and what a text must contain for a search to be worth it.
@@ -149,31 +148,42 @@ def examined(docs: DataFrame) -> DataFrame:
     return written(spans.select("doc_id", "row_key", F.transform("base", lambda s: s.dropFields("found")).alias("base"), candidates, national), "personal-spans")
 
 
-def selected(facts: DataFrame) -> DataFrame:
-    """row_key and added, the candidates that the trees select beside the rules' spans."""
+def proposed(facts: DataFrame) -> DataFrame:
+    """Every candidate: row_key, place, format, what is known of it, and whether it overlaps a rule's span."""
     rows = facts.select("row_key", "base", F.explode("candidates").alias("c"))
     overlaps = F.exists("base", lambda b: (b["start"] < F.col("c.end")) & (b["end"] > F.col("c.start")))
-    rows = rows.select("row_key", "c.*", overlaps.alias("in_rules"))
+    return rows.select("row_key", "c.*", overlaps.alias("in_rules"))
+
+
+def taught(facts: DataFrame) -> DataFrame:
+    """All that the trees can learn from or be checked on: each format with its label, fold and how often it occurs."""
+    rows = proposed(facts)
     label = F.when(F.col("in_rules"), 1).otherwise(F.col("known")).alias("label")
     known = rows.select(*FEATURES, label, F.xxhash64("row_key", "start").alias("order")).where("label is not null")
     national = facts.select("row_key", F.posexplode("national").alias("place", "n")).select("n.*", F.lit(1).alias("label"), F.xxhash64("row_key", "place", F.lit("national")).alias("order"))
     examples = facts.sparkSession.createDataFrame([(x,) for x in ORDINARY_EXAMPLES], "found string")
     examples = examples.select(*shape(F.col("found")), F.lit(0).alias("label"), F.xxhash64("found").alias("order"))
+    every = known.unionByName(national).unionByName(examples)
+    return every.groupBy(*FEATURES, "label", F.pmod("order", F.lit(4)).alias("fold")).agg(F.count("*").alias("n"))
+
+
+def selected(facts: DataFrame) -> DataFrame:
+    """row_key and added, the candidates that the trees select beside the rules' spans."""
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    sample = written(vectors.transform(known.unionByName(national).orderBy("order").limit(SAMPLED).unionByName(examples)).select("features", "label", "order"), "personal-sample")
-    training, rest = sample.where("order % 4 != 0"), sample.where("order % 4 = 0")
+    formats = written(vectors.transform(taught(facts)).select("features", "label", "fold", "n"), "personal-formats")
+    training, rest = formats.where("fold != 0"), formats.where("fold = 0")
     none = facts.select("row_key", F.array().cast("array<struct<start: int, end: int>>").alias("added")).limit(0)
-    sizes = {r["label"]: r["count"] for r in training.groupBy("label").count().collect()}
+    sizes = {r["label"]: r["n"] for r in training.groupBy("label").agg(F.sum("n").alias("n")).collect()}
     if len(sizes) < 2:
         return none
-    weight = F.when(F.col("label") == 1, 1 / sizes[1]).otherwise(1 / sizes[0]) * sum(sizes.values()) / 2
+    weight = F.when(F.col("label") == 1, 1 / sizes[1]).otherwise(1 / sizes[0]) * F.col("n") * sum(sizes.values()) / 2
     model = GBTClassifier(maxIter=8, maxDepth=3, seed=1, weightCol="weight").fit(training.withColumn("weight", weight))
     chance = F.round(vector_to_array("probability")[1], 3)
-    counts = model.transform(rest).groupBy(chance.alias("chance")).agg(F.sum("label").alias("personal"), F.count("*").alias("n")).collect()
+    counts = model.transform(rest).groupBy(chance.alias("chance")).agg(F.sum(F.col("label") * F.col("n")).alias("personal"), F.sum("n").alias("n")).collect()
     threshold = least_chance([(r["chance"], r["personal"], r["n"] - r["personal"]) for r in counts])
     if threshold is None:
         return none
-    found = model.transform(vectors.transform(rows.where("not in_rules and coalesce(known, 1) = 1"))).where(chance >= threshold)
+    found = model.transform(vectors.transform(proposed(facts).where("not in_rules and coalesce(known, 1) = 1"))).where(chance >= threshold)
     return found.groupBy("row_key").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("added"))
 
 

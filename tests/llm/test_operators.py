@@ -245,3 +245,11 @@ def test_every_job_takes_an_empty_table(spark, folder):
     )
     for job in jobs:
         assert job(spark, path).count() == 0, job.__name__
+
+
+def test_every_known_candidate_is_taught(spark):
+    # Made-up texts of dates and card numbers, more than any fixed share would hold.
+    docs = spark.range(25).selectExpr("id doc_id", "repeat('on 2024-03-05, card 4111 1111 1111 1111; ', 1000) text")
+    formats = personal_data.taught(personal_data.examined(docs)).collect()
+    assert sum(r.n for r in formats if r.label == 1) == 25_000
+    assert sum(r.n for r in formats if r.label == 0) == 25_000 + len(personal_data.ORDINARY_EXAMPLES)

@@ -21,7 +21,7 @@ REJECT_REASON = "contract_validation_failed"
 
 
 def row_hash(columns: Sequence[str]) -> Column:
-    """SHA-256 of the typed attribute values, nulls and microseconds included.
+    """SHA-256 (32 bytes) of the typed attribute values, nulls and microseconds included.
 
     Each value is written as its length, a colon and its text (a dash for
     null), so distinct value lists never give the same input.
@@ -30,7 +30,7 @@ def row_hash(columns: Sequence[str]) -> Column:
     for c in columns:
         text = F.col(c).cast("string")
         parts.append(F.coalesce(F.concat(F.length(text).cast("string"), F.lit(":"), text), F.lit("-")))
-    return F.sha2(F.concat_ws(",", *parts), 256)
+    return F.unhex(F.sha2(F.concat_ws(",", *parts), 256))
 
 
 def flag_rows(feed: DataFrame, contract: Contract, carry: Sequence[str] = ("batch_id",)) -> DataFrame:

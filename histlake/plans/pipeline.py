@@ -34,7 +34,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import BinaryType, BooleanType, StringType, StructField, StructType, TimestampType
 
 from histlake import session
 from histlake.contracts import CONTRACTS, CUSTOMERS, ENTITIES
@@ -524,7 +524,7 @@ def _change_schema(entity: str) -> StructType:
 
 def _state_schema(entity: str) -> StructType:
     fields = [f for f in _change_schema(entity).fields if f.name not in M.CHANGE_COLUMNS]
-    return StructType([*fields, StructField("_hash", StringType())])
+    return StructType([*fields, StructField("_hash", BinaryType())])
 
 
 def batch_lines(feeds: dict[str, DataFrame], batch_id: str | None = None) -> DataFrame:

@@ -40,6 +40,11 @@ def test_a_batch_writes_only_what_it_changes(spark, applied):
     assert counts[("b1", "orders")] == (3, 0, 0, 0)
 
 
+def test_reading_the_state_moves_no_rows(spark, applied):
+    for e in ("customers", "orders", "products"):
+        assert "Exchange" not in applied.state(e)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_compaction_changes_nothing_for_readers(spark, applied):
     read = lambda made: {e: sorted(tuple(r) for r in made.state(e).collect()) for e in ("customers", "orders", "products")}
     before = read(applied)

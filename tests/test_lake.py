@@ -57,3 +57,19 @@ def test_conflicting_batch_changes_nothing_and_stops_the_run(spark, tmp_path_fac
     assert status[("b3", "customers")] == "not_run"
     assert lake.applied() == ["b1"]
     assert sorted(r.customer_id for r in lake.state("customers").collect()) == ["K10", "K11", "K13"]
+
+
+def test_a_batch_is_judged_by_the_state_it_meets(spark, tmp_path_factory, scratch):
+    # Made-up feed: b2 is refused for two versions of K11 at one time, so b3 meets the state after b1.
+    customers = scenario.CUSTOMERS + [
+        ("b2", "K11", "Emeka Obi", "emeka@shop.test", "lagos", "gold", "0", scenario.LEFT),
+        ("b3", "K10", "Noor Haddad", "noor@shop.test", "faro", "gold", "0", "2025-04-01 00:00:00"),
+    ]
+    folder = scenario.write_tables(spark, str(tmp_path_factory.mktemp("judged")), customers=customers)
+    lake, ids = Lake(spark, scratch), ["b1", "b2", "b3"]
+    lake.land_all([(b, i) for i, b in enumerate(ids, 1)], batch_lines(common.feeds(spark, folder)))
+    lake.conform(ids)
+    assert [lake.apply(b, i)[0]["status"] for i, b in enumerate(ids, 1)] == ["applied", "failed", "applied"]
+    changed = lake.change_log().filter("batch_id = 'b3'").collect()
+    assert [(r.key, r.operation, str(r.previous_updated_at)) for r in changed] == [("K10", "replace", "2025-03-04 08:00:00")]
+    assert {r.customer_id: r.city for r in lake.state("customers").collect()} == {"K10": "Faro", "K11": None, "K13": "Porto Alegre"}

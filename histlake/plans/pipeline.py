@@ -365,7 +365,7 @@ class Lake:
             folder = self._attempt("changes", e, batch_id)
             if counts.get(M.INSERT) or counts.get(M.REPLACE):
                 clean = self.spark.read.schema(_change_schema(e)).option("basePath", self.path("clean", e)).parquet(self.path("clean", e, f"batch_id={batch_id}"))
-                clean.filter(F.col("operation") != M.RESEND).write.parquet(folder)
+                clean.filter(F.col("operation") != M.RESEND).write.parquet(folder, compression="zstd")
             self.reached(batch_id, f"state:{e}")
             return {"folder": folder, **{kind: counts.get(kind, 0) for kind in (M.INSERT, M.REPLACE, M.RESEND)}}
 
@@ -425,7 +425,7 @@ class Lake:
 
             def write(n: str, rows: DataFrame) -> None:
                 path = self.path("gold", f"batch={batch_id}", n)
-                rows.write.mode("overwrite").parquet(path)
+                rows.write.mode("overwrite").parquet(path, compression="zstd")
                 staged[n] = self.spark.read.schema(rows.schema).parquet(path)
                 self.reached(batch_id, f"gold:{n}")
 
@@ -506,7 +506,7 @@ def metric_rows(batch_id: str, feeds: dict[str, DataFrame]) -> list[dict]:
 
 def _write_partition(df: DataFrame, path: str) -> None:
     """Write `df` into its batch_id partitions, replacing only those partitions."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
+    df.write.mode("overwrite").options(partitionOverwriteMode="dynamic", compression="zstd").partitionBy("batch_id").parquet(path)
 
 
 def _typed_schema(contract) -> StructType:

@@ -12,8 +12,9 @@ Layout under the lake root, besides `bronze/` (see `histlake.operators.landing`)
     changes/<entity>/<b>-<attempt>/     rows that b inserted or replaced, with what it did
     base/<entity>/<b>-<attempt>/        state after b, compacted
     history/batch_id=<b>/               customer versions opened by b's snapshot
-    gold/batch=<b>/<model>/             Gold built for b; published when the log says so
-    matched/<b>-<attempt>/              Gold of the orders that found all they refer to, and the held rest
+    facts/<b>-<attempt>/                order facts after b and the batches conformed with it, each row once
+    gold/batch=<b>/<model>/             dimension and revenue built for b; published when the log says so
+    matched/<b>-<attempt>/              the same for the orders that found all they refer to
     _log/                               one JSON row per finished step
     _writers/                           marks of the runs that wrote the lake
 
@@ -84,6 +85,7 @@ class Lake:
         self.root = root.rstrip("/")
         self.stop_after = stop_after
         self._log_cache: dict[tuple[str, str], dict] | None = None
+        self._fact_logs: dict[str, DataFrame] = {}
         self._marks = WriterMarks(spark, f"{self.root}/_writers")
 
     @contextmanager
@@ -230,7 +232,76 @@ class Lake:
         pub = [(info["seq"], b) for (b, s), info in self.done().items() if s == "gold" and info["published"]]
         if not pub:
             return None
-        return self.spark.read.parquet(self.path("gold", f"batch={max(pub)[1]}", model))
+        last = max(pub)[1]
+        return self.facts(last) if model == "fact_orders" else self.spark.read.parquet(self.path("gold", f"batch={last}", model))
+
+    def _conformed_with(self, batch_id: str) -> tuple[str | None, list[str]]:
+        """The batch applied before those conformed in one pass with `batch_id`, and these in order.
+
+        Only batches that follow each other count. There are none if an applied one took no
+        snapshot: history then lacks its versions.
+        """
+        if set(self.applied()) - set(self.snapshotted()):
+            return batch_id, []
+        found = {b: info for (b, s), info in self.done().items() if s == "conformed" and not info["refused"]}
+        found = {b: info for b, info in found.items() if info["pass"] == found[batch_id]["pass"]}
+        follower = {info["follows"]: b for b, info in found.items()}
+        order = [batch_id]
+        while found[order[0]]["follows"] in found:
+            order.insert(0, found[order[0]]["follows"])
+        while order[-1] in follower:
+            order.append(follower[order[-1]])
+        return found[order[0]]["follows"], order
+
+    def facts(self, batch_id: str) -> DataFrame:
+        """The order fact after `batch_id`: every current order with its product and its customer version.
+
+        Orders are joined once for all batches conformed in one pass, from the state before
+        them, the history and what each changes; the rows say for which batches they hold.
+        """
+        before, order = self._conformed_with(batch_id)
+        key = (order[0] if order else batch_id, "facts")
+        if self.done().get(key, {}).get("batches") != order:
+            folder = self._attempt("facts", key[0])
+            G.fact_log(*self._fact_inputs(before, order)).write.parquet(folder, compression="zstd")
+            self.record(*key, folder=folder, batches=order)
+        folder = self.done()[key]["folder"]
+        if folder not in self._fact_logs:
+            self._fact_logs[folder] = self.spark.read.parquet(folder)
+        place = order.index(batch_id) + 1 if order else 0
+        return self._fact_logs[folder].filter((F.col("since") <= place) & (F.col("until") > place)).select(*G.FACT_COLUMNS)
+
+    def _fact_inputs(self, before: str | None, order: list[str]) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Orders, products and customer versions for `gold.fact_log`: those after `before`, and what `order` brings."""
+        place = lambda c: F.array_position(F.lit(order), F.col(c)).cast("int") if order else F.lit(0)
+
+        def changes(e: str) -> DataFrame:
+            rows = self._written("clean", e, _change_schema(e)).filter(F.col("batch_id").isin(order) & F.col("operation").isin(M.INSERT, M.REPLACE))
+            return rows.withColumn("since", place("batch_id"))
+
+        def stored(e: str) -> DataFrame | None:
+            return None if before is None else self.state(e, before).withColumn("since", F.lit(0))
+
+        def both(old: DataFrame | None, new: DataFrame) -> DataFrame:
+            return new if old is None else old.select(new.columns).unionByName(new)
+
+        replaced = F.col("replaced_by").isNotNull() & F.col("replaced_by").isin(order)
+        orders = changes("orders").withColumn("until", F.when(replaced, place("replaced_by")).otherwise(F.lit(G.ENDLESS)))
+        columns = [c for c in G.FACT_COLUMNS if c in orders.columns]
+        kept = stored("orders")
+        if kept is not None:
+            first = orders.groupBy("order_id").agg(F.min("since").alias("until"))
+            kept = kept.join(first, "order_id", "left").fillna(G.ENDLESS, "until")
+        products = changes("products").filter((F.col("operation") == M.INSERT) | (F.size("changed_fields") > 0))
+        versions = changes("customers").withColumn("valid_from", F.col(CUSTOMERS.version)).select(*CUSTOMERS.fields, "valid_from", "since")
+        if before is not None:
+            known = self.versions().filter(~F.col("batch_id").isin(order)).withColumn("since", F.lit(0))
+            versions = both(known, versions)
+        return (
+            both(kept, orders.select(*columns, "since", "until")),
+            both(stored("products"), products.select("product_id", "product_name", "category", "since")),
+            versions.withColumn("customer_version_key", T.version_key()),
+        )
 
     # -- steps --------------------------------------------------------------
 
@@ -421,33 +492,36 @@ class Lake:
         """Rebuild dimension, fact and revenue for `batch_id`; publish if every model check passes."""
         key = (batch_id, "gold")
         if key not in self.done():
-            staged: dict[str, DataFrame] = {}
-
-            def write(n: str, rows: DataFrame) -> None:
-                path = self.path("gold", f"batch={batch_id}", n)
-                rows.write.mode("overwrite").parquet(path, compression="zstd")
-                staged[n] = self.spark.read.schema(rows.schema).parquet(path)
-                self.reached(batch_id, f"gold:{n}")
-
-            # Each model is built from those already written, so nothing is joined twice.
-            write("dim_customer_scd2", T.dimension(self.history()))
-            write("fact_orders", G.fact_orders(self.state("orders"), self.state("products"), staged["dim_customer_scd2"]))
-            staged_models = G.Models(dim=staged["dim_customer_scd2"], fact=staged["fact_orders"])
-            write("revenue_by_city", staged_models.revenue_by_city)
-            failed = G.gate(G.MODEL_CHECKS, "model", self.tables(staged_models)).filter(~F.col("passed")).collect()
-            totals = staged["fact_orders"].agg(F.count(F.lit(1)).alias("n"), F.sum("order_amount").cast(G.REVENUE).alias("r")).first()
-            sizes = each(MODELS, lambda n: totals.n if n == "fact_orders" else staged[n].count())
+            models = self._staged(batch_id, self.path("gold", f"batch={batch_id}"), self.facts(batch_id))
+            checks = lambda: G.gate(G.MODEL_CHECKS, "model", self.tables(models)).filter(~F.col("passed")).collect()
+            totals = lambda: models.fact.agg(F.count(F.lit(1)).alias("n"), F.sum("order_amount").cast(G.REVENUE).alias("r")).first()
+            found = each([checks, totals, models.dim.count, models.revenue_by_city.count], lambda job: job())
+            failed, sums, versions, cities = found.values()
             self.record(
                 batch_id,
                 "gold",
                 seq=seq,
                 published=not failed,
                 failed=sorted(r.check_name for r in failed),
-                rows=sizes,
-                revenue=None if totals.r is None else str(totals.r),
+                rows=dict(zip(MODELS, (versions, sums.n, cities))),
+                revenue=None if sums.r is None else str(sums.r),
             )
         return self.done()[key]
 
+    def _staged(self, batch_id: str, folder: str, fact: DataFrame) -> G.Models:
+        """Writes the dimension after `batch_id` and the revenue of `fact`, which is stored already."""
+        models = G.Models(dim=T.dimension(self.history()), fact=fact)
+
+        def write(n: str) -> DataFrame:
+            rows = getattr(models, "dim" if n == "dim_customer_scd2" else n)
+            if n != "fact_orders":
+                rows.write.mode("overwrite").parquet(f"{folder}/{n}", compression="zstd")
+                rows = self.spark.read.schema(rows.schema).parquet(f"{folder}/{n}")
+            self.reached(batch_id, f"gold:{n}")
+            return rows
+
+        return G.Models(dim=each(MODELS, write)["dim_customer_scd2"], fact=fact)
+
     def publish_matched(self, batch_id: str, seq: int) -> dict:
         """Publishes Gold from the orders that found their customer version and product; the rest are held.
 
@@ -459,16 +533,9 @@ class Lake:
         if key in self.done():
             return self.done()[key]
         folder = self._attempt("matched", batch_id)
-        models = G.build_models(self.state("orders"), self.state("products"), self.history())
-        tried = models.fact_orders.withColumn("lacks", G.lacking())
-        tried.withColumn("held", F.size("lacks") > 0).write.parquet(f"{folder}/orders")
-        models.dim.write.parquet(f"{folder}/dim_customer_scd2")
-        tried = self.spark.read.parquet(f"{folder}/orders")
+        tried = self.facts(batch_id).withColumn("held", F.size(G.lacking()) > 0)
         fact, held = tried.filter(~F.col("held")).select(*G.FACT_COLUMNS), tried.filter("held").select(*G.FACT_COLUMNS)
-        staged = G.Models(dim=self.spark.read.parquet(f"{folder}/dim_customer_scd2"), fact=fact)
-        staged.revenue_by_city.write.parquet(f"{folder}/revenue_by_city")
-        tables = {**self.tables(staged), "held_orders": held}
-        failed = G.gate(G.MODEL_CHECKS, "model", tables).filter(~F.col("passed")).collect()
+        tables = {**self.tables(self._staged(batch_id, folder, fact)), "held_orders": held}
         before = self.held_orders()
         before = (held.limit(0) if before is None else before).select("order_id", F.lit(True).alias("was_held"))
         amount = lambda rows: F.coalesce(F.sum(F.when(rows, F.col("order_amount"))), F.lit(0)).cast(G.REVENUE)
@@ -481,15 +548,15 @@ class Lake:
             F.count_if(is_held & ~was_held).alias("newly_held"),
             F.count_if(~is_held & was_held).alias("released"),
         )
-        self.record(
-            batch_id, "matched", seq=seq, folder=folder, published=not failed, failed=sorted(r.check_name for r in failed), **totals.first().asDict()
-        )
+        checks = lambda: G.gate(G.MODEL_CHECKS, "model", tables).filter(~F.col("passed")).collect()
+        failed, sums = each([checks, totals.first], lambda job: job()).values()
+        self.record(batch_id, "matched", seq=seq, folder=folder, published=not failed, failed=sorted(r.check_name for r in failed), **sums.asDict())
         return self.done()[key]
 
     def held_orders(self) -> DataFrame | None:
         """The orders held after the last batch, with what each lacks; None before any was tried."""
-        tried = [(info["seq"], info["folder"]) for (_, s), info in self.done().items() if s == "matched"]
-        return self.spark.read.parquet(f"{max(tried)[1]}/orders").filter("held") if tried else None
+        tried = [(info["seq"], b) for (b, s), info in self.done().items() if s == "matched"]
+        return self.facts(max(tried)[1]).withColumn("lacks", G.lacking()).filter(F.size("lacks") > 0) if tried else None
 
 
 def metric_row(batch_id: str, entity: str, metrics) -> dict:

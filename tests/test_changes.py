@@ -1,9 +1,13 @@
 """State as a log of changes, one writer at a time, and Gold from matched orders."""
 
+import os
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from histlake.operators import gold as G
+from histlake.operators import temporal as T
 from histlake.plans import common, lake
 from histlake.plans.pipeline import Lake
 from histlake.plans.writers import LakeTaken, WriterMarks
@@ -81,3 +85,33 @@ def test_a_run_is_refused_while_another_holds_the_lake(spark, scratch):
     with Lake(spark, scratch).writing(), pytest.raises(LakeTaken):
         lake.refresh(Lake(spark, scratch), {}, [])
     assert lake.refresh(Lake(spark, scratch), {}, []) == []
+
+
+def test_one_join_gives_the_facts_after_every_batch(spark, tmp_path_factory, scratch):
+    # Made-up feed: K10 moves twice, T8 is renamed, R100 amended, and customer K14 and product T99 come after their orders.
+    customers = scenario.CUSTOMERS + [
+        ("b3", "K10", "Noor Haddad", "noor@shop.test", "faro", "gold", "0", "2025-04-12 00:00:00"),
+        ("b3", "K14", "Ada Lund", "ada@shop.test", "oslo", "basic", "0", "2025-03-01 00:00:00"),
+    ]
+    orders = scenario.ORDERS + scenario.UNMATCHED + [
+        ("b1", "R106", "K14", "T8", "1", "3", "2025-03-11 00:00:00", "2025-03-11 00:00:00"),
+        ("b2", "R100", "K10", "T8", "1", "9", "2025-04-11 00:00:00", "2025-04-11 00:00:00"),
+        ("b3", "R103", "K10", "T8", "5", "7.25", "2025-04-13 00:00:00", "2025-04-13 00:00:00"),
+    ]
+    products = scenario.PRODUCTS + [("b2", "T8", "Long hose", "Garden", "2025-04-02 00:00:00"), ("b3", "T99", "Rake", "Garden", "2025-05-02 00:00:00")]
+    folder = scenario.write_tables(spark, str(tmp_path_factory.mktemp("facts")), customers=customers, orders=orders, products=products)
+    feeds, made = common.feeds(spark, folder), Lake(spark, scratch)
+
+    def check(*batches):
+        for b in batches:
+            known = made.versions().filter(F.col("batch_id").isin(made.applied()[: made.applied().index(b) + 1]))
+            joined = G.fact_orders(made.state("orders", b), made.state("products", b), T.dimension(T.with_bounds(known)))
+            assert sorted(map(str, made.facts(b).collect())) == sorted(map(str, joined.collect())), b
+
+    lake.run_apply(made, feeds, BATCHES, snapshot=True)
+    check("b1", "b2")
+    assert len(os.listdir(f"{scratch}/facts")) == 1
+    lake.run_apply(made, feeds, [("b3", 3)])
+    check("b3")
+    made.snapshot("b3", 3)
+    check("b3")

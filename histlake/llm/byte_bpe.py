@@ -16,6 +16,7 @@ from __future__ import annotations
 import base64
 import json
 import os
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,8 @@ from histlake.llm.rows import documents, whole_text, written
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 SAMPLED = 16_000
 WORDS = 250_000
+#: Texts whose words are looked up, or whose ids are joined, at once.
+ROWS = 1000
 #: Groups and least number of slots in the table of pairs.
 GROUPS = 65_537
 SLOTS = 600_000
@@ -146,6 +149,13 @@ def starts_of(lists: pa.ListArray) -> np.ndarray:
     return offsets - offsets[0]
 
 
+def parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches of at most ROWS rows and at least one, so that no worker holds the tokens of very many texts."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, ROWS):
+            yield batch.slice(first, ROWS)
+
+
 def look_up(words: pa.Array, ids: pa.Array):
     """Replaces the last column, lists of words, by the ids of known words and the unknown ones.
 
@@ -154,9 +164,7 @@ def look_up(words: pa.Array, ids: pa.Array):
     size = np.diff(starts_of(ids))
 
     def run(batches):
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in parts(batches):
             lists = batch.column(batch.num_columns - 1)
             flat, start = lists.flatten(), starts_of(lists)
             place = pc.index_in(flat, value_set=words)
@@ -182,9 +190,7 @@ def join_pieces(pieces: pa.Array):
         return pa.Array.from_buffers(pa.binary(), len(starts) - 1, [None, pa.py_buffer(starts.astype(np.int32)), pa.py_buffer(data)])
 
     def run(batches):
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in parts(batches):
             lists = batch.column(batch.num_columns - 1)
             flat, start = lists.flatten(), starts_of(lists)
             found = pieces.take(flat)
@@ -202,22 +208,37 @@ def merged(t: Column, pair: Column) -> Column:
 
 
 def fold(t: Column, word: Column) -> Column:
-    """Merges the bytes of one word, always the first pair with the lowest rank."""
+    """Merges the bytes of one word, always the first pair with the lowest rank.
+
+    Beside each id stands what it merges into with the next one, so that a merge looks up
+    only the two pairs that it changes.
+    """
     latin = F.decode(F.encode(word, "UTF-8"), "ISO-8859-1")
-    start = F.transform(F.split(latin, ""), lambda c: F.get(t["bytes"], F.ascii(c)))
+    start = F.transform(F.split(latin, ""), lambda c: F.get(t["bytes"], F.ascii(c)).cast("long"))
 
-    def merge(ids: Column, _: Column) -> Column:
-        pairs = F.transform(ids, lambda x, i: packed(x.cast("long"), F.get(ids, i + 1)))
+    def ranked(ids: Column) -> Column:
+        pairs = F.transform(ids, lambda x, i: packed(x, F.get(ids, i + 1)))
+        return F.struct(ids.alias("ids"), F.transform(pairs, lambda pair: merged(t, pair)).alias("ranks"))
 
-        def replaced(ranked: Column) -> Column:
-            best = F.array_min(ranked)
-            at = F.array_position(ranked, best).cast("int")
-            joined = F.concat(F.slice(ids, 1, at - 1), F.array(best.cast("int")), F.slice(ids, at + 2, F.size(ids)))
-            return F.when(best < FIELD, joined).otherwise(ids)
+    def replaced(ids: Column, ranks: Column, at: Column) -> Column:
+        """Ids and ranks after the merge of the pair at a place, counted from 1."""
+        best = F.get(ranks, at - 1)
+        changed = F.array(packed(F.get(ids, at - 2), best), packed(best, F.get(ids, at + 1)))
+        changed = F.transform(F.slice(changed, F.when(at == 1, 2).otherwise(1), 2), lambda pair: merged(t, pair))
+        rest = lambda values: F.slice(values, at + 2, F.size(values))
+        return F.struct(
+            F.concat(F.slice(ids, 1, at - 1), F.array(best), rest(ids)).alias("ids"),
+            F.concat(F.slice(ranks, 1, F.greatest(at - 2, F.lit(0))), changed, rest(ranks)).alias("ranks"),
+        )
 
-        return bound(F.transform(pairs, lambda pair: merged(t, pair)), replaced)
+    def merge(state: Column, _: Column) -> Column:
+        ids, ranks = state["ids"], state["ranks"]
+        best = F.array_min(ranks)
+        at = F.array_position(ranks, best).cast("int")
+        return F.when(best < FIELD, bound(at, lambda at: replaced(ids, ranks, at))).otherwise(state)
 
-    return F.aggregate(F.sequence(F.lit(1), F.octet_length(word)), start, merge)
+    steps = F.sequence(F.lit(1), F.octet_length(word))
+    return F.aggregate(steps, bound(start, ranked), merge, lambda state: state["ids"].cast("array<int>"))
 
 
 def codec_for(docs: DataFrame, folder: str, ranks_file: str = RANKS_FILE) -> Codec:
@@ -227,7 +248,7 @@ def codec_for(docs: DataFrame, folder: str, ranks_file: str = RANKS_FILE) -> Cod
     drawn = docs.select("doc_id").where("doc_id IS NOT NULL").orderBy(F.xxhash64("doc_id")).limit(SAMPLED)
     sample = docs.join(F.broadcast(drawn), "doc_id", "left_semi")
     words = sample.select(F.explode(words_of(whole_text())).alias("word")).groupBy("word").count()
-    frequent = words.where("count > 1").orderBy(F.desc("count"), "word").limit(WORDS).select("word")
+    frequent = words.where("count > 1").orderBy(F.desc("count"), "word").limit(WORDS).select("word").repartition(spark.sparkContext.defaultParallelism)
     folded = with_tables(written(frequent, "bpe-words"), ["word"], tables, lambda t: fold(t, F.col("word"))).toArrow()
     whole = {token.decode(): [rank] for token, rank in ranks.items() if is_text(token)}
     known = pa.table({"word": pa.array(whole, pa.string()), "result": pa.array(whole.values(), pa.list_(pa.int32()))})

@@ -152,6 +152,25 @@ def test_tokens_equal_those_of_the_public_library(spark, folder):
         assert r.decoded_sha256 == sha((texts[r.doc_id] or "").encode())
 
 
+def test_a_long_word_equals_that_of_the_public_library(spark, folder):
+    import tiktoken
+
+    # A made-up word without spaces, longer than any real one.
+    word = "".join("aeioustrnl"[i * i * 7 % 97 % 10] for i in range(3000))
+    ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANKS_FILE))
+    ids = tiktoken.Encoding("test", pat_str=r"\p{L}+", mergeable_ranks=ranks, special_tokens={}).encode_ordinary(word)
+    (found,) = byte_bpe.tokens(spark, folder([(1, word)])).collect()
+    assert (found.n_tokens, found.ids_sha256) == (len(ids), sha(np.array(ids, "<u4").tobytes()))
+
+
+def test_a_worker_holds_the_tokens_of_few_texts():
+    batch = pa.record_batch({"doc_id": range(2500), "ids": [["a", "rare"]] * 2500})
+    found = list(byte_bpe.look_up(pa.array(["a"]), pa.array([[7]], pa.list_(pa.int32())))([batch]))
+    assert max(b.num_rows for b in found) <= byte_bpe.ROWS
+    assert [r for b in found for r in b.column("runs").to_pylist()] == [[[7], []]] * 2500
+    assert [r for b in found for r in b.column("rare").to_pylist()] == [["rare"]] * 2500
+
+
 def test_tokenized_documents_are_decoded_again(spark, folder):
     docs = spark.read.parquet(f"{folder(ODD)}/documents.parquet")
     found = byte_bpe.tokenize(docs, os.environ["TOKENIZER_DIR"])

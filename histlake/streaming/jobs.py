@@ -10,7 +10,8 @@ same rows instead of adding them.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -55,6 +56,16 @@ class BatchStream:
         query.awaitTermination()
 
 
+@contextmanager
+def computed_once(rows: DataFrame) -> Iterator[DataFrame]:
+    """`rows` held by the executors while several results are made of them."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 class StreamStopped(RuntimeError):
     """A micro-batch was refused (conflict or stale update); the stream stops."""
 
@@ -89,14 +100,14 @@ def conform_sink(root: str) -> BatchHandler:
     """foreachBatch sink: clean rows and quarantine of each batch in the micro-batch."""
 
     def handle(df: DataFrame, epoch: int) -> None:
-        flagged = C.flag_rows(df, ORDERS)
         mode = {"partitionOverwriteMode": "dynamic"}
-        C.conform(flagged, ORDERS).select(*C.clean_columns(ORDERS)).write.mode("overwrite").options(**mode).partitionBy(
-            "batch_id"
-        ).parquet(f"{root}/clean")
-        C.quarantine(flagged, ORDERS).write.mode("overwrite").options(**mode).partitionBy("batch_id").parquet(
-            f"{root}/quarantine"
-        )
+        with computed_once(C.flag_rows(df, ORDERS)) as flagged:
+            C.conform(flagged, ORDERS).select(*C.clean_columns(ORDERS)).write.mode("overwrite").options(**mode).partitionBy(
+                "batch_id"
+            ).parquet(f"{root}/clean")
+            C.quarantine(flagged, ORDERS).write.mode("overwrite").options(**mode).partitionBy("batch_id").parquet(
+                f"{root}/quarantine"
+            )
 
     return handle
 

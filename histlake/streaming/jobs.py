@@ -332,25 +332,17 @@ def stream_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     def handle(df: DataFrame, epoch: int) -> None:
         for b, seq in _per_batch(df, seqs):
-            clean = C.conform(C.flag_rows(df.filter(F.col("batch_id") == b), ORDERS), ORDERS)
-            day = F.window("ordered_at", "1 day")
-            rows = clean.select("order_id", "ordered_at", "order_amount", day.end.alias("_day_end")).withColumn(
-                "seq", F.lit(seq)
-            )
             seen = watermark_before(seq)
-            if seen is None:
-                late = F.lit(False)
-            else:
-                late = F.col("_day_end") <= (F.lit(seen) - F.expr(f"INTERVAL {WATERMARK_DELAY}"))
-            flagged = rows.withColumn("_late", late).withColumn("batch_id", F.lit(b))
             mode = {"partitionOverwriteMode": "dynamic"}
-            flagged.filter(~F.col("_late")).drop("_late", "_day_end").write.mode("overwrite").options(**mode).partitionBy(
-                "batch_id"
-            ).parquet(kept_path)
-            flagged.filter(F.col("_late")).drop("_late", "_day_end").write.mode("overwrite").options(**mode).partitionBy(
-                "batch_id"
-            ).parquet(dropped_path)
-            top = rows.agg(F.max("ordered_at").alias("max_event")).first().max_event
+            with computed_once(C.flag_rows(df.filter(F.col("batch_id") == b), ORDERS)) as flagged, computed_once(
+                C.conform(flagged, ORDERS).select("order_id", "ordered_at", "order_amount", F.lit(seq).alias("seq"), F.lit(b).alias("batch_id"))
+            ) as rows:
+                day_end = F.window("ordered_at", "1 day").end
+                late = F.lit(False) if seen is None else F.col("_day_end") <= (F.lit(seen) - F.expr(f"INTERVAL {WATERMARK_DELAY}"))
+                marked = rows.withColumn("_day_end", day_end).withColumn("_late", late)
+                for path, chosen in ((kept_path, ~F.col("_late")), (dropped_path, F.col("_late"))):
+                    marked.filter(chosen).drop("_late", "_day_end").write.mode("overwrite").options(**mode).partitionBy("batch_id").parquet(path)
+                top = rows.agg(F.max("ordered_at").alias("max_event")).first().max_event
             spark.createDataFrame([(seq, top)], "seq int, max_event timestamp").coalesce(1).write.mode("append").json(marks)
 
     _deliver(BatchStream(spark, f"{root}/stream", _feed_schema("orders")), feed, batches, handle)

@@ -146,7 +146,11 @@ def _empty_schema(columns) -> StructType:
 
 
 class StreamState:
-    """Current state of one entity, one folder per applied batch (copy-on-write)."""
+    """Current state of one entity: a folder for each batch with its rows and what they do to the state.
+
+    The state is each key's newest row among those that applied batches inserted or
+    replaced, so a batch writes its own rows only.
+    """
 
     def __init__(self, spark: SparkSession, root: str, entity: str):
         self.spark = spark
@@ -158,32 +162,42 @@ class StreamState:
         log = session.stored(self.spark, f"{self.root}/_applied", "json", "batch_id string, seq int")
         return [] if log is None else [r.batch_id for r in log.orderBy("seq").collect()]
 
+    def changes(self, batches: list[str]) -> DataFrame | None:
+        """The rows that `batches` inserted or replaced; None without batches."""
+        folders = [f"{self.root}/{self.entity}/batch={b}" for b in batches]
+        return self.spark.read.parquet(*folders).filter(F.col("operation").isin(M.INSERT, M.REPLACE)) if folders else None
+
     def current(self) -> DataFrame | None:
-        applied = self.applied()
-        if not applied:
-            return None
-        return self.spark.read.parquet(f"{self.root}/{self.entity}/batch={applied[-1]}")
+        changes = self.changes(self.applied())
+        return None if changes is None else M.newest_changes(changes, self.contract)
 
     def apply(self, df: DataFrame, batch_id: str, seq: int) -> DataFrame:
-        """Guard and merge one batch; raises StreamStopped when it is refused."""
-        if batch_id in self.applied():
-            return self.spark.read.parquet(f"{self.root}/{self.entity}/batch={batch_id}")
+        """Guard and merge one batch; returns the rows it inserted or replaced, raises StreamStopped when it is refused.
+
+        The batch's rows and the stored ones of their keys meet in one shuffle.
+        """
+        applied = self.applied()
+        if batch_id in applied:
+            return self.changes([batch_id])
         c = self.contract
-        flagged = C.flag_rows(df, c)
-        valid = C.valid_rows(flagged, c)
-        if not C.version_conflicts(valid, c).limit(1).isEmpty():
+        columns = [*c.columns, "batch_id"]
+        rows = C.flag_rows(df, c).filter("_valid").select(*columns, F.lit(1).alias("_place"))
+        stored = self.changes(applied)
+        if stored is not None:
+            rows = rows.unionByName(stored.select(*columns, F.lit(0).alias("_place")))
+        newest = C.newest_and_conflicts(rows.repartition(c.key), c, ("_place",))
+        target = f"{self.root}/{self.entity}/batch={batch_id}"
+        M.classified(newest, c, "_place").filter("_place = 1").drop("_place").write.mode("overwrite").parquet(target)
+        stale = F.col("operation").isin(M.OLDER, M.SAME_TIME_CHANGED)
+        found = self.spark.read.parquet(target).agg(F.count_if("conflict").alias("conflicts"), F.count_if(stale).alias("stale")).first()
+        if found.conflicts:
             raise StreamStopped(f"refused {batch_id}: same-time conflict")
-        incoming = C.newest_per_key(valid, c).select(*M.state_columns(c))
-        current = self.current()
-        if current is not None and not M.stale_updates(incoming, current, c).limit(1).isEmpty():
+        if found.stale:
             raise StreamStopped(f"refused {batch_id}: stale update")
-        new_state = incoming if current is None else M.upsert_newer(current, incoming, c)
-        target = f"{self.root}/{self.entity}/batch={batch_id}"
-        new_state.write.mode("overwrite").parquet(target)
         self.spark.createDataFrame([(batch_id, seq)], "batch_id string, seq int").coalesce(1).write.mode("append").json(
             f"{self.root}/_applied"
         )
-        return self.spark.read.parquet(target)
+        return self.changes([batch_id])
 
 
 def _per_batch(df: DataFrame, seqs: dict[str, int]) -> list[tuple[str, int]]:

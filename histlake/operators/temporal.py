@@ -23,9 +23,10 @@ def snapshot(versions: DataFrame, state: DataFrame, contract: Contract = CUSTOME
     strictly newer than its open version opens another (which closes the old
     one, even when attributes are equal); everything else opens nothing, so a
     repeated snapshot adds no rows. Output: the contract fields, valid_from.
+    Open versions are as many as keys and so are merged, never broadcast.
     """
     key, ts = contract.key, contract.version
-    current = open_versions(versions, key)
+    current = open_versions(versions, key).hint("merge")
     return (
         state.join(current, key, "left")
         .filter(F.col("_open_from").isNull() | (F.col(ts) > F.col("_open_from")))

@@ -248,14 +248,15 @@ def stream_customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     def handle(df: DataFrame, epoch: int) -> None:
         for b, seq in _per_batch(df, seqs):
-            current = state.apply(df.filter(F.col("batch_id") == b), b, seq)
+            changed = state.apply(df.filter(F.col("batch_id") == b), b, seq)
             if b in snapshotted():
                 continue
+            # Every earlier batch has its snapshot, so only rows that this one changed open versions.
             prior = versions(exclude=b)
             if prior is None:
-                opened = current.select(*CUSTOMERS.fields, F.col("updated_at").alias("valid_from"))
+                opened = changed.select(*CUSTOMERS.fields, F.col("updated_at").alias("valid_from"))
             else:
-                opened = T.snapshot(prior.drop("batch_id"), current)
+                opened = T.snapshot(prior.drop("batch_id"), changed)
             opened.withColumn("batch_id", F.lit(b)).write.mode("overwrite").option(
                 "partitionOverwriteMode", "dynamic"
             ).partitionBy("batch_id").parquet(history)

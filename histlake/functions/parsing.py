@@ -32,14 +32,11 @@ def trim_spaces(c: Column) -> Column:
 def strict_timestamp(c: Column) -> Column:
     """Parse a UTC wall-clock time, or null when it is not a real calendar instant.
 
-    The shape check rejects time-only strings and other layouts before the
-    strict parser rejects impossible dates such as February 30.
+    The shape check rejects time-only strings and other layouts before the cast
+    rejects impossible dates such as February 30. A cast takes a fraction of the time
+    of a parser by pattern.
     """
-    spaced = F.translate(c, "T", " ")
-    return F.when(
-        c.rlike(TIMESTAMP_SHAPE),
-        F.try_to_timestamp(spaced, F.lit("yyyy-MM-dd HH:mm:ss")),
-    )
+    return F.when(c.rlike(TIMESTAMP_SHAPE), c.try_cast("timestamp"))
 
 
 def parse_flag(c: Column) -> Column:

@@ -8,6 +8,7 @@ fails its batch.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -36,31 +37,38 @@ def row_hash(columns: Sequence[str]) -> Column:
 def flag_rows(feed: DataFrame, contract: Contract, carry: Sequence[str] = ("batch_id",)) -> DataFrame:
     """Type and validate every feed row, keeping each one.
 
-    Output: `carry` columns, the typed contract columns, derived columns,
-    raw (the canonical line of the untouched input), failed_rules (ascending),
-    _valid and _hash (of the attributes). One projection; no shuffle.
+    Output: `carry` columns, raw (the canonical line of the untouched input), the typed
+    contract columns, derived columns, failed_rules (ascending), _hash (of the
+    attributes) and _valid. No shuffle.
     """
     typed = contract.typed(lambda f: trim_spaces(F.col(f)))
     projected = feed.select(
         *carry,
         *[typed[f].alias(f) for f in contract.fields],
-        canonical_line(contract.fields).alias("raw"),
+        F.struct(*[F.col(f).cast("string").alias(f) for f in contract.fields]).alias("_record"),
     )
     derived = contract.derived()
     if derived:
         projected = projected.select("*", *[e.alias(n) for n, e in derived.items()])
     rules = contract.rules()
-    failed = F.array_compact(F.array(*[F.when(rules[n], F.lit(n)) for n in contract.rule_names]))
-    checked = projected.select("*", failed.alias("failed_rules"), row_hash(contract.attributes).alias("_hash"))
+    names = F.array_compact(F.array(*[F.when(rules[n], F.lit(n)) for n in contract.rule_names]))
+    # Most rows break no rule, so the names are only put together where one is broken.
+    failed = F.when(functools.reduce(Column.__or__, rules.values()), names).otherwise(F.array().cast("array<string>"))
+    checked = projected.select("*", failed.alias("failed_rules"))
     # The checked row leaves through a generator, a boundary filters on its
     # columns cannot cross: pushed below it, a filter on _valid would be
     # rewritten in terms of the raw fields and re-run every typing and rule
     # expression. Batch columns stay outside, so batch filters still reach the
-    # scan, and so does the raw line, so it is dropped where it is not used.
-    outside = [*carry, "raw"]
+    # scan. The raw line and the hash are made above it, from the rows that are
+    # left, and not at all where they are not used.
+    outside = [*carry, "_record"]
     inner = [c for c in checked.columns if c not in outside]
     return checked.select(*outside, F.inline(F.array(F.struct(*inner)))).select(
-        "*", (F.size("failed_rules") == 0).alias("_valid")
+        *carry,
+        canonical_line(contract.fields, "_record").alias("raw"),
+        *inner,
+        row_hash(contract.attributes).alias("_hash"),
+        (F.size("failed_rules") == 0).alias("_valid"),
     )
 
 

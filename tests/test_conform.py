@@ -1,5 +1,7 @@
 """Conforming: normalize, validate, detect conflicts, keep the newest valid row."""
 
+from pyspark.sql import functions as F
+
 from histlake.contracts import CUSTOMERS, ORDERS, PRODUCTS
 from histlake.operators import conform as C
 
@@ -122,3 +124,14 @@ def test_metrics_count_superseded_rows_in_neither(spark):
     )
     (m,) = C.batch_metrics(flagged, CUSTOMERS).collect()
     assert (m.input, m.accepted_unique, m.rejected, m.conflicts) == (3, 1, 1, 0)
+
+
+def test_hash_and_raw_line_are_made_only_where_used(spark):
+    text = lambda c: F.col("id").cast("string").alias(c)
+    flagged = C.flag_rows(spark.range(1).select(*[text(c) for c in ("batch_id", *ORDERS.fields)]), ORDERS)
+    plan = lambda df: df._jdf.queryExecution().optimizedPlan().toString()
+    valid = plan(flagged.filter("_valid").select(*ORDERS.columns))
+    assert "sha2(" not in valid and "StructsToJson" not in valid and "_record" not in valid
+    # The line of a rejected row is written above the filter that finds it.
+    rejected = plan(C.quarantine(flagged, ORDERS))
+    assert rejected.index("StructsToJson") < rejected.index("Filter")

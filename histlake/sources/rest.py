@@ -37,6 +37,7 @@ from histlake.sources import records as R
 RETRYABLE = (429, 500, 502, 503, 504)
 ATTEMPTS = 4
 PAGE_LIMIT = 100
+PAGES_AT_ONCE = 100  # captured pages whose records a worker holds parsed
 REQUEST_TIMEOUT = 30
 
 OK = "ok"
@@ -135,8 +136,8 @@ def answer_kind(status: int | None) -> str:
 
 
 @pandas_udf(R.ENVELOPE_TYPE)
-def parse_envelope(body: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame([R.envelope(b) for b in body], columns=["data_is_array", "next", "records"])
+def parse_envelope(bodies: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    return R.parsed_in_pieces(bodies, R.envelope, ("data_is_array", "next", "records"), size=PAGES_AT_ONCE)
 
 
 def answers(pages: DataFrame) -> DataFrame:

@@ -2,6 +2,9 @@
 
 import json
 
+import pandas as pd
+
+from histlake.sources import files as FS
 from histlake.sources import records as R
 from histlake.sources import rest as REST
 
@@ -115,3 +118,14 @@ def test_json_that_cannot_be_a_table_is_refused():
     for text in ('[{"order_id": "\\ud800"}]', "[" * 200_000, '[{"order_id": NaN}]'):
         assert R.json_array_file(text.encode())["reason"] == "not_json"
         assert not R.envelope('{"data": ' + text + "}")["data_is_array"]
+
+
+def test_documents_are_parsed_a_few_at_a_time():
+    pages = pd.Series(['{"data": []}'] * 250)
+    parts = list(REST.parse_envelope.func(iter([pages])))
+    assert [len(p) for p in parts] == [100, 100, 50]
+    files = pd.Series([b"[]", b"{}"])
+    assert [p.to_dict("records") for p in FS.parse_order_json.func(iter([files]))] == [
+        [{"reason": None, "records": []}],
+        [{"reason": "not_an_array", "records": []}],
+    ]
